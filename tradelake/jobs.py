@@ -433,13 +433,12 @@ def full_refresh(spark: SparkSession, tables_dir: str, city: str = CITY, start_y
 
 def _ingest(spark, tables_dir, city, start_year, as_of, root):
     from tradelake.plans.workspace import checkpoint_dir
-    from tradelake.sources.tables import table_path
     from tradelake.streaming.ingest import run_incremental_ingest
     import uuid
     root = root or f"{checkpoint_dir(spark)}/incremental_ingest/{uuid.uuid4().hex}"
-    return run_incremental_ingest(spark, table_path(tables_dir, "api_responses"),
-                                  read_table(spark, tables_dir, "area_codes"), root, city=city,
-                                  start_year=start_year, as_of=as_of)
+    return run_incremental_ingest(spark, tables_dir, read_table(spark, tables_dir, "area_codes"), root,
+                                  city=city, start_year=start_year, as_of=as_of,
+                                  file_glob="api_responses.parquet")
 
 
 def incremental_ingest(spark: SparkSession, tables_dir: str, city: str = CITY, start_year: int = START_YEAR,

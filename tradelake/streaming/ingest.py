@@ -192,9 +192,10 @@ def _with_cell(df: DataFrame) -> DataFrame:
 
 def run_incremental_ingest(spark: SparkSession, landing_path: str, codes: DataFrame, root: str, *,
                            city: str = "서울특별시", start_year: int = 2023, as_of=None,
-                           max_files_per_trigger: int | None = None,
+                           max_files_per_trigger: int | None = None, file_glob: str | None = None,
                            checkpoint: str | None = None) -> IncrementalIngest:
-    """Process every response landed under ``landing_path`` so far, then stop.
+    """Process every response file landed in the folder ``landing_path`` so
+    far (only names matching ``file_glob`` when given), then stop.
 
     Reuses the checkpoint under ``root`` (or ``checkpoint``), so a later call
     continues where the previous one stopped.
@@ -203,6 +204,8 @@ def run_incremental_ingest(spark: SparkSession, landing_path: str, codes: DataFr
     reader = spark.readStream.schema(API_RESPONSES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     stream = reader.parquet(landing_path)
     query = (stream.writeStream
              .foreachBatch(ingest.process)
