@@ -21,7 +21,7 @@ from tradelake.operators import series as S
 from tradelake.operators import stats as ST
 from tradelake.operators import trades as TR
 from tradelake.sources.responses import CANCEL_TAGS
-from tradelake.sources.tables import read_table
+from tradelake.sources.tables import read_responses, read_table
 
 CITY = "서울특별시"  # Seoul, the city the ingest covers by default
 START_YEAR = 2023
@@ -95,7 +95,7 @@ def request_grid(spark: SparkSession, tables_dir: str, city: str = CITY, start_y
 # ---------------------------------------------------------------- landed responses
 
 def _responses(spark, tables_dir):
-    return read_table(spark, tables_dir, "api_responses")
+    return read_responses(spark, tables_dir)
 
 
 def current_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:

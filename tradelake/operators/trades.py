@@ -20,59 +20,69 @@ TYPED_COLUMNS = ["deal_date", "amount", "build_year", "road_name", "dong", "apar
 STATUSES = ["ok", "missing_tag", "bad_value"]
 
 
-def _fields() -> list[tuple[str, str, Column | None]]:
-    """(field name, raw text column, parsed value or None for free text)."""
-    return [
-        ("amount", "amount_txt", parse_amount(F.col("amount_txt"))),
-        ("build_year", "build_year_txt", None),
-        ("year", "year_txt", None),
-        ("road", "road_txt", None),
-        ("dong", "dong_txt", None),
-        ("apartment", "apartment_txt", None),
-        ("month", "month_txt", None),
-        ("day", "day_txt", None),
-        ("area", "area_txt", parse_decimal(F.col("area_txt"))),
-        ("lot", "lot_txt", None),
-        ("code", "code_txt", parse_whole(F.col("code_txt"), "int")),
-        ("floor", "floor_txt", parse_whole(F.col("floor_txt"), "int")),
-    ]
-
-
-def _deal_date() -> Column:
-    return assemble_date(F.col("year_txt"), F.col("month_txt"), F.col("day_txt"))
+# Fields in the order they are checked: (name, raw text column, parsed value
+# column or None for free text kept as it is).
+FIELDS = [
+    ("amount", "amount_txt", "_v_amount"),
+    ("build_year", "build_year_txt", None),
+    ("year", "year_txt", None),
+    ("road", "road_txt", None),
+    ("dong", "dong_txt", None),
+    ("apartment", "apartment_txt", None),
+    ("month", "month_txt", None),
+    ("day", "day_txt", None),
+    ("area", "area_txt", "_v_area"),
+    ("lot", "lot_txt", None),
+    ("code", "code_txt", "_v_code"),
+    ("floor", "floor_txt", "_v_floor"),
+]
+
+_VALUES = ["_v_amount", "_v_area", "_v_code", "_v_floor", "_v_date"]
+
+
+def with_values(items: DataFrame) -> DataFrame:
+    """Add the parsed value of every typed field (NULL when it does not parse)."""
+    return items.select(
+        "*",
+        parse_amount(F.col("amount_txt")).alias("_v_amount"),
+        parse_decimal(F.col("area_txt")).alias("_v_area"),
+        parse_whole(F.col("code_txt"), "int").alias("_v_code"),
+        parse_whole(F.col("floor_txt"), "int").alias("_v_floor"),
+        assemble_date(F.col("year_txt"), F.col("month_txt"), F.col("day_txt")).alias("_v_date"))
 
 
 def with_parse_status(items: DataFrame) -> DataFrame:
-    """Add ``parse_status`` and ``field`` (the deciding field, NULL when ok)."""
-    status = None
-    field = None
-    for name, raw, value in _fields():
-        missing = F.col(raw).isNull()
-        status = (F.when(missing, "missing_tag") if status is None else status.when(missing, "missing_tag"))
-        field = (F.when(missing, name) if field is None else field.when(missing, name))
-        if value is not None:
-            status = status.when(value.isNull(), "bad_value")
-            field = field.when(value.isNull(), name)
-    bad_date = _deal_date().isNull()
+    """Add ``parse_status``, ``field`` (the deciding field, NULL when ok) and
+    the parsed values used by :func:`typed_columns`."""
+    staged = with_values(items)
+    status = field = None
+    for name, raw, value in FIELDS:
+        for bad, kind in ((F.col(raw).isNull(), "missing_tag"),
+                          (F.col(value).isNull() if value else None, "bad_value")):
+            if bad is None:
+                continue
+            status = F.when(bad, kind) if status is None else status.when(bad, kind)
+            field = F.when(bad, name) if field is None else field.when(bad, name)
+    bad_date = F.col("_v_date").isNull()
     status = status.when(bad_date, "bad_value").otherwise("ok")
     field = field.when(bad_date, "date")
-    return items.withColumn("parse_status", status).withColumn("field", field)
+    return staged.withColumn("parse_status", status).withColumn("field", field)
 
 
 def typed_columns(ok: Column) -> list[Column]:
-    """The ten typed trade columns, NULL unless ``ok`` holds."""
-    f = {name: value for name, _, value in _fields()}
+    """The ten typed trade columns from a frame with parsed values, NULL
+    unless ``ok`` holds."""
     values = {
-        "deal_date": _deal_date(),
-        "amount": f["amount"],
+        "deal_date": F.col("_v_date"),
+        "amount": F.col("_v_amount"),
         "build_year": F.col("build_year_txt"),
         "road_name": F.col("road_txt"),
         "dong": F.col("dong_txt"),
         "apartment": F.col("apartment_txt"),
-        "area_m2": f["area"],
+        "area_m2": F.col("_v_area"),
         "lot_no": F.col("lot_txt"),
-        "district_code": f["code"],
-        "floor_no": f["floor"],
+        "district_code": F.col("_v_code"),
+        "floor_no": F.col("_v_floor"),
     }
     return [F.when(ok, values[c]).alias(c) for c in TYPED_COLUMNS]
 

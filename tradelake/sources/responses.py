@@ -106,6 +106,27 @@ def with_envelope(responses: DataFrame) -> DataFrame:
                .withColumn("reason", F.when(~F.col("usable"), reason)))
 
 
+# Items the regular-expression reader cannot take exactly: entity or
+# character references, CDATA or comments, carriage returns (which XML
+# normalises) and tags with attributes or inner spaces. These go through the
+# XML parser, which decodes and normalises them.
+NEEDS_PARSER = r"&|<!|\r|<[^<>]*\s"
+
+# One child element of a plain item: its name, then either '/>' or its text
+# (no markup inside) and the matching end tag.
+CHILD_ELEMENT = r"<([^<>/\s]+)(?:/>|>([^<]*)</\1>)"
+
+
+def _item_schema(tags: list[tuple[str, str]]) -> T.StructType:
+    return T.StructType([T.StructField(tag, T.ArrayType(T.StringType())) for tag, _ in tags])
+
+
+def item_elements(body: Column) -> Column:
+    """The raw ``<item>`` elements inside ``<items>`` of a body, in order."""
+    items = F.regexp_extract(body, r"(?s)<items>(.*)</items>", 1)
+    return F.regexp_extract_all(items, F.lit(ITEM_ELEMENT), 0)
+
+
 def item_records(responses: DataFrame, *, keep: list[str] | None = None,
                  with_xml: bool = False, extra_tags: list[tuple[str, str]] | None = None) -> DataFrame:
     """One row per ``<item>`` of each response body, in document order.
@@ -115,17 +136,33 @@ def item_records(responses: DataFrame, *, keep: list[str] | None = None,
     column holds the text of the tag's first occurrence. With ``with_xml`` the
     raw element text, from ``<item>`` to ``</item>``, is added as ``item_xml``.
     A response without items gives no rows.
+
+    Items are split out of the body with a regular expression and plain
+    items are read with built-in string expressions; an item using XML
+    features those cannot read exactly (see ``NEEDS_PARSER``) is parsed with
+    ``from_xml`` instead. Both give the same values.
     """
     keep = keep or ["response_id"]
     tags = ITEM_TAGS + (extra_tags or [])
-    parsed = F.from_xml(F.col("body"), _items_schema(tags), XML_OPTIONS)
-    cols = [F.col(c) for c in keep] + [parsed["body"]["items"]["item"].alias("_items")]
-    if with_xml:
-        cols.append(F.regexp_extract_all(F.col("body"), F.lit(ITEM_ELEMENT), 0).alias("_xml"))
-    exploded = responses.select(*cols).select(
-        *keep, *(["_xml"] if with_xml else []), F.posexplode("_items").alias("_pos", "_item"))
+    schema = _item_schema(tags)
+    # Every per-item array is built before the explode, so the items come out
+    # of the generator with them as plain columns: a later filter on the
+    # parse outcome is then pushed down to the generator's output and cannot
+    # inline (and repeat) the regular expressions.
+    flagged = F.transform(item_elements(F.col("body")),
+                          lambda x: F.struct(x.alias("xml"), x.rlike(NEEDS_PARSER).alias("needs")))
+    rich = F.transform(flagged, lambda e: F.struct(
+        e["xml"].alias("xml"),
+        e["needs"].alias("needs"),
+        F.when(e["needs"], F.from_xml(e["xml"], schema, XML_OPTIONS)).alias("parsed"),
+        F.when(~e["needs"], F.regexp_extract_all(e["xml"], F.lit(CHILD_ELEMENT), 1)).alias("names"),
+        F.when(~e["needs"], F.regexp_extract_all(e["xml"], F.lit(CHILD_ELEMENT), 2)).alias("texts")))
+    exploded = responses.select(*keep, F.posexplode(rich).alias("_pos", "_it"))
     out = [F.col(c) for c in keep] + [(F.col("_pos") + 1).cast("int").alias("item_no")]
-    out += [F.get(F.col("_item")[tag], 0).alias(name) for tag, name in tags]
+    for tag, name in tags:
+        at = F.array_position(F.col("_it.names"), F.lit(tag))
+        fast = F.when(at > 0, F.get(F.col("_it.texts"), (at - 1).cast("int")))
+        out.append(F.when(F.col("_it.needs"), F.get(F.col("_it.parsed")[tag], 0)).otherwise(fast).alias(name))
     if with_xml:
-        out.append(F.get(F.col("_xml"), F.col("_pos")).alias("item_xml"))
+        out.append(F.col("_it.xml").alias("item_xml"))
     return exploded.select(*out)

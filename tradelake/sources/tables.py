@@ -93,3 +93,24 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table of ``tables_dir`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition a scan on ``keys`` when it has fewer partitions than the
+    cluster has cores.
+
+    A small landed table can arrive as one or two large Parquet row groups;
+    parsing its XML bodies would then run in one or two tasks. A large table
+    already scans as many partitions and is left as it is, so no shuffle is
+    added where the scan is parallel anyway. Partitioning on ``response_id``
+    also lets later deduplication and joins on that key reuse it.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
+def read_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed responses, spread over all cores for parsing."""
+    return spread(read_table(spark, tables_dir, "api_responses"), "response_id")
