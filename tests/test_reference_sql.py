@@ -45,6 +45,11 @@ CASES = {
     "checked_publish": (jobs.checked_publish, R.CHECKED_PUBLISH),
     "summary_chain": (jobs.summary_chain, R.SUMMARY_CHAIN),
     "query_to_sheet": (jobs.query_to_sheet, R.QUERY_TO_SHEET),
+    "clean_grid": (jobs.clean_grid, R.CLEAN_GRID),
+    "grid_to_table": (jobs.grid_to_table, R.GRID_TO_TABLE),
+    "sheet_to_csv": (jobs.sheet_to_csv, R.SHEET_TO_CSV),
+    "record_files_to_table": (jobs.record_files_to_table, R.RECORD_FILES_TO_TABLE),
+    "csv_snapshot": (jobs.csv_snapshot, R.CSV_SNAPSHOT),
 }
 
 

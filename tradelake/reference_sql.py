@@ -461,3 +461,93 @@ SELECT 'report', 'district_totals', 1, 1 + row_number() OVER (ORDER BY district
        [coalesce(district, ''), CAST(n AS VARCHAR), coalesce(CAST(total AS VARCHAR), '')]
 FROM r
 """
+
+# --------------------------------------------------------------------------
+# Spreadsheet grids.
+
+_PCT_REST = "regexp_replace(regexp_replace({c}, '^%+|%+$', '', 'g'), '^\\s+|\\s+$', '', 'g')"
+_PCT_OK = f"(ends_with({{c}}, '%') AND regexp_matches({_PCT_REST}, {_DEC}))"
+_CLEAN = (f"CASE WHEN {_PCT_OK} THEN CAST(TRY_CAST({_PCT_REST} AS DOUBLE) / 100 AS VARCHAR) ELSE {{c}} END")
+
+
+def _clean_cell(c: str) -> str:
+    stripped = f"replace(replace({c}, ',', ''), '$', '')"
+    return _CLEAN.replace("{c}", stripped)
+
+
+def _bad_cell(c: str) -> str:
+    stripped = f"replace(replace({c}, ',', ''), '$', '')"
+    return f"(ends_with({stripped}, '%') AND NOT {_PCT_OK.replace('{c}', stripped)})"
+
+
+CLEAN_GRID = f"""
+SELECT sheet_id, tab_no, row_no, list_transform(cells, lambda c: {_clean_cell('c')}) AS cells,
+       coalesce(list_bool_or(list_transform(cells, lambda c: {_bad_cell('c')})), false) AS bad
+FROM sheet_grids
+"""
+
+_GRID_ROWS = """
+h AS (SELECT sheet_id, tab_no, cells AS header FROM sheet_grids WHERE tab_no = 1 AND row_no = 2),
+d AS (
+  SELECT g.sheet_id, g.row_no, g.cells, h.header
+  FROM sheet_grids g JOIN h USING (sheet_id, tab_no)
+  WHERE g.tab_no = 1 AND g.row_no > 2 AND g.cells IS DISTINCT FROM h.header
+)"""
+
+GRID_TO_TABLE = f"""WITH {_GRID_ROWS.strip()}
+SELECT sheet_id, row_no,
+       map_from_entries(list_transform(
+         list_filter(range(1, len(header) + 1),
+                     lambda i: header[i] IS NOT NULL AND NOT list_contains(header[i + 1:], header[i])),
+         lambda i: {{'k': header[i], 'v': cells[i]}})) AS "values"
+FROM d
+"""
+
+SHEET_TO_CSV = f"""WITH {_GRID_ROWS.strip()},
+failed AS (
+  SELECT sheet_id FROM d
+  GROUP BY sheet_id
+  HAVING bool_or(len(cells) <> len(header))
+      OR bool_or(coalesce(list_bool_or(list_transform(cells, lambda c: {_bad_cell('c')})), false))
+)
+SELECT sheet_id, row_no, list_transform(cells, lambda c: {_clean_cell('c')}) AS cells
+FROM d WHERE sheet_id NOT IN (SELECT sheet_id FROM failed)
+"""
+
+# --------------------------------------------------------------------------
+# JSON Lines files and the CSV snapshot.
+
+RECORD_FILES_TO_TABLE = """
+WITH lines AS (
+  SELECT file_path, CAST(generate_subscripts(parts, 1) AS INTEGER) AS line_no,
+         regexp_replace(unnest(parts), '\\r$', '') AS line
+  FROM (SELECT file_path, string_split(content, chr(10)) AS parts FROM record_files
+        WHERE content IS NOT NULL AND length(content) > 0)
+),
+j AS (
+  SELECT *, NOT CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END AS corrupt FROM lines
+  WHERE regexp_matches(line, '\\S')
+)
+SELECT file_path, line_no,
+       CASE WHEN NOT corrupt THEN json_extract_string(line, '$.district') END AS district,
+       CASE WHEN NOT corrupt THEN json_extract_string(line, '$.apartment') END AS apartment,
+       CASE WHEN NOT corrupt THEN TRY_CAST(json_extract(line, '$.amount') AS BIGINT) END AS amount,
+       CASE WHEN NOT corrupt THEN CAST(json_extract(line, '$.tags') AS VARCHAR[]) END AS tags,
+       CASE WHEN NOT corrupt THEN TRY_CAST(json_extract(line, '$.meta.page') AS INTEGER) END AS page,
+       corrupt
+FROM j
+"""
+
+
+def _csv(expr: str) -> str:
+    return (f"coalesce(CASE WHEN regexp_matches({expr}, '[,\"\\r\\n]') "
+            f"THEN '\"' || replace({expr}, '\"', '\"\"') || '\"' ELSE {expr} END, '')")
+
+
+CSV_SNAPSHOT = "SELECT " + " || ',' || ".join([
+    _csv("CAST(deal_id AS VARCHAR)"), _csv("CAST(revision AS VARCHAR)"),
+    _csv("strftime(deal_date, '%Y-%m-%d')"), _csv("CAST(amount AS VARCHAR)"), _csv("build_year"),
+    _csv("road_name"), _csv("dong"), _csv("apartment"), _csv("CAST(area_m2 AS VARCHAR)"), _csv("lot_no"),
+    _csv("CAST(district_code AS VARCHAR)"), _csv("CAST(floor_no AS VARCHAR)"), _csv("district"),
+    _csv("reporter_email"), _csv("strftime(loaded_at, '%Y-%m-%d %H:%M:%S')"),
+]) + " AS line FROM ledger_trades\n"
