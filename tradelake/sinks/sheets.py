@@ -34,8 +34,12 @@ def write_sheet_csvs(grids: DataFrame, target: str, *, tab: str | None = None, h
                .select("sheet_id", "row_no", "cells"))
     line = F.concat_ws(",", F.transform("cells", lambda c: csv_field(c)))
     lines = headers.unionByName(rows).select("sheet_id", "row_no", line.alias("value"))
-    (lines.repartition("sheet_id").sortWithinPartitions("sheet_id", "row_no")
-     .select("sheet_id", "value")
+    # One text value per sheet, its lines in row order: the file's content then
+    # does not depend on how tasks split the rows. A tab is bounded by the
+    # spreadsheet's own size limit, so one sheet per value is safe.
+    ordered = F.array_sort(F.collect_list(F.struct("row_no", "value")))
+    text = F.concat_ws("\n", F.transform(ordered, lambda x: x["value"]))
+    (lines.groupBy("sheet_id").agg(text.alias("value"))
      .write.mode("overwrite").partitionBy("sheet_id").option("encoding", "UTF-8").text(target))
     return rows
 
