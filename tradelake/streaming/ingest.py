@@ -10,16 +10,18 @@ processed in micro-batches (``foreachBatch``). Each batch
 2. works out again the current complete fetch of every cell the batch touched, from
    all metadata seen so far, so an older fetch landing after a newer one
    changes nothing;
-3. rewrites the touched cells in three tables partitioned by cell (dynamic
-   partition overwrite): ``trades``, ``quarantine`` and ``cell_totals``. A
-   cell whose current fetch has no items gets a marker row, so its old rows
-   are replaced by nothing.
+3. rewrites the touched cells in three tables partitioned by deal month:
+   ``trades``, ``quarantine`` and ``cell_totals``. A touched month is rebuilt
+   from its untouched cells' rows and the touched cells' new rows and swapped
+   in with a dynamic partition overwrite, so a batch writes one file per
+   touched month rather than one per cell. A cell whose current fetch has no
+   items gets a marker row, so a month can be emptied too.
 
 Progress is checkpointed by Structured Streaming; because every write of a
 batch is an overwrite of partitions derived from that batch's input and the
 state before it, a restart after any failure neither loses nor repeats rows.
-Reads of the state are pruned to the touched cells by dynamic partition
-pruning, so a batch costs what it touches, not the whole history.
+State reads are pruned to the touched cells and months, so a batch costs
+what it touches, not the whole history.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +37,7 @@ from tradelake.operators import fetches as FX
 from tradelake.operators import trades as TR
 from tradelake.plans.refresh import grid_cells
 from tradelake.sources.responses import item_records, with_envelope
-from tradelake.sources.tables import API_RESPONSES, TRADES
+from tradelake.sources.tables import API_RESPONSES, TRADES, spread
 
 CELL = ["request_code", "deal_month"]
 
@@ -73,11 +76,19 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
-def _overwrite_cells(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Replace exactly the partitions present in ``df``; rows are first
+    clustered by partition so each partition gets one writer and one file."""
+    (df.repartition(*partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
+def _delete(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 class IncrementalIngest:
     """The per-batch logic of the incremental ingest for one city's grid."""
 
@@ -97,8 +108,30 @@ class IncrementalIngest:
             return None
         return df.where(F.col("batch_id") < batch_id) if before else df.where(F.col("batch_id") <= batch_id)
 
+    def _rewrite_cells(self, rows: DataFrame, path: str, touched: DataFrame, batch_id: int) -> None:
+        """Replace the rows of the touched cells in a table partitioned by month.
+
+        Each touched month is rebuilt from its untouched cells' current rows
+        and the touched cells' new rows, staged next to the table (a table
+        cannot be overwritten while it is read), then swapped in with a
+        dynamic partition overwrite. A replay of the batch rebuilds the same
+        months from the same inputs.
+        """
+        spark = self.spark
+        old = _read_or_none(spark, path)
+        merged = rows
+        if old is not None:
+            months = touched.select("deal_month").distinct()
+            keep = old.join(months, "deal_month", "left_semi").join(touched, CELL, "left_anti")
+            merged = keep.unionByName(rows)
+        stage = f"{self.paths.root}/_staging/{path.rsplit('/', 1)[-1]}/{batch_id}"
+        merged.repartition("deal_month").write.mode("overwrite").parquet(stage)
+        _overwrite_partitions(spark.read.parquet(stage), path, ["deal_month"])
+        _delete(spark, stage)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
+        batch = spread(batch, "response_id")
         meta = (with_envelope(batch).withColumn("code", FX.cell_code(F.col("request_code")))
                 .select(*FX.META_COLUMNS).dropDuplicates(["response_id"])
                 .join(self.grid.select(F.col("request_code").alias("code"), "deal_month"), ["code", "deal_month"],
@@ -106,7 +139,7 @@ class IncrementalIngest:
         seen = self._state(self.paths.meta, batch_id, before=True)
         if seen is not None:
             meta = meta.join(seen.select("response_id"), "response_id", "left_anti")
-        _overwrite_cells(meta.withColumn("batch_id", F.lit(batch_id)), self.paths.meta, ["batch_id"])
+        _overwrite_partitions(meta.withColumn("batch_id", F.lit(batch_id)), self.paths.meta, ["batch_id"])
         written = _read_or_none(spark, self.paths.meta)
         if written is None:
             return
@@ -119,7 +152,7 @@ class IncrementalIngest:
         items = TR.with_parse_status(item_records(bodies, keep=["response_id", *CELL], with_xml=True))
         items = items.select("response_id", "item_no", *CELL, "parse_status", "field", "item_xml",
                              *TR.typed_columns(F.lit(True)))
-        _overwrite_cells(items.withColumn("batch_id", F.lit(batch_id)), self.paths.items, ["batch_id"])
+        _overwrite_partitions(items.withColumn("batch_id", F.lit(batch_id)), self.paths.items, ["batch_id"])
 
         touched = new_meta.select(F.col("code").alias("request_code"), "deal_month").distinct()
         all_meta = self._state(self.paths.meta, batch_id, before=False)
@@ -130,8 +163,9 @@ class IncrementalIngest:
         stored = self._state(self.paths.items, batch_id, before=False)
         if stored is None:
             stored = spark.createDataFrame([], items.schema)
-        # each response's items are stored once: seen responses are skipped above
-        cell_items = stored.join(pages, ["response_id", *CELL])
+        # each response's items are stored once: seen responses are skipped above;
+        # the touched cells' items feed three outputs, so they are kept for the batch
+        cell_items = stored.join(pages, ["response_id", *CELL]).persist(StorageLevel.MEMORY_AND_DISK)
 
         markers = touched.join(self.grid, CELL)
         rows = _with_cell(apply_policies_keyed(cell_items, self.missing_tag, self.bad_value))
@@ -139,7 +173,7 @@ class IncrementalIngest:
                                        if f.name != "district"], "district", *CELL)
         trades = (rows.withColumn("is_marker", F.lit(False))
                   .unionByName(marker_rows.withColumn("is_marker", F.lit(True))))
-        _overwrite_cells(trades, self.paths.trades, CELL)
+        self._rewrite_cells(trades, self.paths.trades, touched, batch_id)
 
         bad = cell_items.where(F.col("parse_status") != "ok").select(
             "response_id", "item_no", *CELL, "parse_status", "field", "item_xml", F.lit(False).alias("is_marker"))
@@ -147,7 +181,7 @@ class IncrementalIngest:
                                      F.lit(None).cast("int").alias("item_no"), *CELL,
                                      *[F.lit(None).cast("string").alias(c) for c in
                                        ("parse_status", "field", "item_xml")], F.lit(True).alias("is_marker"))
-        _overwrite_cells(bad.unionByName(bad_markers), self.paths.quarantine, CELL)
+        self._rewrite_cells(bad.unionByName(bad_markers), self.paths.quarantine, touched, batch_id)
 
         totals = (rows.where(F.col("deal_date").isNotNull())
                   .groupBy(*CELL, "district", F.trunc("deal_date", "month").alias("month"))
@@ -156,7 +190,8 @@ class IncrementalIngest:
         total_markers = touched.select(*CELL, F.lit(None).cast("string").alias("district"),
                                        F.lit(None).cast("date").alias("month"), F.lit(None).cast("long").alias("n"),
                                        F.lit(None).cast("long").alias("total"), F.lit(True).alias("is_marker"))
-        _overwrite_cells(totals.unionByName(total_markers), self.paths.cell_totals, CELL)
+        self._rewrite_cells(totals.unionByName(total_markers), self.paths.cell_totals, touched, batch_id)
+        cell_items.unpersist()
 
     # -- results -------------------------------------------------------------
     def trades(self) -> DataFrame:
