@@ -91,8 +91,12 @@ def with_envelope(responses: DataFrame) -> DataFrame:
     ``http_status``, ``malformed`` or ``api_error``).
     """
     env = F.from_xml(F.col("body"), _ENVELOPE, XML_OPTIONS)
+    # The envelope comes out of a one-row generator: a later filter on its
+    # fields is then pushed down only to the generator's output, instead of
+    # inlining (and repeating) the XML parse below it and below any
+    # repartitioning of the scan.
     out = (responses
-           .withColumn("_env", env)
+           .select("*", F.inline(F.array(F.struct(env.alias("_env")))))
            .withColumn("well_formed", F.col("body").isNotNull() & F.col("_env").isNotNull()
                        & F.col("_env._corrupt_record").isNull())
            .withColumn("result_code", F.when(F.col("well_formed"), F.col("_env.header.resultCode")))
