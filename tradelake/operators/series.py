@@ -87,3 +87,8 @@ def rows_to_json(series: DataFrame) -> DataFrame:
         F.struct(F.date_format("deal_date", "yyyy-MM-dd").alias("DealYMD"), F.col("amount").alias("거래금액")),
         {"ignoreNullFields": "false"})
     return numbered.select(F.col("seq").cast("long"), payload.alias("payload"))
+
+
+def preview(df: DataFrame, n: int = 10, order: list | None = None) -> DataFrame:
+    """The first ``n`` rows, in ``order`` when given, so a preview repeats."""
+    return (df.orderBy(*order) if order else df).limit(n)
