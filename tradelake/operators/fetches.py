@@ -9,14 +9,16 @@ Plan shape. Only small metadata is shuffled to decide which fetch is
 current: the bodies are parsed once for their envelope (a map-side step),
 then aggregated per fetch and per cell with partial aggregation. The bodies
 are read a second time and joined on ``response_id`` to the chosen pages, so
-only current pages are parsed into items. The join key is unique on the
-chosen side, so a district that dominates the data does not skew it; adaptive
-execution turns the join into a broadcast at run time when the chosen side
-is small.
+only current pages are parsed into items. The chosen-page list is counted
+first and broadcast when it is under a fixed row bound, so the bodies are
+filtered where they are read; beyond the bound the join is a shuffle join on a
+key that is unique on the chosen side, so a district that dominates the data
+does not skew it.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -107,15 +109,36 @@ def fetch_pages(meta: DataFrame, fetches: DataFrame) -> DataFrame:
             .where(F.col("page").between(F.lit(1), F.col("pages"))))
 
 
+# Largest chosen-page list broadcast to the body scan: 2 million rows of a
+# few small columns stay well under a hundred megabytes per executor.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def join_bounded(big: DataFrame, small: DataFrame, on: list[str] | str,
+                 max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Inner join that broadcasts ``small`` only after counting it.
+
+    ``small`` is persisted and counted; up to ``max_rows`` rows it is
+    broadcast, so ``big`` is filtered where it is read and never shuffled.
+    Beyond that the join is a regular shuffle join.
+    """
+    small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    if small.count() <= max_rows:
+        return big.join(F.broadcast(small), on)
+    return big.join(small, on)
+
+
 def items_of_pages(responses: DataFrame, pages: DataFrame, *, keep: list[str],
                    with_xml: bool = False, extra_tags=None) -> DataFrame:
     """Parse the items of the responses listed in ``pages`` (by response_id).
 
-    Landed copies of a response collapse to one before parsing. ``keep``
-    names columns of ``pages`` carried onto the items.
+    The chosen pages are joined to the bodies with a size-checked broadcast,
+    so only the chosen bodies move. Landed copies of a response collapse to
+    one before parsing. ``keep`` names columns of ``pages`` carried onto the
+    items.
     """
-    bodies = (responses.select("response_id", "body")
-              .join(pages.select("response_id", *keep), "response_id")
+    bodies = (join_bounded(responses.select("response_id", "body"), pages.select("response_id", *keep),
+                           "response_id")
               .dropDuplicates(["response_id"]))
     return item_records(bodies, keep=["response_id", *keep], with_xml=with_xml, extra_tags=extra_tags)
 
