@@ -167,3 +167,34 @@ def test_fetch_changes_counts_multiset_differences(spark):
     ])
     got = {(r.prev_fetch_id, r.fetch_id, r.change, r.item_xml, r.n) for r in FX.fetch_changes(df).collect()}
     assert got == {(1, 2, "removed", b, 1), (1, 2, "added", c, 1)}
+
+
+# ----------------------------------------------------------------- full refresh
+
+def refresh_inputs(spark, first_item: str):
+    from tradelake.sources.tables import AREA_CODES
+    codes = spark.createDataFrame([("1100000000", "서울특별시", "존재"), ("1111000000", "서울특별시 종로구", "존재")],
+                                  AREA_CODES)
+    df = responses(spark, [(1, 1, "11110", "202301", 1, 0, 200, body(first_item, item()))])
+    return df, codes
+
+
+def test_full_refresh_policies_and_refusals(spark, tmp_path):
+    from tradelake.plans.refresh import RefreshRefused, full_refresh
+    df, codes = refresh_inputs(spark, item(층="x"))
+    kw = dict(start_year=2023, as_of="2023-01-31")
+    with pytest.raises(RefreshRefused):
+        full_refresh(spark, df, codes, out_dir=str(tmp_path / "a"), allow_partial=True, **kw)
+    assert spark.read.parquet(str(tmp_path / "a" / "quarantine")).count() == 1
+    dropped = full_refresh(spark, df, codes, out_dir=str(tmp_path / "b"), allow_partial=True, bad_value="drop", **kw)
+    assert spark.read.parquet(dropped.table_path).count() == 1
+    kept = full_refresh(spark, df, codes, out_dir=str(tmp_path / "c"), allow_partial=True, bad_value="null_row", **kw)
+    rows = spark.read.parquet(kept.table_path).collect()
+    assert len(rows) == 2 and all(r.district == "종로구" for r in rows)
+    assert sum(r.amount is None for r in rows) == 1
+    with pytest.raises(RefreshRefused):
+        full_refresh(spark, df, codes, out_dir=str(tmp_path / "d"), bad_value="null_row",
+                     start_year=2023, as_of="2023-02-28")
+    empty = responses(spark, [(1, 1, "11110", "202301", 1, 0, 200, body(total=0))])
+    with pytest.raises(RefreshRefused):
+        full_refresh(spark, empty, codes, out_dir=str(tmp_path / "e"), allow_partial=True, **kw)

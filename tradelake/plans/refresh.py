@@ -18,6 +18,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,7 +83,7 @@ def apply_policies(items: DataFrame, missing_tag: str, bad_value: str) -> DataFr
 
 
 def full_refresh(spark: SparkSession, responses: DataFrame, codes: DataFrame, *, out_dir: str,
-                 city: str = "서울특별시", start_year: int = 2023, as_of: dt.date | str = dt.date.today(),
+                 city: str = "서울특별시", start_year: int = 2023, as_of: dt.date | str | None = None,
                  allow_partial: bool = False, missing_tag: str = "null_row", bad_value: str = "fail",
                  bom: bool = False) -> RefreshResult:
     """Rebuild and publish the trade table of ``city`` under ``out_dir``.
@@ -92,8 +93,19 @@ def full_refresh(spark: SparkSession, responses: DataFrame, codes: DataFrame, *,
     when a grid cell lacks a complete fetch (unless ``allow_partial``), when a
     policy is ``fail`` and such an item exists, or when the result is empty.
     """
+    as_of = as_of or dt.date.today()
     grid = grid_cells(codes, city, start_year, as_of)
-    meta = FX.response_meta(responses)
+    # per-response metadata (no bodies) feeds the fetch choice and the missing-cell
+    # report; keeping it avoids parsing every envelope twice
+    meta = FX.response_meta(responses).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _refresh(spark, responses, meta, grid, out_dir, as_of, allow_partial, missing_tag, bad_value, bom)
+    finally:
+        meta.unpersist()
+
+
+def _refresh(spark, responses, meta, grid, out_dir, as_of, allow_partial, missing_tag, bad_value,
+             bom) -> RefreshResult:
     current = current_grid_fetches(meta, grid)
 
     work = f"{checkpoint_dir(spark)}/full_refresh/{uuid.uuid4().hex}"
@@ -120,5 +132,6 @@ def full_refresh(spark: SparkSession, responses: DataFrame, codes: DataFrame, *,
     if trades.isEmpty():
         raise RefreshRefused("refusing to publish an empty trade table")
     trades.write.mode("overwrite").parquet(result.table_path)
-    result.snapshot_path = write_csv_snapshot(spark.read.parquet(result.table_path), result.snapshot_path, as_of)
+    result.snapshot_path = write_csv_snapshot(spark.read.parquet(result.table_path), result.snapshot_path, as_of,
+                                              bom=bom)
     return result
