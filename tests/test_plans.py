@@ -209,3 +209,16 @@ def test_query_to_sheet_replaces_tab(spark, tmp_path):
     rows = sorted((r.row_no, r.cells) for r in read_tab(spark, store, "r", "t").collect())
     assert rows == [(1, ["k", "n", "d"]), (2, ["", "1", ""]), (3, ["b", "2", "2024-01-02"])]
     assert read_tab(spark, store, "r", "other").count() == 1
+
+
+def test_line_counts_of_files_on_storage(spark, tmp_path):
+    from tradelake.sources.record_files import line_counts_of_files
+    folder = tmp_path / "texts"
+    folder.mkdir()
+    contents = {"a.txt": "a\n\nb", "b.txt": "", "c.txt": "x\r\ny\n", "d.txt": "one line"}
+    for name, text in contents.items():
+        (folder / name).write_bytes(text.encode("utf-8"))
+    got = {r.file_path.rsplit("/", 1)[-1]: r.lines for r in line_counts_of_files(spark, str(folder)).collect()}
+    assert got == {"a.txt": 3, "b.txt": 0, "c.txt": 2, "d.txt": 1}
+    single = line_counts_of_files(spark, [str(folder / "a.txt"), str(folder / "b.txt")]).collect()
+    assert sorted(r.lines for r in single) == [0, 3]

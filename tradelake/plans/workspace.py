@@ -63,7 +63,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def list_files(spark: SparkSession, path: str) -> list[str]:
     """Data files directly in a folder (names not starting with '_' or '.')."""
     fs, p = _fs(spark, path)
-    if not fs.exists(p):
+    if not fs.exists(p) or fs.getFileStatus(p).isFile():
         return []
     out = []
     for status in fs.listStatus(p):
@@ -77,3 +77,9 @@ def ensure_database(spark: SparkSession, name: str) -> None:
     """Create ``name`` if missing, located in this session's run folder."""
     if not spark.catalog.databaseExists(name):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{run_root(spark)}/{name}.db'")
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The path with its file-system scheme, as Spark reports file paths."""
+    fs, p = _fs(spark, path)
+    return fs.makeQualified(p).toString()

@@ -68,3 +68,25 @@ def records(files: DataFrame) -> DataFrame:
         F.when(ok, F.col("r.tags")).alias("tags"),
         F.when(ok, F.col("r.meta.page")).alias("page"),
         "corrupt")
+
+
+def line_counts_of_files(spark, paths: str | list[str]) -> DataFrame:
+    """Line counts of text files on storage, one row per file (file_path, lines).
+
+    Lines are read splittably (a large file is counted by many tasks) and
+    counted per file with partial aggregation; the file listing (without
+    content) is left-joined so an empty file reports 0. ``paths`` are files or
+    folders of files. Lines end at a
+    newline; a carriage return before it belongs to the line end.
+    """
+    from tradelake.plans.workspace import list_files, qualified_path
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    # File scans skip zero-length files, so the listing comes from the file
+    # system (the same listing any file source makes when it plans a scan).
+    names = [f for p in paths for f in (list_files(spark, p) or [qualified_path(spark, p)])]
+    listing = spark.createDataFrame([(n,) for n in names], "file_path string")
+    counts = (spark.read.option("lineSep", "\n").text(paths)
+              .groupBy(F.col("_metadata.file_path").alias("file_path"))
+              .agg(F.count("*").alias("lines")))
+    return (listing.join(counts, "file_path", "left")
+            .select("file_path", F.coalesce(F.col("lines"), F.lit(0)).cast("long").alias("lines")))
