@@ -5,8 +5,8 @@ processed in micro-batches (``foreachBatch``). Each batch
 
 1. records the envelope metadata of responses not seen before (landed copies
    are skipped) in ``state/meta`` and their parsed items in ``state/items``,
-   both partitioned by batch id so a replayed batch rewrites exactly its own
-   files;
+   both partitioned by deal month and batch id, so a replayed batch rewrites
+   exactly its own files and later reads touch only the batch's months;
 2. works out again the current complete fetch of every cell the batch touched, from
    all metadata seen so far, so an older fetch landing after a newer one
    changes nothing;
@@ -20,8 +20,8 @@ processed in micro-batches (``foreachBatch``). Each batch
 Progress is checkpointed by Structured Streaming; because every write of a
 batch is an overwrite of partitions derived from that batch's input and the
 state before it, a restart after any failure neither loses nor repeats rows.
-State reads are pruned to the touched cells and months, so a batch costs
-what it touches, not the whole history.
+Every state read is a partition-pruned read of the batch's deal months, so a
+batch costs what it touches, not the whole history.
 """
 
 from __future__ import annotations
@@ -102,13 +102,18 @@ class IncrementalIngest:
         self.missing_tag, self.bad_value = missing_tag, bad_value
 
     # -- state ---------------------------------------------------------------
-    def _state(self, path: str, batch_id: int, before: bool) -> DataFrame | None:
+    def _state(self, path: str, batch_id: int, before: bool, months: list[str]) -> DataFrame | None:
+        """State rows of the given months written by earlier batches (and by
+        this one unless ``before``); both are partition filters, so only those
+        folders are read."""
         df = _read_or_none(self.spark, path)
         if df is None:
             return None
-        return df.where(F.col("batch_id") < batch_id) if before else df.where(F.col("batch_id") <= batch_id)
+        batches = F.col("batch_id") < batch_id if before else F.col("batch_id") <= batch_id
+        return df.where(F.col("deal_month").isin(months) & batches)
 
-    def _rewrite_cells(self, rows: DataFrame, path: str, touched: DataFrame, batch_id: int) -> None:
+    def _rewrite_cells(self, rows: DataFrame, path: str, touched: DataFrame, batch_id: int,
+                       months: list[str]) -> None:
         """Replace the rows of the touched cells in a table partitioned by month.
 
         Each touched month is rebuilt from its untouched cells' current rows
@@ -121,8 +126,7 @@ class IncrementalIngest:
         old = _read_or_none(spark, path)
         merged = rows
         if old is not None:
-            months = touched.select("deal_month").distinct()
-            keep = old.join(months, "deal_month", "left_semi").join(touched, CELL, "left_anti")
+            keep = old.where(F.col("deal_month").isin(months)).join(touched, CELL, "left_anti")
             merged = keep.unionByName(rows)
         stage = f"{self.paths.root}/_staging/{path.rsplit('/', 1)[-1]}/{batch_id}"
         merged.repartition("deal_month").write.mode("overwrite").parquet(stage)
@@ -135,12 +139,26 @@ class IncrementalIngest:
         meta = (with_envelope(batch).withColumn("code", FX.cell_code(F.col("request_code")))
                 .select(*FX.META_COLUMNS).dropDuplicates(["response_id"])
                 .join(self.grid.select(F.col("request_code").alias("code"), "deal_month"), ["code", "deal_month"],
-                      "left_semi"))
-        seen = self._state(self.paths.meta, batch_id, before=True)
+                      "left_semi")
+                .persist(StorageLevel.MEMORY_AND_DISK))
+        # The deal months this batch lands responses for. They are bounded by
+        # the grid's calendar span, and every state read below is pruned to them
+        # (landed copies of a response share its month).
+        months = sorted(r.deal_month for r in meta.select("deal_month").distinct().collect())
+        try:
+            if months:
+                self._process(batch, meta, months, batch_id)
+        finally:
+            meta.unpersist()
+
+    def _process(self, batch: DataFrame, meta: DataFrame, months: list[str], batch_id: int) -> None:
+        spark = self.spark
+        seen = self._state(self.paths.meta, batch_id, True, months)
         if seen is not None:
             meta = meta.join(seen.select("response_id"), "response_id", "left_anti")
-        _overwrite_partitions(meta.withColumn("batch_id", F.lit(batch_id)), self.paths.meta, ["batch_id"])
-        written = _read_or_none(spark, self.paths.meta)
+        _overwrite_partitions(meta.withColumn("batch_id", F.lit(batch_id)), self.paths.meta,
+                              ["deal_month", "batch_id"])
+        written = self._state(self.paths.meta, batch_id, False, months)
         if written is None:
             return
         new_meta = written.where(F.col("batch_id") == batch_id)
@@ -152,15 +170,16 @@ class IncrementalIngest:
         items = TR.with_parse_status(item_records(bodies, keep=["response_id", *CELL], with_xml=True))
         items = items.select("response_id", "item_no", *CELL, "parse_status", "field", "item_xml",
                              *TR.typed_columns(F.lit(True)))
-        _overwrite_partitions(items.withColumn("batch_id", F.lit(batch_id)), self.paths.items, ["batch_id"])
+        _overwrite_partitions(items.withColumn("batch_id", F.lit(batch_id)), self.paths.items,
+                              ["deal_month", "batch_id"])
 
         touched = new_meta.select(F.col("code").alias("request_code"), "deal_month").distinct()
-        all_meta = self._state(self.paths.meta, batch_id, before=False)
+        all_meta = written
         cell_meta = all_meta.join(touched.withColumnRenamed("request_code", "code"), ["code", "deal_month"],
                                   "left_semi")
         current = FX.current_fetches(cell_meta).join(self.grid, CELL)
         pages = FX.fetch_pages(cell_meta, current).select("response_id", *CELL, "district")
-        stored = self._state(self.paths.items, batch_id, before=False)
+        stored = self._state(self.paths.items, batch_id, False, months)
         if stored is None:
             stored = spark.createDataFrame([], items.schema)
         # each response's items are stored once: seen responses are skipped above;
@@ -173,7 +192,7 @@ class IncrementalIngest:
                                        if f.name != "district"], "district", *CELL)
         trades = (rows.withColumn("is_marker", F.lit(False))
                   .unionByName(marker_rows.withColumn("is_marker", F.lit(True))))
-        self._rewrite_cells(trades, self.paths.trades, touched, batch_id)
+        self._rewrite_cells(trades, self.paths.trades, touched, batch_id, months)
 
         bad = cell_items.where(F.col("parse_status") != "ok").select(
             "response_id", "item_no", *CELL, "parse_status", "field", "item_xml", F.lit(False).alias("is_marker"))
@@ -181,7 +200,7 @@ class IncrementalIngest:
                                      F.lit(None).cast("int").alias("item_no"), *CELL,
                                      *[F.lit(None).cast("string").alias(c) for c in
                                        ("parse_status", "field", "item_xml")], F.lit(True).alias("is_marker"))
-        self._rewrite_cells(bad.unionByName(bad_markers), self.paths.quarantine, touched, batch_id)
+        self._rewrite_cells(bad.unionByName(bad_markers), self.paths.quarantine, touched, batch_id, months)
 
         totals = (rows.where(F.col("deal_date").isNotNull())
                   .groupBy(*CELL, "district", F.trunc("deal_date", "month").alias("month"))
@@ -190,7 +209,7 @@ class IncrementalIngest:
         total_markers = touched.select(*CELL, F.lit(None).cast("string").alias("district"),
                                        F.lit(None).cast("date").alias("month"), F.lit(None).cast("long").alias("n"),
                                        F.lit(None).cast("long").alias("total"), F.lit(True).alias("is_marker"))
-        self._rewrite_cells(totals.unionByName(total_markers), self.paths.cell_totals, touched, batch_id)
+        self._rewrite_cells(totals.unionByName(total_markers), self.paths.cell_totals, touched, batch_id, months)
         cell_items.unpersist()
 
     # -- results -------------------------------------------------------------
