@@ -95,6 +95,4 @@ def as_text(c: Column, data_type: str) -> Column:
         return F.date_format(c, "yyyy-MM-dd")
     if data_type.startswith("timestamp"):
         return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
-    if data_type.startswith("decimal"):
-        return c.cast("string")
     return c.cast("string")

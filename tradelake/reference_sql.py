@@ -10,9 +10,6 @@ XML parser, so the two implementations check each other.
 # --------------------------------------------------------------------------
 # Shared building blocks (CTE text) for the landed-response queries.
 
-_TRIM = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
-
-
 def _tag(tag: str) -> str:
     """Raw text of the first <tag> of ``item`` with entities decoded; '' for an
     empty element, NULL when missing."""
