@@ -124,10 +124,12 @@ class IncrementalIngest:
         """
         spark = self.spark
         old = _read_or_none(spark, path)
-        merged = rows
-        if old is not None:
-            keep = old.where(F.col("deal_month").isin(months)).join(touched, CELL, "left_anti")
-            merged = keep.unionByName(rows)
+        if old is None:
+            # nothing to carry over yet, so no staging is needed
+            _overwrite_partitions(rows, path, ["deal_month"])
+            return
+        keep = old.where(F.col("deal_month").isin(months)).join(touched, CELL, "left_anti")
+        merged = keep.unionByName(rows)
         stage = f"{self.paths.root}/_staging/{path.rsplit('/', 1)[-1]}/{batch_id}"
         merged.repartition("deal_month").write.mode("overwrite").parquet(stage)
         _overwrite_partitions(spark.read.parquet(stage), path, ["deal_month"])
