@@ -167,7 +167,7 @@ def parse_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items listed more than once within the same current fetch."""
-    items = FX.current_items(_responses(spark, tables_dir), with_xml=True)
+    items = FX.current_items(_responses(spark, tables_dir), tags=False)
     return FX.duplicate_items(items)
 
 

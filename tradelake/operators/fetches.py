@@ -22,7 +22,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.sources.responses import cell_code, item_records, with_envelope
+from tradelake.sources.responses import cell_code, item_records, item_texts, with_envelope
 
 META_COLUMNS = ["response_id", "fetch_id", "request_code", "code", "deal_month", "page", "num_rows",
                 "fetched_at", "landed_at", "status", "usable", "reason", "result_code", "total_count"]
@@ -129,7 +129,7 @@ def join_bounded(big: DataFrame, small: DataFrame, on: list[str] | str,
 
 
 def items_of_pages(responses: DataFrame, pages: DataFrame, *, keep: list[str],
-                   with_xml: bool = False, extra_tags=None) -> DataFrame:
+                   with_xml: bool = False, extra_tags=None, tags: bool = True) -> DataFrame:
     """Parse the items of the responses listed in ``pages`` (by response_id).
 
     The chosen pages are joined to the bodies with a size-checked broadcast,
@@ -140,11 +140,13 @@ def items_of_pages(responses: DataFrame, pages: DataFrame, *, keep: list[str],
     bodies = (join_bounded(responses.select("response_id", "body"), pages.select("response_id", *keep),
                            "response_id")
               .dropDuplicates(["response_id"]))
+    if not tags:
+        return item_texts(bodies, keep=["response_id", *keep])
     return item_records(bodies, keep=["response_id", *keep], with_xml=with_xml, extra_tags=extra_tags)
 
 
 def current_items(responses: DataFrame, *, meta: DataFrame | None = None, with_xml: bool = False,
-                  extra_tags=None) -> DataFrame:
+                  extra_tags=None, tags: bool = True) -> DataFrame:
     """Items of every cell's current fetch, with the cell and page they came from.
 
     Columns: response_id, request_code (trimmed), deal_month, fetch_id, page,
@@ -153,7 +155,7 @@ def current_items(responses: DataFrame, *, meta: DataFrame | None = None, with_x
     meta = response_meta(responses) if meta is None else meta
     pages = fetch_pages(meta, current_fetches(meta))
     return items_of_pages(responses, pages, keep=["request_code", "deal_month", "fetch_id", "page"],
-                          with_xml=with_xml, extra_tags=extra_tags)
+                          with_xml=with_xml, extra_tags=extra_tags, tags=tags)
 
 
 def failed_responses(meta: DataFrame) -> DataFrame:
@@ -198,7 +200,7 @@ def fetch_changes(responses: DataFrame, *, meta: DataFrame | None = None) -> Dat
               .withColumn("prev_fetch_id", F.lag("fetch_id").over(order)))
     pages = fetch_pages(meta, ranked)
     items = items_of_pages(responses, pages, keep=["request_code", "deal_month", "fetch_id", "seq",
-                                                   "prev_fetch_id", "next_fetch_id"], with_xml=True)
+                                                   "prev_fetch_id", "next_fetch_id"], tags=False)
     counts = (items.groupBy("request_code", "deal_month", "fetch_id", "seq", "prev_fetch_id",
                             "next_fetch_id", "item_xml")
               .agg(F.count("*").alias("copies")))

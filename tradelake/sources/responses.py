@@ -170,3 +170,11 @@ def item_records(responses: DataFrame, *, keep: list[str] | None = None,
     if with_xml:
         out.append(F.col("_it.xml").alias("item_xml"))
     return exploded.select(*out)
+
+
+def item_texts(responses: DataFrame, *, keep: list[str] | None = None) -> DataFrame:
+    """One row per ``<item>`` with only its raw element text (``item_xml``)
+    and ``item_no``; for jobs that compare items as text and read no tags."""
+    keep = keep or ["response_id"]
+    return (responses.select(*keep, F.posexplode(item_elements(F.col("body"))).alias("_pos", "item_xml"))
+            .select(*keep, (F.col("_pos") + 1).cast("int").alias("item_no"), "item_xml"))
