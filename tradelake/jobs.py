@@ -118,19 +118,12 @@ def fetch_failure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def xml_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One record per item of every usable response, with the raw tag texts."""
-    return usable_items(_responses(spark, tables_dir))
-
-
-def usable_items(responses: DataFrame) -> DataFrame:
-    from tradelake.sources.responses import item_records, with_envelope
-    usable = (with_envelope(responses).where("usable").select("response_id", "body")
-              .dropDuplicates(["response_id"]))
-    return item_records(usable)
+    return FX.usable_items(_responses(spark, tables_dir))
 
 
 def parse_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every usable item typed into a trade record with its parse status."""
-    return TR.parse_trades(usable_items(_responses(spark, tables_dir)))
+    return TR.parse_trades(FX.usable_items(_responses(spark, tables_dir)))
 
 
 def quarantine_items(spark: SparkSession, tables_dir: str) -> DataFrame:

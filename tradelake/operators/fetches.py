@@ -158,6 +158,14 @@ def current_items(responses: DataFrame, *, meta: DataFrame | None = None, with_x
                           with_xml=with_xml, extra_tags=extra_tags, tags=tags)
 
 
+def usable_items(responses: DataFrame) -> DataFrame:
+    """Items of every usable response (one copy per ``response_id``), current
+    or not, with the raw tag texts."""
+    usable = (with_envelope(responses).where("usable").select("response_id", "body")
+              .dropDuplicates(["response_id"]))
+    return item_records(usable)
+
+
 def failed_responses(meta: DataFrame) -> DataFrame:
     """Responses that yield no usable data, with the reason, for a retry."""
     return meta.where(~F.col("usable")).select(
