@@ -129,3 +129,20 @@ def test_approximate_statistics_stay_within_bounds(spark):
 def test_shortest_double_text_matches_python_repr(spark, value):
     got = spark.range(1).select(shortest_double_text(F.lit(value).cast("double")).alias("t")).first().t
     assert got == repr(value)
+
+
+def test_hot_group_is_split_across_tasks_and_ranked_whole(spark):
+    from tradelake.operators.ordering import _locally_numbered
+    rows = [("hot", i) for i in range(6000)] + [(f"g{i % 7}", i) for i in range(600)]
+    df = spark.createDataFrame(rows, "g string, v int")
+    parts = _locally_numbered(df, ["g"], [F.col("v").asc()]).where(F.col("g") == "hot").select("_pid").distinct()
+    assert parts.count() > 1
+    ranked = ranked_within(df, ["g"], [F.col("v").asc()], "rk").where(F.col("g") == "hot")
+    assert sorted(r.rk for r in ranked.collect()) == list(range(1, 6001))
+
+
+def test_newest_per_key_combines_map_side(spark):
+    df = spark.createDataFrame([(1, i % 5, "v", None) for i in range(1000)] + [(2, 1, "w", None)], LEDGER)
+    out = K.latest_per_key(df, ["deal_id"], "version")
+    assert "partial_max" in out._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.deal_id, r.version) for r in out.collect()) == [(1, 4), (2, 1)]
