@@ -135,10 +135,20 @@ def test_hot_group_is_split_across_tasks_and_ranked_whole(spark):
     from tradelake.operators.ordering import _locally_numbered
     rows = [("hot", i) for i in range(6000)] + [(f"g{i % 7}", i) for i in range(600)]
     df = spark.createDataFrame(rows, "g string, v int")
-    parts = _locally_numbered(df, ["g"], [F.col("v").asc()]).where(F.col("g") == "hot").select("_pid").distinct()
-    assert parts.count() > 1
-    ranked = ranked_within(df, ["g"], [F.col("v").asc()], "rk").where(F.col("g") == "hot")
-    assert sorted(r.rk for r in ranked.collect()) == list(range(1, 6001))
+    # Adaptive execution merges small shuffle partitions up to its advisory
+    # size, so a few thousand rows would all land in one; switch that off here
+    # to see how a group larger than one partition is laid out.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        parts = (_locally_numbered(df, ["g"], [F.col("v").asc()]).where(F.col("g") == "hot")
+                 .select("_pid").distinct())
+        assert parts.count() > 1
+        ranked = ranked_within(df, ["g"], [F.col("v").asc()], "rk").where(F.col("g") == "hot")
+        assert sorted(r.rk for r in ranked.collect()) == list(range(1, 6001))
+    finally:
+        spark.conf.set(key, before)
 
 
 def test_newest_per_key_combines_map_side(spark):
