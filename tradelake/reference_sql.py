@@ -426,22 +426,37 @@ UNION ALL SELECT 'collapsed', coalesce(sum(t - 1) FILTER (WHERE i = 0), 0) FROM
 """
 
 SUMMARY_BUILD = DISTRICT_TOTALS
-CHECKED_PUBLISH = DISTRICT_TOTALS
 
 INPUT_CHECKS = """
-SELECT 1 AS check_no, 'SELECT count(*) FROM ledger_trades' AS sql, count(*) AS actual, 100 AS expected,
-       count(*) >= 100 AS passed FROM ledger_trades
+WITH c1 AS (SELECT count(*) AS actual FROM ledger_trades),
+c2 AS (SELECT count(DISTINCT district) AS actual FROM ledger_trades)
+SELECT 1 AS check_no, 'SELECT count(*) FROM ledger_trades' AS sql, actual, 100 AS expected,
+       actual >= 100 AS passed FROM c1
 UNION ALL
-SELECT 2, 'SELECT count(DISTINCT district) FROM ledger_trades', count(DISTINCT district), 25,
-       count(DISTINCT district) >= 25 FROM ledger_trades
+SELECT 2, 'SELECT count(DISTINCT district) FROM ledger_trades', c2.actual, 25, c2.actual >= 25
+FROM c2, c1 WHERE c1.actual >= 100
 """
 
 OUTPUT_CHECKS = """
-WITH t AS (SELECT district, count(*) AS n FROM ledger_trades GROUP BY district)
+WITH t AS (SELECT district, count(*) AS n FROM ledger_trades GROUP BY district),
+c1 AS (SELECT count(*) AS actual FROM t),
+c2 AS (SELECT sum(n) AS actual FROM t)
 SELECT 1 AS check_no, 'SELECT count(*) FROM analytics.temp_district_totals' AS sql, 'eq' AS op,
-       count(*) AS actual, 73 AS expected, count(*) = 73 AS passed FROM t
+       actual, 73 AS expected, coalesce(actual = 73, false) AS passed FROM c1
 UNION ALL
-SELECT 2, 'SELECT sum(n) FROM analytics.temp_district_totals', NULL, sum(n), 1, sum(n) >= 1 FROM t
+SELECT 2, 'SELECT sum(n) FROM analytics.temp_district_totals', NULL, c2.actual, 1, coalesce(c2.actual >= 1, false)
+FROM c2, c1 WHERE c1.actual = 73
+"""
+
+CHECKED_PUBLISH = """
+WITH t AS (SELECT district, count(*) AS n, sum(amount) AS total FROM ledger_trades GROUP BY district),
+ok AS (
+  SELECT (SELECT count(*) FROM ledger_trades) >= 100
+     AND (SELECT count(DISTINCT district) FROM ledger_trades) >= 25
+     AND (SELECT count(*) FROM t) = 73
+     AND coalesce((SELECT sum(n) FROM t) >= 1, false) AS passed
+)
+SELECT district, n, total FROM t, ok WHERE ok.passed
 """
 
 SUMMARY_CHAIN = """
