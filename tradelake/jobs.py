@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,6 +99,12 @@ def _responses(spark, tables_dir):
     return read_responses(spark, tables_dir)
 
 
+def _kept(meta: DataFrame) -> DataFrame:
+    """Per-response metadata (no bodies) read by more than one branch of a
+    job: cached so that every envelope is parsed once."""
+    return meta.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def current_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest complete fetch of every district and month."""
     return FX.current_fetches(FX.response_meta(_responses(spark, tables_dir)))
@@ -147,7 +154,7 @@ def cancelled_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parse_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed, incomplete and unparseable current items per district and month."""
     responses = _responses(spark, tables_dir)
-    meta = FX.response_meta(responses)
+    meta = _kept(FX.response_meta(responses))
     cells = FX.current_fetches(meta).select("request_code", "deal_month")
     items = TR.with_parse_status(FX.current_items(responses, meta=meta))
     counts = items.groupBy("request_code", "deal_month").agg(
@@ -173,7 +180,7 @@ def missing_requests(spark: SparkSession, tables_dir: str, city: str = CITY, sta
                      as_of=AS_OF) -> DataFrame:
     """Grid cells without a complete fetch, so they can be requested again."""
     grid = request_grid(spark, tables_dir, city, start_year, as_of)
-    meta = FX.response_meta(_responses(spark, tables_dir))
+    meta = _kept(FX.response_meta(_responses(spark, tables_dir)))
     current = FX.current_fetches(meta).select(F.col("request_code").alias("district_code"), "deal_month")
     attempts = FX.fetch_attempts(meta).withColumnRenamed("request_code", "district_code")
     missing = grid.join(current, ["district_code", "deal_month"], "left_anti")
