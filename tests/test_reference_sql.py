@@ -50,6 +50,7 @@ CASES = {
     "sheet_to_csv": (jobs.sheet_to_csv, R.SHEET_TO_CSV),
     "record_files_to_table": (jobs.record_files_to_table, R.RECORD_FILES_TO_TABLE),
     "csv_snapshot": (jobs.csv_snapshot, R.CSV_SNAPSHOT),
+    "incremental_quarantine": (jobs.incremental_quarantine, R.INCREMENTAL_QUARANTINE),
 }
 
 

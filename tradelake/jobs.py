@@ -451,3 +451,9 @@ def incremental_district_totals(spark: SparkSession, tables_dir: str, city: str
                                 start_year: int = START_YEAR, as_of=AS_OF, root: str | None = None) -> DataFrame:
     """Monthly sale counts and totals per district, maintained by the stream."""
     return _ingest(spark, tables_dir, city, start_year, as_of, root).district_totals()
+
+
+def incremental_quarantine(spark: SparkSession, tables_dir: str, city: str = CITY, start_year: int = START_YEAR,
+                           as_of=AS_OF, root: str | None = None) -> DataFrame:
+    """Items of the grid's current fetches that failed parsing, as the stream keeps them."""
+    return _ingest(spark, tables_dir, city, start_year, as_of, root).quarantine()

@@ -348,6 +348,12 @@ FROM parsed p JOIN grid g ON g.district_code = p.request_code AND g.deal_month =
 
 INCREMENTAL_INGEST = FULL_REFRESH
 
+INCREMENTAL_QUARANTINE = f"""{_CURRENT_ITEMS.replace('WITH ', 'WITH ' + _DISTRICTS.strip() + ', ', 1)}
+SELECT response_id, CAST(item_no AS INTEGER) AS item_no, p.request_code, p.deal_month, parse_status, field, item_xml
+FROM parsed p JOIN grid g ON g.district_code = p.request_code AND g.deal_month = p.deal_month
+WHERE parse_status <> 'ok'
+"""
+
 INCREMENTAL_DISTRICT_TOTALS = f"""WITH fr AS ({FULL_REFRESH})
 SELECT district, CAST(date_trunc('month', deal_date) AS DATE) AS month, count(*) AS n, sum(amount) AS total
 FROM fr WHERE deal_date IS NOT NULL GROUP BY ALL

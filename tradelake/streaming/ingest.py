@@ -72,8 +72,15 @@ class IngestPaths:
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """A state table, or None before its first write. Partition values are
+    read back as text ('202301' stays a month label, not a number)."""
     from tradelake.plans.workspace import path_exists
-    return spark.read.parquet(path) if path_exists(spark, path) else None
+    if not path_exists(spark, path):
+        return None
+    df = spark.read.parquet(path)
+    if "deal_month" in df.columns:
+        df = df.withColumn("deal_month", F.col("deal_month").cast("string"))
+    return df
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -221,6 +228,16 @@ class IncrementalIngest:
             return self.spark.createDataFrame([], TRADES)
         return df.where(~F.col("is_marker")).select(*[F.col(f.name).cast(f.dataType) for f in TRADES.fields])
 
+    def quarantine(self) -> DataFrame:
+        """Current items of the grid's cells that failed parsing."""
+        df = _read_or_none(self.spark, self.paths.quarantine)
+        if df is None:
+            return self.spark.createDataFrame(
+                [], "response_id bigint, item_no int, request_code string, deal_month string, "
+                    "parse_status string, field string, item_xml string")
+        return df.where(~F.col("is_marker")).select(
+            "response_id", "item_no", "request_code", "deal_month", "parse_status", "field", "item_xml")
+
     def district_totals(self) -> DataFrame:
         df = _read_or_none(self.spark, self.paths.cell_totals)
         if df is None:
