@@ -105,8 +105,13 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     added where the scan is parallel anyway. Partitioning on ``response_id``
     also lets later deduplication and joins on that key reuse it.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without RDD access (remote clients) keep the scan as it is
+        return df
+    if partitions >= cores:
         return df
     return df.repartition(cores, *keys)
 
