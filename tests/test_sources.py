@@ -50,3 +50,9 @@ def test_code_table_is_read_by_position(spark, tmp_path):
     assert codes.columns == ["code", "name", "is_exist"]
     assert {(r.district_code, r.district) for r in D.district_dimension(codes).collect()} == {
         ("11110", "종로구"), ("11140", "중구")}
+
+
+def test_command_line_lists_every_job():
+    from tradelake.__main__ import job_names
+    names = job_names()
+    assert "price_series" in names and "incremental_ingest" in names and "register_tables" not in names
