@@ -20,7 +20,8 @@ from tradelake.session import local_session
 def job_names() -> list[str]:
     return sorted(name for name, fn in vars(jobs).items()
                   if inspect.isfunction(fn) and fn.__module__ == jobs.__name__ and not name.startswith("_")
-                  and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"])
+                  and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]
+                  and inspect.signature(fn).return_annotation in ("DataFrame", "'DataFrame'"))
 
 
 def main(argv: list[str] | None = None) -> int:
