@@ -177,7 +177,9 @@ class IncrementalIngest:
                                                         "deal_month"), "response_id")
                   .dropDuplicates(["response_id"]))
         items = TR.with_parse_status(item_records(bodies, keep=["response_id", *CELL], with_xml=True))
-        items = items.select("response_id", "item_no", *CELL, "parse_status", "field", "item_xml",
+        # the raw element text is kept only where the quarantine needs it
+        items = items.select("response_id", "item_no", *CELL, "parse_status", "field",
+                             F.when(F.col("parse_status") != "ok", F.col("item_xml")).alias("item_xml"),
                              *TR.typed_columns(F.lit(True)))
         _overwrite_partitions(items.withColumn("batch_id", F.lit(batch_id)), self.paths.items,
                               ["deal_month", "batch_id"])
