@@ -192,6 +192,9 @@ def test_full_refresh_policies_and_refusals(spark, tmp_path):
     rows = spark.read.parquet(kept.table_path).collect()
     assert len(rows) == 2 and all(r.district == "종로구" for r in rows)
     assert sum(r.amount is None for r in rows) == 1
+    assert kept.snapshot_path.endswith("trades_2023-01-31")
+    lines = sorted(r.value for r in spark.read.text(kept.snapshot_path).collect())
+    assert lines == [",,,,,,,,,,종로구", "2023-01-02,82500,1999,가나로, 가나동,두산,84.97,232-1,11110,7,종로구"]
     with pytest.raises(RefreshRefused):
         full_refresh(spark, df, codes, out_dir=str(tmp_path / "d"), bad_value="null_row",
                      start_year=2023, as_of="2023-02-28")
