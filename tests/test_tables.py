@@ -156,3 +156,16 @@ def test_newest_per_key_combines_map_side(spark):
     out = K.latest_per_key(df, ["deal_id"], "version")
     assert "partial_max" in out._jdf.queryExecution().executedPlan().toString()
     assert sorted((r.deal_id, r.version) for r in out.collect()) == [(1, 4), (2, 1)]
+
+
+def test_preview_is_ordered_and_limited(spark):
+    df = spark.createDataFrame([(i,) for i in [5, 3, 9, 1]], "v int")
+    assert [r.v for r in S.preview(df, 2, [F.col("v").asc()]).collect()] == [1, 3]
+
+
+def test_csv_lines_format_dates_timestamps_doubles_and_nulls(spark):
+    from tradelake.sinks.files import csv_lines
+    df = spark.createDataFrame(
+        [(dt.date(2024, 1, 2), dt.datetime(2024, 1, 2, 3, 4, 5, 600000), 84.97, None, " x ", "a\nb")],
+        "d date, t timestamp_ntz, a double, n bigint, s string, m string")
+    assert csv_lines(df).first().value == '2024-01-02,2024-01-02 03:04:05,84.97,, x ,"a\nb"'
