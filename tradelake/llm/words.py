@@ -3,7 +3,7 @@
 A *word* is a maximal run of bytes outside ASCII white space
 (``[^\\x20\\x09-\\x0D]+``). Words are hashed straight from the column's UTF-8
 buffer with a polynomial hash modulo 2**64, so no Python string is made per
-word. A-Z hash as a-z.
+word. A-Z hash as a-z unless told otherwise.
 """
 
 from __future__ import annotations
@@ -17,8 +17,14 @@ import pyarrow as pa
 CHUNK_BYTES = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+
+#: Kind of every byte; 0 separates words, and a word holds bytes of one kind.
+SOLID = np.ones(256, dtype=np.uint8)
+SOLID[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = 0
+#: Letters and digits make words; punctuation separates them.
+ALPHANUMERIC = np.array([c >= 0x80 or chr(c).isalnum() for c in range(256)], dtype=np.uint8)
+#: Letters and digits make words, and so does a run of punctuation.
+PUNCTUATED = np.where(SOLID == 0, 0, 2 - ALPHANUMERIC).astype(np.uint8)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -28,13 +34,9 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _byte_values() -> np.ndarray:
-    values = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
-    values[ord("A"):ord("Z") + 1] = values[ord("a"):ord("z") + 1]
-    return values
-
-
-_VALUES = _byte_values()
+EXACT = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
+FOLDED = EXACT.copy()
+FOLDED[ord("A"):ord("Z") + 1] = EXACT[ord("a"):ord("z") + 1]
 
 
 class _Powers:
@@ -64,21 +66,18 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, bounds: np.ndarray, kinds: np.ndarray = SOLID) -> tuple[np.ndarray, np.ndarray]:
     """Start and end byte of every word; a text boundary also ends a word."""
-    solid = ~_SPACE[data]
-    starts = solid.copy()
-    starts[1:] &= ~solid[:-1]
-    inner = bounds[(bounds > 0) & (bounds < len(data))]
-    starts[inner] = solid[inner]
-    ends = np.zeros(len(data) + 1, dtype=bool)
-    ends[1:] = solid
-    ends[:-1] &= ~solid
-    ends[inner] = solid[inner - 1]
-    return np.flatnonzero(starts), np.flatnonzero(ends)
-
-
-def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    kind = kinds[data]
+    change = np.ones(len(data) + 1, dtype=bool)
+    change[1:-1] = kind[1:] != kind[:-1]
+    change[bounds] = True
+    edges = np.flatnonzero(change)
+    solid = np.flatnonzero(kind[edges[:-1]]) if len(data) else np.zeros(0, dtype=np.int64)
+    return edges[solid], edges[solid + 1]
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = FOLDED) -> np.ndarray:
     """A 64-bit hash of each span; spans are in order and do not overlap."""
     out = np.empty(len(starts), dtype=np.uint64)
     i = 0
@@ -88,17 +87,17 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
         piece = data[low:ends[j - 1]]
         up, down = _POWERS.upto(max(len(piece), CHUNK_BYTES) + 1)
         sums = np.zeros(len(piece) + 1, dtype=np.uint64)
-        np.cumsum(_VALUES[piece] * up[:len(piece)], out=sums[1:])
+        np.cumsum(values[piece] * up[:len(piece)], out=sums[1:])
         a, b = starts[i:j] - low, ends[i:j] - low
         out[i:j] = (sums[b] - sums[a]) * down[a]
         i = j
     return mix(out)
 
 
-def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def hashed_words(texts: pa.Array, kinds: np.ndarray = SOLID) -> tuple[np.ndarray, np.ndarray]:
     """(hash of every word, first word of each text and the end) of a column."""
     data, bounds = text_buffer(texts)
-    starts, ends = word_spans(data, bounds)
+    starts, ends = word_spans(data, bounds, kinds)
     return hash_spans(data, starts, ends), np.searchsorted(starts, bounds)
 
 
