@@ -85,9 +85,11 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc
             .select(F.xxhash64("id").alias("at"), "text", "label"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches), schema=pa.schema([("at", pa.int64()), ("text", pa.string()), ("label", pa.float64())]))
-        table = table.set_column(1, "text", table["text"].cast(pa.large_string())).sort_by([("at", "ascending"), ("text", "ascending")]).combine_chunks()
-        if len(table):
+        found = [b for b in batches if len(b)]
+        if found:
+            table = pa.Table.from_batches(found)
+            table = table.set_column(1, "text", table["text"].cast(pa.large_string()))
+            table = table.sort_by([("at", "ascending"), ("text", "ascending")]).combine_chunks()
             model = fit(table["text"].chunk(0), table["label"].to_numpy())
             yield pa.RecordBatch.from_arrays([pa.array([model.weights.astype(np.float32).tobytes()], pa.binary())], names=["weights"])
 
