@@ -169,3 +169,14 @@ def test_csv_lines_format_dates_timestamps_doubles_and_nulls(spark):
         [(dt.date(2024, 1, 2), dt.datetime(2024, 1, 2, 3, 4, 5, 600000), 84.97, None, " x ", "a\nb")],
         "d date, t timestamp_ntz, a double, n bigint, s string, m string")
     assert csv_lines(df).first().value == '2024-01-02,2024-01-02 03:04:05,84.97,, x ,"a\nb"'
+
+
+def test_row_numbers_of_a_large_table_with_other_columns(spark, scratch):
+    """A million file-backed rows: every number once, and in order."""
+    path = f"{scratch}/numbered"
+    spark.range(1_000_000).selectExpr("id * 7919 % 1000003 as v", "repeat(cast(id as string), 3) as payload").write.parquet(path)
+    rows = global_row_number(spark.read.parquet(path), [F.col("v").asc()])
+    w = rows.selectExpr("seq", "v", "payload").groupBy(F.floor(F.col("seq") / 1000)).agg(
+        F.countDistinct("seq").alias("n"), F.min("v").alias("low"), F.max("v").alias("high"), F.min("seq").alias("first"), F.max("seq").alias("last")).orderBy("first").collect()
+    assert sum(r["n"] for r in w) == 1_000_000 and w[0]["first"] == 1 and w[-1]["last"] == 1_000_000
+    assert all(a["high"] < b["low"] for a, b in zip(w, w[1:]))

@@ -196,7 +196,7 @@ def stale_cells(spark: SparkSession, tables_dir: str, city: str = CITY, start_ye
     grid = request_grid(spark, tables_dir, city, start_year, as_of)
     current = FX.current_fetches(FX.response_meta(_responses(spark, tables_dir)))
     as_of_date = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
-    window_end = F.date_add(F.add_months(F.to_date("deal_month", "yyyyMM"), 1), report_days)
+    window_end = F.date_add(F.add_months(F.try_to_date("deal_month", "yyyyMM"), 1), report_days)
     return (grid.join(current.withColumnRenamed("request_code", "district_code"), ["district_code", "deal_month"])
             .withColumn("window_end", window_end)
             .where((F.col("fetched_at") < F.col("window_end").cast("timestamp_ntz"))
@@ -432,13 +432,17 @@ def full_refresh(spark: SparkSession, tables_dir: str, city: str = CITY, start_y
 
 
 def _ingest(spark, tables_dir, city, start_year, as_of, root):
-    from tradelake.plans.workspace import checkpoint_dir
+    from tradelake.plans.workspace import checkpoint_dir, is_folder
+    from tradelake.sources.tables import table_path
     from tradelake.streaming.ingest import run_incremental_ingest
     import uuid
+    landed = table_path(tables_dir, "api_responses")
+    # A file stream reads folders, so a table held in one file is picked out of its folder.
+    folder, only = (landed, None) if is_folder(spark, landed) else landed.rsplit("/", 1)
     root = root or f"{checkpoint_dir(spark)}/incremental_ingest/{uuid.uuid4().hex}"
-    return run_incremental_ingest(spark, tables_dir, read_table(spark, tables_dir, "area_codes"), root,
+    return run_incremental_ingest(spark, folder, read_table(spark, tables_dir, "area_codes"), root,
                                   city=city, start_year=start_year, as_of=as_of,
-                                  file_glob="api_responses.parquet")
+                                  file_glob=only)
 
 
 def incremental_ingest(spark: SparkSession, tables_dir: str, city: str = CITY, start_year: int = START_YEAR,

@@ -176,10 +176,10 @@ def failed_responses(meta: DataFrame) -> DataFrame:
 
 def split_by_status(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split landed responses into HTTP 200 ones and the rest, one row per id."""
-    distinct = responses.dropDuplicates(["response_id"])
-    ok = distinct.where(F.col("status") == 200)
-    failed = distinct.where(F.col("status").isNull() | (F.col("status") != 200))
-    return ok, failed
+    ok = responses.where(F.col("status") == 200)
+    failed = responses.where(F.col("status").isNull() | (F.col("status") != 200))
+    # Rows with one id are copies, so filtering first keeps the same rows.
+    return ok.dropDuplicates(["response_id"]), failed.dropDuplicates(["response_id"])
 
 
 def fetch_attempts(meta: DataFrame) -> DataFrame:

@@ -4,7 +4,9 @@ A window without ``partitionBy`` moves every row into one task. These helpers
 number rows across many tasks instead: the rows are range-partitioned on the
 sort key (a hot group is split across partitions), sorted inside each
 partition and numbered there; a per-partition count table, one row per
-partition and group, gives each partition its offset.
+partition and group, gives each partition its offset. The numbered rows are
+written once and both steps read that copy, because a second range partitioning
+may cut the rows elsewhere.
 """
 
 from __future__ import annotations
@@ -12,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradelake.plans.workspace import materialized
+
 _PART_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
 
@@ -32,7 +36,7 @@ def ranked_within(df: DataFrame, group: list[str], order: list[Column], name: st
     empty ``group`` this numbers the whole frame. Also adds ``_group_n``, the
     row count of the row's group.
     """
-    local = _locally_numbered(df, group, order)
+    local = materialized(_locally_numbered(df, group, order), "numbered-rows")
     counts = local.groupBy("_pid", *group).agg(F.count("*").alias("_cnt"), F.min("_local").alias("_first"))
     w = Window.partitionBy(*group).orderBy("_pid") if group else Window.orderBy("_pid")
     offsets = (counts

@@ -22,8 +22,15 @@ from tradelake.plans.catalog import Layout, replace_with
 
 
 def conform(incoming: DataFrame, target_schema, columns: list[str] | None = None) -> DataFrame:
-    """Incoming rows in the target's column order and types."""
+    """Incoming rows in the target's column order and types.
+
+    A listed column that the target or the incoming rows lack is an error;
+    without a list, target columns that the incoming rows lack become NULL.
+    """
     names = {c.lower(): c for c in incoming.columns}
+    unknown = [c for c in columns or [] if c.lower() not in names or c.lower() not in {f.name.lower() for f in target_schema.fields}]
+    if unknown:
+        raise ValueError(f"columns to load are missing from the target or the batch: {unknown}")
     listed = {c.lower() for c in (columns or [f.name for f in target_schema.fields])}
     out = []
     for f in target_schema.fields:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "tradelake.output.dir"
 RUN_ROOT_CONF = "tradelake.run.root"
@@ -60,6 +60,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder; a path that does not exist is an error."""
+    fs, p = _fs(spark, path)
+    return bool(fs.getFileStatus(p).isDirectory())
+
+
+def materialized(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to shared storage and read back, so that several uses
+    see the very same rows."""
+    path = f"{checkpoint_dir(df.sparkSession)}/{name}/{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def list_files(spark: SparkSession, path: str) -> list[str]:
     """Data files directly in a folder (names not starting with '_' or '.')."""
     fs, p = _fs(spark, path)

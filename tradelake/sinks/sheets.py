@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tradelake.functions.cells import as_text, csv_field
 from tradelake.operators.grids import chosen_tab, sheet_rows
 from tradelake.operators.ordering import global_row_number
+from tradelake.sources.tables import SHEET_GRIDS
 
 
 def write_sheet_csvs(grids: DataFrame, target: str, *, tab: str | None = None, header_line: int = 2,
@@ -69,6 +70,6 @@ def replace_tab(spark: SparkSession, grid: DataFrame, store: str) -> None:
 
 
 def read_tab(spark: SparkSession, store: str, sheet_id: str, tab: str) -> DataFrame:
-    return (spark.read.parquet(store)
+    return (spark.read.schema(SHEET_GRIDS).parquet(store)
             .where((F.col("sheet_id") == sheet_id) & (F.col("tab") == tab))
             .select("sheet_id", "tab", F.col("tab_no").cast("int"), F.col("row_no").cast("long"), "cells"))

@@ -56,7 +56,10 @@ def records(files: DataFrame) -> DataFrame:
     parsed = F.from_json(F.col("line"), RECORD, {"mode": "PERMISSIVE",
                                                  "columnNameOfCorruptRecord": "_corrupt_record"})
     staged = lines.select("file_path", "line_no", "line", parsed.alias("r"))
-    corrupt = (F.col("r").isNull() | F.col("r._corrupt_record").isNotNull()
+    # A line is one JSON object if it stays valid both as an array's only element
+    # and as a field's value. A field of another type is NULL, not corruption.
+    inside = [F.try_parse_json(F.concat(F.lit(a), F.col("line"), F.lit(b))) for a, b in (("[", "]"), ('{"r":', "}"))]
+    corrupt = (F.col("r").isNull() | inside[0].isNull() | inside[1].isNull()
                | ~F.col("line").rlike(r"^\s*\{"))
     staged = staged.withColumn("corrupt", corrupt)
     ok = ~F.col("corrupt")

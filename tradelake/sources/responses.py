@@ -62,8 +62,14 @@ _ENVELOPE = T.StructType([
     T.StructField("_corrupt_record", T.StringType()),
 ])
 
-# A raw <item> element, from its start tag to its end tag, or an empty one.
-ITEM_ELEMENT = r"(?s)<item(?:\s[^>]*)?>.*?</item>|<item\s*/>"
+# A raw <item> element: an empty one, or from its start tag to its end tag. An
+# end tag inside a CDATA section is text.
+ITEM_ELEMENT = (r"(?s)<item(?:\s[^<>]*)?/>"
+                r"|<item(?:\s[^<>]*)?>(?:[^<]++|<!\[CDATA\[.*?\]\]>|<(?!/item\s*>))*+</item\s*>")
+# Comments, and the CDATA sections in which they would be text.
+COMMENT = r"(?s)(<!\[CDATA\[.*?\]\]>)|<!--.*?-->"
+# The end of a document; only comments and white space may follow the root.
+DOCUMENT_END = r"(?s)</response\s*>\s*(?:<!--.*?-->\s*)*$"
 
 
 def _items_schema(tags: list[tuple[str, str]]) -> T.StructType:
@@ -98,7 +104,7 @@ def with_envelope(responses: DataFrame) -> DataFrame:
     out = (responses
            .select("*", F.inline(F.array(F.struct(env.alias("_env")))))
            .withColumn("well_formed", F.col("body").isNotNull() & F.col("_env").isNotNull()
-                       & F.col("_env._corrupt_record").isNull())
+                       & F.col("_env._corrupt_record").isNull() & F.col("body").rlike(DOCUMENT_END))
            .withColumn("result_code", F.when(F.col("well_formed"), F.col("_env.header.resultCode")))
            .withColumn("total_count", strip_space(F.col("_env.body.totalCount")).try_cast("int"))
            .drop("_env"))
@@ -127,7 +133,8 @@ def _item_schema(tags: list[tuple[str, str]]) -> T.StructType:
 
 def item_elements(body: Column) -> Column:
     """The raw ``<item>`` elements inside ``<items>`` of a body, in order."""
-    items = F.regexp_extract(body, r"(?s)<items>(.*)</items>", 1)
+    body = F.when(body.contains("<!--"), F.regexp_replace(body, COMMENT, "$1")).otherwise(body)
+    items = F.regexp_extract(body, r"(?s)<items(?:\s[^<>]*)?>(.*)</items\s*>", 1)
     return F.regexp_extract_all(items, F.lit(ITEM_ELEMENT), 0)
 
 
