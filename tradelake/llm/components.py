@@ -35,12 +35,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a, b = edges.columns
     now = written(edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
                   .where("a > b").distinct(), "edges")
-    state = None
     while True:
-        now = written(_stars(_stars(now, large=True), large=False), "edges")
-        seen = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if seen == state:
+        # Done when every node hangs on one other and none of those hangs itself.
+        ends = (now.select("a", F.lit(1).alias("hangs"), F.lit(0).alias("holds"))
+                .unionAll(now.select("b", F.lit(0), F.lit(1))).groupBy("a").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds")))
+        if ends.where("hangs + holds > 1 and hangs > 0").isEmpty():
             break
-        state = seen
+        now = written(_stars(_stars(now, large=True), large=False), "edges")
     roots = now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return now.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from tradelake.llm.components import connected_components
 from tradelake.llm.store import written
@@ -40,7 +41,9 @@ def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[pa.RecordBatch, li
     """Slices of (id, text) rows with each text's sorted distinct shingles."""
     for part in by_bytes(batch, "text"):
         hashes, first = hashed_words(part.column("text"))
-        yield part, [np.unique(shingles(hashes[a:b], size)) for a, b in zip(first[:-1], first[1:], strict=True)]
+        every = shingles(hashes, size)
+        yield part, [np.unique(every[a:b - size + 1] if b - a >= size else shingles(hashes[a:b], size))
+                     for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True)]
 
 
 def _set_id(grams: np.ndarray) -> int:
@@ -72,51 +75,46 @@ def differing(left: bytes, right: bytes) -> int:
 
 
 def _describe(docs: DataFrame, size: int) -> DataFrame:
-    """(id, n, set_id, bits) for every row; set_id is null where nothing can link."""
+    """(id, n, set_id, bits) for every row; set_id is null where nothing can link.
+    Every task adds rows with a ``slice`` of its shingle counters."""
+    kind = pa.schema([("id", to_arrow_type(docs.schema["id"].dataType)), ("n", pa.int64()), ("set_id", pa.int64()),
+                      ("bits", pa.binary()), ("slice", pa.int32()), ("counts", pa.binary())])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, dtype=np.int64)
         for batch in batches:
             for part, sets in _sets(batch, size):
-                ids = part.column("id")
-                live = [len(s) > 0 and i.is_valid for s, i in zip(sets, ids, strict=True)]
+                live = [len(s) > 0 and ok for s, ok in zip(sets, part.column("id").is_valid().to_pylist(), strict=True)]
+                total += np.bincount((np.concatenate(sets) & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS)
                 yield pa.RecordBatch.from_arrays([
-                    ids,
+                    part.column("id").cast(kind.field("id").type),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([_set_id(s) if ok else None for s, ok in zip(sets, live, strict=True)], pa.int64()),
                     pa.array([_bitmap(s) if ok else None for s, ok in zip(sets, live, strict=True)], pa.binary()),
-                ], names=["id", "n", "set_id", "bits"])
-    kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"id {kind}, n long, set_id long, bits binary")
-
-
-def _frequencies(docs: DataFrame, size: int) -> np.ndarray:
-    """How many documents' shingles fall on each counter. Tasks count locally;
-    their counters are added up slice by slice."""
-    width = COUNTERS // _SLICES
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, dtype=np.int64)
-        for batch in batches:
-            for _, sets in _sets(batch, size):
-                grams = np.concatenate(sets)
-                total += np.bincount((grams & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS)
+                    pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary()),
+                ], schema=kind)
         if total.any():
-            yield pa.RecordBatch.from_arrays([
-                pa.array(range(_SLICES), pa.int32()),
-                pa.array([x.tobytes() for x in total.reshape(_SLICES, width)], pa.binary()),
-            ], names=["slice", "counts"])
+            slices = [x.astype(np.int32).tobytes() for x in total.reshape(_SLICES, -1)]
+            yield pa.RecordBatch.from_arrays([*(pa.nulls(_SLICES, f.type) for f in list(kind)[:4]),
+                                              pa.array(range(_SLICES), pa.int32()), pa.array(slices, pa.binary())], schema=kind)
+    name = docs.schema["id"].dataType.simpleString()
+    return docs.mapInArrow(run, f"id {name}, n long, set_id long, bits binary, slice int, counts binary")
+
 
+def _frequencies(counted: DataFrame) -> np.ndarray:
+    """How many documents' shingles fall on each counter: the tasks' counters,
+    added up slice by slice."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for k, counts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                sums[k] = sums.get(k, 0) + np.frombuffer(counts.as_buffer(), dtype=np.int64)
+                sums[k] = sums.get(k, 0) + np.frombuffer(counts.as_buffer(), dtype=np.int32).astype(np.int64)
         yield pa.RecordBatch.from_arrays([
             pa.array(list(sums), pa.int32()), pa.array([x.tobytes() for x in sums.values()], pa.binary()),
         ], names=["slice", "counts"])
 
-    kind = "slice int, counts binary"
-    out = np.zeros((_SLICES, width), dtype=np.int64)
-    for row in docs.mapInArrow(count, kind).repartition(8, "slice").mapInArrow(add, kind).collect():
+    out = np.zeros((_SLICES, COUNTERS // _SLICES), dtype=np.int64)
+    for row in counted.repartition(8, "slice").mapInArrow(add, "slice int, counts binary").collect():
         out[row["slice"]] = np.frombuffer(row["counts"], dtype=np.int64)
     return np.minimum(out.ravel(), np.iinfo(np.int32).max).astype(np.int32)
 
@@ -265,31 +263,29 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ignored.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = written(_describe(docs, size), "sets")
+    described = written(_describe(docs, size), "sets")
+    rows = described.where("slice is null").select("id", "n", "set_id", "bits")
+    common = _frequencies(described.where("slice is not null").select("slice", "counts"))
     sets = written(rows.where("set_id is not null").groupBy("set_id").agg(
         F.min("id").alias("id"), F.max("bits").alias("bits")), "distinct-sets")
-    postings = _prefixes(docs, size, percent, _frequencies(docs, size))
-    found = written(_neighbours(postings, percent).distinct(), "candidates")
+    found = written(_neighbours(_prefixes(docs, size, percent, common), percent).distinct(), "candidates")
     pairs = written(_similar(found.where("b is not null"), sets, "bits", percent, exact=False), "pairs")
+    runs = found.where("b is null").select(F.col("a").alias("set_id"), "gram", "n", "at")
 
-    grams_of = lambda some: written(_full_sets(docs, sets.join(
-        some.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "set_id", "left_semi").select("id"), size), "grams")
+    # Only sets that may link are read in full.
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).union(runs.select("set_id")).distinct()
+    grams = written(_full_sets(docs, sets.join(wanted, "set_id", "left_semi").select("id"), size), "grams")
     # Each set first tries its outermost partners; that connects most of a group.
     outer = (pairs.groupBy("a").agg(F.max("b").alias("b"))
              .unionByName(pairs.groupBy("b").agg(F.min("a").alias("a"))).distinct())
-    grams = grams_of(pairs)
     links = written(_similar(outer, grams, "grams", percent, exact=True), "links")
     groups = connected_components(links)
     left = _crossing(pairs.subtract(outer), groups)
-    links = links.unionByName(written(_similar(left, grams, "grams", percent, exact=True), "links"))
-
-    runs = found.where("b is null").select(F.col("a").alias("set_id"), "gram", "n", "at")
     if not runs.isEmpty():
-        groups = connected_components(links)
-        more = written(_similar(_rest_of_runs(runs, groups, percent), sets, "bits", percent, exact=False), "pairs")
-        if not more.isEmpty():
-            links = links.unionByName(written(_similar(more, grams_of(more), "grams", percent, exact=True), "links"))
-
+        more = _rest_of_runs(runs, groups, percent)
+        left = left.unionByName(_similar(more, sets, "bits", percent, exact=False)).distinct()
+    links = _similar(left, grams, "grams", percent, exact=True)
+    links = links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
     groups = connected_components(links)
     named = (sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
              .select("set_id", "id", F.coalesce("component", "set_id").alias("component")))
