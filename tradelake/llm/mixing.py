@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tradelake.llm.store import written
 
 #: Documents rounded together; their sizes are balanced within such a group.
-GROUP = 20_000
+GROUP = 2_000
 
 
 def word_count(text: Column) -> Column:
