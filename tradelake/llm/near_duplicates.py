@@ -32,8 +32,8 @@ from tradelake.llm.words import by_bytes, hashed_words, shingles
 #: Counters of the shingle-frequency sketch; its size never depends on the data.
 COUNTERS = 1 << 20
 _SLICES = 64
-#: Sets in one shingle's sorted run that are paired at once; longer runs are
-#: finished after the first components are known.
+#: Runs of more sets than this after the first are long: only adjacent sets are
+#: paired at once, and the rest after the first components are known.
 NEAR = 8
 
 
@@ -148,8 +148,9 @@ def _prefixes(docs: DataFrame, size: int, percent: int, common: np.ndarray) -> D
 
 
 def _neighbours(postings: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of sets that stand close together in a shingle's run, sorted
-    by length. Rows with a null ``b`` are the postings of longer runs."""
+    """Pairs (a, b) of sets that share a shingle: all pairs of its run if that is
+    short, else those next to each other when sorted by length. Rows with a null
+    ``b`` are the postings of the longer runs."""
     names = ["a", "b", "gram", "n", "at"]
 
     def rows(*columns: np.ndarray | None) -> pa.RecordBatch:
@@ -167,11 +168,17 @@ def _neighbours(postings: DataFrame, percent: int) -> DataFrame:
             fresh[1:] = (gram[1:] != gram[:-1]) | (owner[1:] != owner[:-1])
             fresh[:old] = True
             gram, owner, n, at = gram[fresh], owner[fresh], n[fresh], at[fresh]
+            j = np.arange(max(old, NEAR + 1), len(gram))
+            j = j[gram[j] == gram[j - NEAR - 1]]
+            inside = np.zeros(len(gram) + 1, dtype=np.int64)
+            np.add.at(inside, j - NEAR - 1, 1)
+            np.add.at(inside, j + 1, -1)
+            long = np.cumsum(inside[:-1]) > 0
             a, b = [], []
             for step in range(1, NEAR + 1):
                 j = np.arange(max(old, step), len(gram))
                 i = j - step
-                same = gram[i] == gram[j]
+                same = (gram[i] == gram[j]) & ((step == 1) | ~long[j])
                 i, j = i[same], j[same]
                 room = np.minimum(n[i] - at[i], n[j] - at[j])
                 fits = (100 * n[i] >= percent * n[j]) & ((100 + percent) * room >= percent * (n[i] + n[j]))
@@ -180,12 +187,6 @@ def _neighbours(postings: DataFrame, percent: int) -> DataFrame:
             a, b = np.concatenate(a), np.concatenate(b)
             pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1), axis=0)
             yield rows(pairs[:, 0], pairs[:, 1])
-            j = np.arange(max(old, NEAR + 1), len(gram))
-            j = j[gram[j] == gram[j - NEAR - 1]]
-            inside = np.zeros(len(gram) + 1, dtype=np.int64)
-            np.add.at(inside, j - NEAR - 1, 1)
-            np.add.at(inside, j + 1, -1)
-            long = np.cumsum(inside[:-1]) > 0
             yield rows(owner[long], None, gram[long], n[long], at[long])
             kept = [x[-NEAR - 1:] for x in (gram, owner, n, at)]
     return (postings.repartition("gram").sortWithinPartitions("gram", "n", "set_id")
@@ -236,6 +237,20 @@ def _crossing(pairs: DataFrame, groups: DataFrame) -> DataFrame:
             .where("coalesce(ga, a) <> coalesce(gb, b)").select("a", "b"))
 
 
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after adding ``links``."""
+    return connected_components(links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+
+
+def _with_centres(runs: DataFrame) -> DataFrame:
+    """Every set of a long run, paired with the run's set that is in most long
+    runs: the least edited copy of a group links with most others."""
+    weights = runs.groupBy("set_id").agg(F.count_distinct("gram").alias("weight"))
+    centres = runs.join(weights, "set_id").groupBy("gram").agg(F.max(F.struct("weight", "set_id"))["set_id"].alias("centre"))
+    return (runs.join(centres, "gram").where("set_id <> centre")
+            .select(F.least("set_id", "centre").alias("a"), F.greatest("set_id", "centre").alias("b")).distinct())
+
+
 def _rest_of_runs(runs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Every remaining candidate pair of the postings of long runs, where a run
     still holds more than one component."""
@@ -280,13 +295,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .unionByName(pairs.groupBy("b").agg(F.min("a").alias("a"))).distinct())
     links = written(_similar(outer, grams, "grams", percent, exact=True), "links")
     groups = connected_components(links)
-    left = _crossing(pairs.subtract(outer), groups)
+    groups = _joined(groups, _similar(_crossing(pairs.subtract(outer), groups), grams, "grams", percent, exact=True))
     if not runs.isEmpty():
-        more = _rest_of_runs(runs, groups, percent)
-        left = left.unionByName(_similar(more, sets, "bits", percent, exact=False)).distinct()
-    links = _similar(left, grams, "grams", percent, exact=True)
-    links = links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
-    groups = connected_components(links)
+        central = _similar(_crossing(_with_centres(runs), groups), sets, "bits", percent, exact=False)
+        groups = _joined(groups, _similar(central, grams, "grams", percent, exact=True))
+        more = _similar(_rest_of_runs(runs, groups, percent), sets, "bits", percent, exact=False)
+        groups = _joined(groups, _similar(more, grams, "grams", percent, exact=True))
     named = (sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
              .select("set_id", "id", F.coalesce("component", "set_id").alias("component")))
     lowest = named.groupBy("component").agg(F.min("id").alias("component_id"))
