@@ -35,6 +35,8 @@ _SLICES = 64
 #: Runs of more sets than this after the first are long: only adjacent sets are
 #: paired at once, and the rest after the first components are known.
 NEAR = 8
+#: Words of 64 bits in the table that tells which ids may be wanted.
+ID_WORDS = 1 << 20
 
 
 def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -217,6 +219,15 @@ def _similar(pairs: DataFrame, sets: DataFrame, value: str, percent: int, exact:
     return _with_both(pairs, sets, value).mapInArrow(run, "a long, b long")
 
 
+def _maybe_wanted(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """All rows of ``docs`` whose id is in ``ids``, and few others. The broadcast
+    table has at most ``ID_WORDS`` rows, whatever the number of ids."""
+    word, bit = f"pmod(xxhash64(id), {ID_WORDS})", "cast(pmod(xxhash64(id, 1), 64) as int)"
+    table = ids.groupBy(F.expr(word).alias("word")).agg(F.expr(f"bit_or(shiftleft(1L, {bit}))").alias("bits"))
+    return (docs.withColumn("word", F.expr(word)).join(F.broadcast(table), "word")
+            .where(f"getbit(bits, {bit}) = 1").select(docs.columns))
+
+
 def _full_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     """(set_id, grams) of the documents in ``ids``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,7 +237,7 @@ def _full_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     pa.array([_set_id(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary()),
                 ], names=["set_id", "grams"])
-    return (docs.join(ids, "id", "left_semi").select("id", "text")
+    return (_maybe_wanted(docs, ids).join(ids, "id", "left_semi").select("id", "text")
             .mapInArrow(run, "set_id long, grams binary").dropDuplicates(["set_id"]))
 
 
@@ -289,7 +300,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     # Only sets that may link are read in full.
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).union(runs.select("set_id")).distinct()
-    grams = written(_full_sets(docs, sets.join(wanted, "set_id", "left_semi").select("id"), size), "grams")
+    ids = written(sets.join(wanted, "set_id", "left_semi").select("id"), "wanted")
+    grams = written(_full_sets(docs, ids, size), "grams")
     # Each set first tries its outermost partners; that connects most of a group.
     outer = (pairs.groupBy("a").agg(F.max("b").alias("b"))
              .unionByName(pairs.groupBy("b").agg(F.min("a").alias("a"))).distinct())
