@@ -212,12 +212,14 @@ def fetch_changes(responses: DataFrame, *, meta: DataFrame | None = None) -> Dat
     counts = (items.groupBy("request_code", "deal_month", "fetch_id", "seq", "prev_fetch_id",
                             "next_fetch_id", "item_xml")
               .agg(F.count("*").alias("copies")))
-    as_later = counts.where(F.col("prev_fetch_id").isNotNull()).select(
-        "request_code", "deal_month", "prev_fetch_id", "fetch_id", "item_xml", F.col("copies").alias("delta"))
-    as_earlier = counts.where(F.col("next_fetch_id").isNotNull()).select(
-        "request_code", "deal_month", F.col("fetch_id").alias("prev_fetch_id"),
-        F.col("next_fetch_id").alias("fetch_id"), "item_xml", (-F.col("copies")).alias("delta"))
-    diff = (as_later.unionByName(as_earlier)
+    # Both signed rows come from one pass, so the bodies are split only once.
+    side = lambda earlier, later, delta: F.struct(F.col(earlier).alias("prev_fetch_id"), F.col(later).alias("fetch_id"),
+                                                  delta.alias("delta"))
+    signed = counts.select("request_code", "deal_month", "item_xml", F.explode(F.array(
+        side("prev_fetch_id", "fetch_id", F.col("copies")),
+        side("fetch_id", "next_fetch_id", -F.col("copies")))).alias("side")).select(
+        "request_code", "deal_month", "side.*", "item_xml")
+    diff = (signed.where("prev_fetch_id is not null and fetch_id is not null")
             .groupBy("request_code", "deal_month", "prev_fetch_id", "fetch_id", "item_xml")
             .agg(F.sum("delta").alias("delta"))
             .where(F.col("delta") != 0))
