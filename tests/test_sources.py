@@ -40,6 +40,13 @@ def test_fetch_pages_retries_and_completes(spark):
     assert FX.current_items(landed).count() == 25
 
 
+def test_requests_are_spread_over_tasks_by_default(spark):
+    requests = spark.range(40).selectExpr("cast(id as string) as request_code", "'202301' as deal_month").coalesce(1)
+    landed = fetch_responses(requests, lambda *request: (200, page_body(0, 0)), run_id="test-run")
+    assert landed.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert landed.count() == 40
+
+
 def test_code_table_is_read_by_position(spark, tmp_path):
     path = tmp_path / "codes.txt"
     path.write_text("법정동코드\t법정동명\t폐지여부\n"

@@ -42,7 +42,9 @@ def http_transport(url: str, service_key: str, *, timeout: float = 30.0) -> Tran
         try:
             with urllib.request.urlopen(f"{url}?{query}", timeout=timeout) as resp:
                 charset = resp.headers.get_content_charset() or "utf-8"
-                return resp.status, resp.read().decode(charset, errors="replace")
+                return resp.status, resp.read().decode(charset)
+        except (UnicodeDecodeError, LookupError):
+            return 200, None  # unreadable text: requested again, then reported as a failure
         except urllib.error.HTTPError as err:
             return err.code, None
         except (urllib.error.URLError, TimeoutError):
@@ -69,13 +71,14 @@ def fetch_responses(requests: DataFrame, transport: Transport, *, run_id: str, n
     layout (``response_id, fetch_id, request_code, deal_month, page,
     num_rows, fetched_at, landed_at, status, body``).
 
-    Write the result out right away (landing it), so later steps never
-    repeat the calls.
+    Requests are spread over ``tasks`` tasks, by default as many as the
+    session runs at once. Write the result out right away (landing it), so
+    later steps never repeat the calls.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
             for code, month in zip(batch["request_code"], batch["deal_month"]):
+                out = []
                 fetch_id = _id(run_id, code, month)
                 page, last = 1, 1
                 while page <= last:
@@ -89,9 +92,8 @@ def fetch_responses(requests: DataFrame, transport: Transport, *, run_id: str, n
                     if page == 1 and status == 200:
                         last = _pages_needed(body, num_rows) or 1
                     page += 1
-            yield pd.DataFrame(out, columns=[f.name for f in API_RESPONSES.fields])
+                yield pd.DataFrame(out, columns=[f.name for f in API_RESPONSES.fields])
 
-    spread = requests.select("request_code", "deal_month")
-    if tasks:
-        spread = spread.repartition(tasks)
+    tasks = tasks or requests.sparkSession.sparkContext.defaultParallelism
+    spread = requests.select("request_code", "deal_month").repartition(tasks)
     return spread.mapInPandas(run, API_RESPONSES)
