@@ -137,7 +137,7 @@ def build(spark: SparkSession, spec: SummarySpec) -> DataFrame:
     live table is not touched."""
     ensure_database(spark, spec.schema)
     for stmt in spec.pre_sql:
-        spark.sql(spec.expand(stmt))
+        spark.sql(stmt)
     spark.sql(f"DROP TABLE IF EXISTS {spec.staging}")
     save_table(spark.sql(spec.main_sql), spec.staging, Layout.of(spec.attributes))
     return spark.table(spec.staging)
