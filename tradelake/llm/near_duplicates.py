@@ -12,7 +12,9 @@ shingles reaches a threshold. The join runs in these steps:
    the number of differing shingles, so it only drops pairs that cannot link.
 4. Remaining pairs are verified on the full sets, once each. Pairs whose sets are
    already connected need no check, so a large group of near copies costs a few
-   checks per member and not one per pair.
+   checks per member and not one per pair. Shingles that many sets share are
+   tried in order: adjacent sets, then one central set, then every pair that is
+   still in different components.
 """
 
 from __future__ import annotations
