@@ -20,6 +20,7 @@ shingles reaches a threshold. The join runs in these steps:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -203,22 +204,45 @@ def _with_both(pairs: DataFrame, sets: DataFrame, value: str) -> DataFrame:
     return pairs.select("a", "b").join(side("a", "left"), "a").join(side("b", "right"), "b").select("a", "b", "left", "right")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, value: str, percent: int, exact: bool) -> DataFrame:
-    """The pairs that link (``exact``, on full sets) or may link (on bitmaps)."""
+def _pack(text: pa.Buffer) -> bytes:
+    """A text's length in 8 bytes, then the text compressed: a fraction of the
+    size of its shingle hashes."""
+    return text.size.to_bytes(8, "little") + pa.compress(text, "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, size: int) -> np.ndarray:
+    """The sorted distinct shingles of a packed text."""
+    text = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
+    hashes, _ = hashed_words(pa.array([text], pa.large_binary()).cast(pa.large_string()))
+    return np.unique(shingles(hashes, size))
+
+
+def _may_link(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs that can link as far as the bitmaps of their sets tell."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for left, right in zip(batch.column(2), batch.column(3), strict=True):
                 x, y = left.as_py(), right.as_py()
-                if exact:
-                    x, y = np.frombuffer(x, dtype=np.uint64), np.frombuffer(y, dtype=np.uint64)
-                    common = len(np.intersect1d(x, y, assume_unique=True))
-                    keep.append(100 * common >= percent * (len(x) + len(y) - common))
-                else:
-                    m, n = int.from_bytes(x[:8], "little"), int.from_bytes(y[:8], "little")
-                    keep.append((100 + percent) * differing(x, y) <= (100 - percent) * (m + n))
+                m, n = int.from_bytes(x[:8], "little"), int.from_bytes(y[:8], "little")
+                keep.append((100 + percent) * differing(x, y) <= (100 - percent) * (m + n))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+    return _with_both(pairs, sets, "bits").mapInArrow(run, "a long, b long")
+
+
+def _linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs whose full sets reach the threshold."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Neighbouring rows often share a text.
+        grams = lru_cache(maxsize=8)(lambda packed: _unpack(packed, size))
+        for batch in batches:
+            keep = []
+            for left, right in zip(batch.column(2), batch.column(3), strict=True):
+                x, y = grams(left.as_py()), grams(right.as_py())
+                common = len(np.intersect1d(x, y, assume_unique=True))
+                keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-    return _with_both(pairs, sets, value).mapInArrow(run, "a long, b long")
+    return _with_both(pairs, texts, "packed").mapInArrow(run, "a long, b long")
 
 
 def _maybe_wanted(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -230,17 +254,17 @@ def _maybe_wanted(docs: DataFrame, ids: DataFrame) -> DataFrame:
             .where(f"getbit(bits, {bit}) = 1").select(docs.columns))
 
 
-def _full_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
-    """(set_id, grams) of the documents in ``ids``."""
+def _packed_texts(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """(set_id, packed): one text of every set in ``wanted`` (set_id, id)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, sets in _sets(batch, size):
-                sets = [s for s in sets if len(s)]
+            for part, sets in _sets(batch, size):
+                rows = [(_set_id(s), _pack(text.as_buffer())) for s, text in zip(sets, part.column("text"), strict=True) if len(s)]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([_set_id(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary()),
-                ], names=["set_id", "grams"])
-    return (_maybe_wanted(docs, ids).join(ids, "id", "left_semi").select("id", "text")
-            .mapInArrow(run, "set_id long, grams binary").dropDuplicates(["set_id"]))
+                    pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary()),
+                ], names=["set_id", "packed"])
+    return (_maybe_wanted(docs, wanted.select("id")).mapInArrow(run, "set_id long, packed binary")
+            .join(wanted.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"]))
 
 
 def _crossing(pairs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -297,24 +321,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = written(rows.where("set_id is not null").groupBy("set_id").agg(
         F.min("id").alias("id"), F.max("bits").alias("bits")), "distinct-sets")
     found = written(_neighbours(_prefixes(docs, size, percent, common), percent).distinct(), "candidates")
-    pairs = written(_similar(found.where("b is not null"), sets, "bits", percent, exact=False), "pairs")
+    pairs = written(_may_link(found.where("b is not null"), sets, percent), "pairs")
     runs = found.where("b is null").select(F.col("a").alias("set_id"), "gram", "n", "at")
 
-    # Only sets that may link are read in full.
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).union(runs.select("set_id")).distinct()
-    ids = written(sets.join(wanted, "set_id", "left_semi").select("id"), "wanted")
-    grams = written(_full_sets(docs, ids, size), "grams")
+    # Only texts of sets that may link are shuffled.
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).union(runs.select("set_id")).distinct()
+    wanted = written(sets.join(ends, "set_id", "left_semi").select("set_id", "id"), "wanted")
+    texts = written(_packed_texts(docs, wanted, size), "texts")
     # Each set first tries its outermost partners; that connects most of a group.
     outer = (pairs.groupBy("a").agg(F.max("b").alias("b"))
              .unionByName(pairs.groupBy("b").agg(F.min("a").alias("a"))).distinct())
-    links = written(_similar(outer, grams, "grams", percent, exact=True), "links")
-    groups = connected_components(links)
-    groups = _joined(groups, _similar(_crossing(pairs.subtract(outer), groups), grams, "grams", percent, exact=True))
+    groups = connected_components(_linked(outer, texts, size, percent))
+    groups = _joined(groups, _linked(_crossing(pairs.subtract(outer), groups), texts, size, percent))
     if not runs.isEmpty():
-        central = _similar(_crossing(_with_centres(runs), groups), sets, "bits", percent, exact=False)
-        groups = _joined(groups, _similar(central, grams, "grams", percent, exact=True))
-        more = _similar(_rest_of_runs(runs, groups, percent), sets, "bits", percent, exact=False)
-        groups = _joined(groups, _similar(more, grams, "grams", percent, exact=True))
+        central = _may_link(_crossing(_with_centres(runs), groups), sets, percent)
+        groups = _joined(groups, _linked(central, texts, size, percent))
+        more = _may_link(_rest_of_runs(runs, groups, percent), sets, percent)
+        groups = _joined(groups, _linked(more, texts, size, percent))
     named = (sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
              .select("set_id", "id", F.coalesce("component", "set_id").alias("component")))
     lowest = named.groupBy("component").agg(F.min("id").alias("component_id"))
