@@ -38,7 +38,7 @@ _SLICES = 64
 #: Runs of more sets than this after the first are long: only adjacent sets are
 #: paired at once, and the rest after the first components are known.
 NEAR = 8
-#: Words of 64 bits in the table that tells which ids may be wanted.
+#: Words of 64 bits in the table that tells which keys may be wanted.
 ID_WORDS = 1 << 20
 
 
@@ -198,10 +198,24 @@ def _neighbours(postings: DataFrame, percent: int) -> DataFrame:
             .select("gram", "set_id", "n", "at").mapInArrow(run, "a long, b long, gram long, n long, at long"))
 
 
+def _maybe_wanted(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key`` is in ``keys`` (one column), and few others. The
+    broadcast table has at most ``ID_WORDS`` rows, whatever the number of keys."""
+    word, bit = "pmod(xxhash64({0}), {1})", "cast(pmod(xxhash64({0}, 1), 64) as int)"
+    table = (keys.toDF("key").groupBy(F.expr(word.format("key", ID_WORDS)).alias("word"))
+             .agg(F.expr(f"bit_or(shiftleft(1L, {bit.format('key')}))").alias("mask")))
+    return (rows.withColumn("word", F.expr(word.format(key, ID_WORDS))).join(F.broadcast(table), "word")
+            .where(f"getbit(mask, {bit.format(key)}) = 1").select(rows.columns))
+
+
 def _with_both(pairs: DataFrame, sets: DataFrame, value: str) -> DataFrame:
-    """``pairs`` with ``value`` of both sets, as left and right."""
-    side = lambda key, name: sets.select(F.col("set_id").alias(key), F.col(value).alias(name))
-    return pairs.select("a", "b").join(side("a", "left"), "a").join(side("b", "right"), "b").select("a", "b", "left", "right")
+    """``pairs`` with ``value`` of both sets, as left and right. Only values that
+    a pair may need are shuffled."""
+    pairs = written(pairs.select("a", "b"), "tried")
+
+    def side(key: str, name: str) -> DataFrame:
+        return _maybe_wanted(sets.select(F.col("set_id").alias(key), F.col(value).alias(name)), pairs.select(key), key)
+    return pairs.join(side("a", "left"), "a").join(side("b", "right"), "b").select("a", "b", "left", "right")
 
 
 def _pack(text: pa.Buffer) -> bytes:
@@ -245,15 +259,6 @@ def _linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
     return _with_both(pairs, texts, "packed").mapInArrow(run, "a long, b long")
 
 
-def _maybe_wanted(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """All rows of ``docs`` whose id is in ``ids``, and few others. The broadcast
-    table has at most ``ID_WORDS`` rows, whatever the number of ids."""
-    word, bit = f"pmod(xxhash64(id), {ID_WORDS})", "cast(pmod(xxhash64(id, 1), 64) as int)"
-    table = ids.groupBy(F.expr(word).alias("word")).agg(F.expr(f"bit_or(shiftleft(1L, {bit}))").alias("bits"))
-    return (docs.withColumn("word", F.expr(word)).join(F.broadcast(table), "word")
-            .where(f"getbit(bits, {bit}) = 1").select(docs.columns))
-
-
 def _packed_texts(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     """(set_id, packed): one text of every set in ``wanted`` (set_id, id)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -263,7 +268,7 @@ def _packed_texts(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary()),
                 ], names=["set_id", "packed"])
-    return (_maybe_wanted(docs, wanted.select("id")).mapInArrow(run, "set_id long, packed binary")
+    return (_maybe_wanted(docs, wanted.select("id"), "id").mapInArrow(run, "set_id long, packed binary")
             .join(wanted.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"]))
 
 
