@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from tradelake.operators.grids import clean_grid, grid_to_table
 from tradelake.plans import summaries as SM
-from tradelake.plans.loads import load
+from tradelake.plans.loads import load, load_files
 from tradelake.plans.workspace import ensure_database
-from tradelake.sinks.files import append_jsonl, publish_dataset, read_jsonl, write_csv_snapshot
+from tradelake.sinks.files import (append_jsonl, files_with_bom, publish_dataset, read_csv_snapshot, read_jsonl,
+                                   write_csv_snapshot)
 from tradelake.sinks.sheets import read_tab, replace_tab, result_to_grid, write_sheet_csvs
 from tradelake.sources.record_files import file_line_counts, records
 from tradelake.sources.tables import RECORD_FILES, SHEET_GRIDS
@@ -151,6 +152,28 @@ def test_jsonl_append_keeps_nulls_and_appends(spark, tmp_path):
     assert read_jsonl(spark, path, df.schema).count() == 2
 
 
+def test_files_load_by_position_and_bad_records_change_nothing(spark, tmp_path):
+    target = f"{fresh_db(spark)}.ledger"
+    spark.createDataFrame([(1, 1, "old", None)], LEDGER).write.saveAsTable(target)
+    options = {"sep": "|", "header": "true", "escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
+
+    def put(name: str, text: str) -> str:
+        (tmp_path / name).write_text(text, encoding="utf-8", newline="")
+        return str(tmp_path / name)
+
+    good = put("good.csv", 'x|y\n a\\ |2\n""|3\n|4\n"b|""c""\r\nd"|5\n')
+    load_files(spark, target, good, columns=["val", "deal_id"], options=options)
+    want = {(1, 1, "old", None), (2, None, " a\\ ", None), (3, None, "", None), (4, None, None, None), (5, None, 'b|"c"\r\nd', None)}
+    assert {tuple(r) for r in spark.table(target).collect()} == want
+    for text in ("x|y\na|1\nb\n", "x|y\na|1\nb|2|3\n", "x|y\na|1\nb|two\n"):
+        with pytest.raises(Exception, match="(?i)malformed|FAILED_READ"):
+            load_files(spark, target, put("bad.csv", text), columns=["val", "deal_id"], options=options)
+    with pytest.raises(ValueError, match="missing"):
+        load_files(spark, target, good, columns=["val", "deal_number"], options=options)
+    assert {tuple(r) for r in spark.table(target).collect()} == want
+
+
 def test_snapshot_replaces_same_day_and_bom(spark, tmp_path):
     df = spark.createDataFrame([(1, 2, " a,b", 'q"x')], LEDGER)
     root = str(tmp_path)
@@ -161,6 +184,18 @@ def test_snapshot_replaces_same_day_and_bom(spark, tmp_path):
     assert lines == ['\ufeff1,2," a,b","q""x"\n']
 
 
+def test_snapshot_records_keep_line_breaks_and_every_file_has_one_mark(spark, tmp_path):
+    rows = [(1, 2, "a\r\nb", 'q"x'), (2, None, "", " c\\ "), (3, 1, "\ufeffd\n\ufeffe", None), (4, 1, "\r", ","), (5, 1, "f", "g")]
+    df = spark.createDataFrame(rows, LEDGER).coalesce(1)
+    path = write_csv_snapshot(df, str(tmp_path), "2027-01-08", bom=True, records_per_file=2)
+    got = read_csv_snapshot(spark, path, df.columns)
+    assert sorted(r["line"] for r in got.collect()) == [
+        '1,2,"a\r\nb","q""x"', "2,,, c\\ ", '3,1,"\ufeffd\n\ufeffe",', '4,1,"\r",","', "5,1,f,g"]
+    marks = files_with_bom(spark, path)
+    assert [r["file_has_bom"] for r in marks.collect()] == [True] * 3
+    assert got.join(marks, "file_path").count() == 5
+
+
 def test_publish_refuses_existing_target(spark, tmp_path):
     df = files_df(spark, ["a"])
     target = str(tmp_path / "pub")

@@ -234,12 +234,28 @@ SNAPSHOT_DATE = "2027-01-08"
 def csv_snapshot(spark: SparkSession, tables_dir: str, snapshot_date=SNAPSHOT_DATE, out_dir: str | None = None,
                  bom: bool = False) -> DataFrame:
     """Export the published trade table as a dated headerless CSV snapshot;
-    returns the snapshot's lines. A rerun on the same date replaces it."""
+    returns the snapshot's records. A rerun on the same date replaces it."""
     from tradelake.plans.workspace import new_dir
-    from tradelake.sinks.files import write_csv_snapshot
+    from tradelake.sinks.files import read_csv_snapshot, write_csv_snapshot
     root = out_dir or new_dir(spark, "snapshots")
-    path = write_csv_snapshot(_ledger(spark, tables_dir), root, snapshot_date, bom=bom)
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    ledger = _ledger(spark, tables_dir)
+    path = write_csv_snapshot(ledger, root, snapshot_date, bom=bom)
+    return read_csv_snapshot(spark, path, ledger.columns).select("line")
+
+
+def snapshot_with_bom(spark: SparkSession, tables_dir: str, snapshot_date=SNAPSHOT_DATE,
+                      out_dir: str | None = None) -> DataFrame:
+    """The dated CSV snapshot for spreadsheet programs that need a byte-order mark
+    at the start of every file; returns its records and whether their file has one."""
+    from tradelake.functions.cells import shortest_double_text
+    from tradelake.plans.workspace import new_dir
+    from tradelake.sinks.files import files_with_bom, read_csv_snapshot, write_csv_snapshot
+    root = out_dir or new_dir(spark, "snapshots")
+    ledger = _ledger(spark, tables_dir)
+    plain = ledger.withColumn("area_m2", shortest_double_text(F.col("area_m2")))
+    path = write_csv_snapshot(plain, root, snapshot_date, bom=True)
+    return (read_csv_snapshot(spark, path, ledger.columns).join(files_with_bom(spark, path), "file_path")
+            .select("line", "file_has_bom"))
 
 
 def dataset_publish(spark: SparkSession, tables_dir: str, target: str | None = None,

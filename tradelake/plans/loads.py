@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tradelake.operators.keyed import merge_newest
 from tradelake.plans.catalog import Layout, replace_with
@@ -42,6 +43,29 @@ def conform(incoming: DataFrame, target_schema, columns: list[str] | None = None
     return incoming.select(*out)
 
 
+def read_delimited(spark: SparkSession, path: str, target_schema, columns: list[str], *, fmt: str = "csv",
+                   options: dict[str, str] | None = None) -> DataFrame:
+    """The records of files under ``path``, with the types that ``columns`` have in
+    the target.
+
+    Fields belong to columns by position, whatever a header says. An empty field is
+    NULL, a quoted empty one is empty text. A record with a
+    wrong number of fields, or with a value that its column's type cannot take,
+    fails the read, and so does a column that the target lacks.
+    """
+    types = {f.name.lower(): f for f in target_schema.fields}
+    unknown = [c for c in columns if c.lower() not in types]
+    if unknown:
+        raise ValueError(f"columns to load are missing from the target: {unknown}")
+    schema = T.StructType([types[c.lower()] for c in columns])
+    # Spark takes a field equal to nullValue for NULL, also a quoted empty one.
+    # With a text that no file holds, only an empty field without quotes is NULL.
+    default = {"nullValue": "\0"}
+    # Every field is parsed, also those that a later step does not use.
+    strict = {"mode": "FAILFAST", "enforceSchema": "true", "columnPruning": "false"}
+    return spark.read.format(fmt).schema(schema).options(**default | (options or {}) | strict).load(path)
+
+
 def visible_columns(table_columns: list[str], pii_fields: list[str] | None) -> list[str]:
     """Table columns minus the personal-data ones, in table order.
 
@@ -98,3 +122,16 @@ def load(spark: SparkSession, target: str, incoming: DataFrame, *, columns: list
     if view is not None:
         publish_safe_view(spark, target, view, pii_fields)
     return spark.table(target)
+
+
+def load_files(spark: SparkSession, target: str, path: str, *, columns: list[str], fmt: str = "csv",
+               options: dict[str, str] | None = None, **how) -> DataFrame:
+    """Load delimited files into the catalog table ``target``; returns the table.
+
+    ``how`` takes the arguments of ``load``. Nothing is written when a record
+    cannot be read.
+    """
+    if not spark.catalog.tableExists(target):
+        raise ValueError(f"load target does not exist: {target}")
+    batch = read_delimited(spark, path, spark.table(target).schema, columns, fmt=fmt, options=options)
+    return load(spark, target, batch, columns=columns, **how)

@@ -29,12 +29,12 @@ def csv_lines(df: DataFrame) -> DataFrame:
     return df.select(F.concat_ws(",", *fields).alias("value"))
 
 
-def _with_bom_on_first_line(lines: DataFrame) -> DataFrame:
-    # A task writes its partition's rows to one file, in order; the row whose
-    # position within the partition is 0 opens the file.
+def _with_bom_on_first_line(lines: DataFrame, records_per_file: int) -> DataFrame:
+    # A task writes its partition's rows in order and opens a new file after every
+    # ``records_per_file`` rows.
     local = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    return lines.select(F.when(local == 0, F.concat(F.lit(BOM), F.col("value"))).otherwise(F.col("value"))
-                        .alias("value"))
+    opens = local % records_per_file == 0
+    return lines.select(F.when(opens, F.concat(F.lit(BOM), F.col("value"))).otherwise(F.col("value")).alias("value"))
 
 
 def snapshot_dir(root: str, snapshot_date: dt.date | str, name: str = "trades") -> str:
@@ -44,19 +44,45 @@ def snapshot_dir(root: str, snapshot_date: dt.date | str, name: str = "trades")
 
 
 def write_csv_snapshot(df: DataFrame, root: str, snapshot_date: dt.date | str, *, name: str = "trades",
-                       bom: bool = False) -> str:
-    """Write the frame as a headerless UTF-8 CSV snapshot named by date.
+                       bom: bool = False, records_per_file: int = 1_000_000) -> str:
+    """Write the frame as a headerless UTF-8 CSV snapshot named by date, in files
+    of at most ``records_per_file`` records.
 
     A rerun on the same date replaces that date's snapshot. Returns its path.
     """
     target = snapshot_dir(root, snapshot_date, name)
     lines = csv_lines(df)
     if bom:
-        lines = _with_bom_on_first_line(lines)
-    lines.write.mode("overwrite").option("encoding", "UTF-8").text(target)
+        lines = _with_bom_on_first_line(lines, records_per_file)
+    (lines.write.mode("overwrite").option("encoding", "UTF-8")
+     .option("maxRecordsPerFile", records_per_file).text(target))
     return target
 
 
+def read_csv_snapshot(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """The records of a snapshot with these columns: (line, file_path).
+
+    ``line`` is the record as written, without a byte-order mark; a line break
+    inside a quoted field does not end it.
+    """
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    records = (spark.read.schema(schema).option("multiLine", True).option("lineSep", "\n").option("escape", '"')
+               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+               .option("mode", "FAILFAST").csv(path))
+    return records.select(F.concat_ws(",", *(csv_field(F.col(f"`{c}`")) for c in columns)).alias("line"),
+                          F.col("_metadata.file_path").alias("file_path"))
+
+
+def files_with_bom(spark: SparkSession, path: str) -> DataFrame:
+    """(file_path, file_has_bom) of every snapshot file: whether it starts with
+    exactly one byte-order mark. Each file is read whole, which
+    ``records_per_file`` keeps small."""
+    start = F.substring("value", 1, 2)
+    return spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        (start.startswith(BOM) & (start != BOM + BOM)).alias("file_has_bom"))
+
+
 def append_jsonl(df: DataFrame, path: str) -> None:
     """Append rows as JSON Lines: every column present, NULL as ``null``,
     dates 'yyyy-MM-dd' and timestamps in ISO-8601. Earlier files are not
