@@ -84,6 +84,23 @@ def test_leaks_survive_edits_and_spare_clean_documents(spark):
     assert contamination.leaks(docs, bench.limit(0)).count() == 0 and contamination.leaks(docs.limit(0), bench).count() == 0
 
 
+def test_edited_copies_and_short_items_are_found_however_many_documents_hold_them(spark):
+    """Made-up items, each leaked into more documents than any rare phrase is in."""
+    rng = random.Random(3)
+    say = lambda n: [f"w{rng.randrange(5_000)}" for _ in range(n)]
+    items = [say(n) for n in (3, 4, 5, 30, 41)]
+    rows, want = [], set()
+    for i in range(200):
+        copy = list(items[i % 5])
+        if len(copy) > 5:
+            copy[4::5] = say(len(copy[4::5]))
+        rows.append((i, " ".join(say(50) + copy + say(50))))
+        want.add((i, i % 5))
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = contamination.leaks(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == want
+
+
 def test_targets_stop_at_the_cap_and_share_the_excess():
     goal = mixing.targets({"a": 10, "b": 100, "c": 100, None: 0}, {"a": 3, "b": 1, "c": 2, None: 3}, 1.5, 2)
     assert goal == {"a": 20, "b": pytest.approx(295 / 3), "c": pytest.approx(590 / 3), None: 0}

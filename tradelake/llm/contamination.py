@@ -1,14 +1,16 @@
 """Benchmark items that leaked into training documents, edited copies included.
 
-Seeds are word n-grams of the items that few documents hold: every place of an
-item starts with three words and takes more until the n-gram is rare. Where a
-document holds a seed, the item is aligned with the words around it by the
-Smith-Waterman method, which tolerates replaced, added and dropped words.
+Every run of three words that a document shares with an item is a seed, however
+common it is. A count of shared word pairs then rules out the documents that
+cannot hold enough of the item. In the others the item is aligned with the words
+around its seeds by the Smith-Waterman method, which tolerates replaced, added
+and dropped words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,50 +18,88 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from tradelake.llm.words import ALPHANUMERIC, by_bytes, hashed_words, shingles
+from tradelake.llm.words import ALPHANUMERIC, by_bytes, hashed_words, mix, shingles
 
-SHORTEST, LONGEST = 3, 6
+#: Words in a seed.
+SEED = 3
 _NO_WORD = np.uint64(0)
 
 
+def runs(words: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``n`` words of one text follow each other, and the hash of each such run."""
+    at = np.arange(max(0, len(words) - n + 1))
+    at = at[at + n <= first[np.searchsorted(first, at, side="right")]]
+    return at, shingles(words, n)[at]
+
+
+def _ranges(start: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``counts`` numbers from each ``start``, one range after the other."""
+    return np.repeat(start - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+
+def _slices(counts: np.ndarray, most: int = 1 << 20) -> Iterator[slice]:
+    """Slices of ``counts`` that each sum to about ``most``."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(counts) // most)) + 1
+    return (slice(a, b) for a, b in pairwise([0, *cuts.tolist(), len(counts)]))
+
+
 class Items:
-    """Benchmark items as word hashes, with the places of their n-grams."""
+    """Benchmark items as word hashes, with the places of their seeds."""
 
     def __init__(self, ids: list, texts: list[str]) -> None:
         words, first = hashed_words(pa.array(texts, pa.large_string()), ALPHANUMERIC)
-        self.ids, self.words, self.first = ids, words, first
-        self.grams, self.places = {}, {}
-        for n in range(SHORTEST, LONGEST + 1):
-            owners = [np.arange(a, b - n + 1) for a, b in zip(first[:-1], first[1:], strict=True) if b - a >= n]
-            places = np.concatenate([np.zeros(0, dtype=np.int64), *owners])
-            grams = shingles(words, n)[places] if len(words) >= n else np.zeros(0, dtype=np.uint64)
-            order = np.argsort(grams, kind="stable")
-            self.grams[n], self.places[n] = grams[order], places[order]
-
-    def hits(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """(n, places in the texts, first and end index in ``grams[n]``) of every
-        n-gram that the texts share with the items."""
-        at = np.arange(max(0, len(words) - SHORTEST + 1))
-        for n in range(SHORTEST, LONGEST + 1):
-            at = at[at + n <= len(words)]
-            if not len(at) or not len(self.grams[n]):
-                return
-            near = np.searchsorted(first, at, side="right")
-            at = at[at + n <= first[near]]
-            if n == SHORTEST:
-                grams = shingles(words, n)[at]
-            else:
-                grams = shingles_at(words, at, n)
-            low = np.searchsorted(self.grams[n], grams)
-            found = self.grams[n][np.minimum(low, len(self.grams[n]) - 1)] == grams
-            at, low, grams = at[found], low[found], grams[found]
-            yield n, at, low, np.searchsorted(self.grams[n], grams, side="right")
-
-
-def shingles_at(words: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
-    """The hashes that ``shingles`` gives for the runs of ``n`` words from ``at``."""
-    runs = words[at[:, None] + np.arange(n)]
-    return shingles(np.ascontiguousarray(runs).ravel(), n)[::n] if len(at) else words[:0]
+        self.ids, self.words, self.first, self.length = ids, words, first, np.diff(first)
+        self.pairs = shingles(words, 2)
+        places, grams = runs(words, first, SEED)
+        order = np.argsort(grams, kind="stable")
+        self.grams, self.places = grams[order], places[order]
+        self.owners = np.searchsorted(first, self.places, side="right") - 1
+
+    def seeds(self, words: np.ndarray, first: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(text, item, where the item would begin in the text) of the seeds that the
+        texts share with items which may reach the similarity ``least`` there."""
+        at, grams = runs(words, first, SEED)
+        low = np.searchsorted(self.grams, grams)
+        found = self.grams[np.minimum(low, len(self.grams) - 1)] == grams
+        at, low, grams = at[found], low[found], grams[found]
+        if not len(at):
+            return
+        counts, text = np.searchsorted(self.grams, grams, side="right") - low, np.searchsorted(first, at, side="right") - 1
+        held = _PairsOfTexts(words, first)
+        for part in _slices(counts):
+            which = _ranges(low[part], counts[part])
+            t, begin, k = np.repeat(text[part], counts[part]), np.repeat(at[part], counts[part]), self.owners[which]
+            begin = begin - first[t] - (self.places[which] - self.first[k])
+            both, back = np.unique(t * len(self.ids) + k, return_inverse=True)
+            fit = self._may_reach(*np.divmod(both, len(self.ids)), held, least)[back]
+            yield t[fit], k[fit], begin[fit]
+
+    def _may_reach(self, text: np.ndarray, item: np.ndarray, held: _PairsOfTexts, least: float) -> np.ndarray:
+        """Whether each text holds enough word pairs of its item. Matched words fall
+        into at most one run more than there are edits, and a run has one pair less
+        than words, so an alignment has no more than one pair less than its score."""
+        shared, counts = np.zeros(len(text), dtype=np.int64), self.length[item] - 1
+        for part in _slices(counts):
+            n = counts[part]
+            if len(n):
+                known = held.has(np.repeat(text[part], n), self.pairs[_ranges(self.first[item[part]], n)])
+                shared[part] = np.add.reduceat(known, np.cumsum(n) - n, dtype=np.int64)
+        return (shared + 1) / self.length[item] >= least
+
+
+class _PairsOfTexts:
+    """The word pairs of each text, as a table of bits that may also say yes to a few others."""
+
+    def __init__(self, words: np.ndarray, first: np.ndarray) -> None:
+        at, pairs = runs(words, first, 2)
+        self.bits = np.zeros(1 << max(10, (8 * len(pairs)).bit_length()), dtype=bool)
+        self.bits[self._slot(np.searchsorted(first, at, side="right") - 1, pairs)] = True
+
+    def _slot(self, text: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        return (pairs ^ mix(text.astype(np.uint64))) & np.uint64(len(self.bits) - 1)
+
+    def has(self, text: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        return self.bits[self._slot(text, pairs)]
 
 
 def smith_waterman(items: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -84,21 +124,13 @@ def smith_waterman(items: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray,
     return best, end
 
 
-def _align(items: Items, seeds: dict[int, np.ndarray], words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, float, int]]:
-    """(text, item, similarity, last word) for every text and item with a seed in common."""
-    owner, item, shift = [], [], []
-    for n, at, low, high in items.hits(words, first):
-        counts = high - low
-        which = np.repeat(low, counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        at, place = np.repeat(at, counts)[seeds[n][which]], items.places[n][which[seeds[n][which]]]
-        own = np.searchsorted(items.first, place, side="right") - 1
-        owner.append(np.searchsorted(first, at, side="right") - 1)
-        item.append(own)
-        shift.append(at - (place - items.first[own]))
-    if not owner or not sum(map(len, owner)):
+def _align(items: Items, words: np.ndarray, first: np.ndarray, least: float) -> Iterator[tuple[int, int, float, int]]:
+    """(text, item, similarity, last word) for the texts and items that may reach ``least``."""
+    found = [np.unique(np.stack(x, axis=1), axis=0) for x in items.seeds(words, first, least)]
+    if not sum(map(len, found)):
         return
-    places = np.unique(np.stack([np.concatenate(owner), np.concatenate(item), np.concatenate(shift)], axis=1), axis=0)
-    length = np.diff(items.first)
+    places = np.unique(np.concatenate(found), axis=0)
+    length = items.length
     slack = length[places[:, 1]] // 3 + 1
     # Hits of a text and item on nearby diagonals are one candidate.
     new = np.ones(len(places), dtype=bool)
@@ -116,7 +148,7 @@ def _align(items: Items, seeds: dict[int, np.ndarray], words: np.ndarray, first:
         span = np.arange(longest)
         own = np.where(span < length[k][:, None], items.words[np.minimum(items.first[k][:, None] + span, len(items.words) - 1)], _NO_WORD)
         span = np.arange(longest + 2 * (longest // 3 + 1))
-        at = (d - slack[part])[:, None] + span
+        at = (first[t] + d - slack[part])[:, None] + span
         inside = (at >= first[t][:, None]) & (at < first[t + 1][:, None])
         score, end = smith_waterman(own, padded[np.where(inside, at, len(words))])
         for a, b, s, e in zip(t.tolist(), k.tolist(), (score / length[k]).tolist(), (at[np.arange(len(part)), end] - first[t]).tolist(), strict=True):
@@ -125,48 +157,17 @@ def _align(items: Items, seeds: dict[int, np.ndarray], words: np.ndarray, first:
         yield a, b, s, e
 
 
-def _rare(docs: DataFrame, items: Items, share: float) -> dict[int, np.ndarray]:
-    """For each n, which of ``grams[n]`` are seeds, from counts over all documents."""
-    shared = docs.sparkSession.sparkContext.broadcast(items)
-    begin = np.cumsum([0, *(len(g) for g in items.grams.values())])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, rows = np.zeros(begin[-1] + 1, dtype=np.int64), 0
-        for batch in batches:
-            for part in by_bytes(batch, "text"):
-                words, first = hashed_words(part.column(1), ALPHANUMERIC)
-                rows += len(part)
-                for (n, at, low, _), base in zip(shared.value.hits(words, first), begin, strict=False):
-                    held = np.unique(np.stack([low, np.searchsorted(first, at, side="right")], axis=1), axis=0)
-                    total[:-1] += np.bincount(held[:, 0] + base, minlength=begin[-1])
-        total[-1] = rows
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["gram", "n"])
-
-    found = np.zeros(begin[-1] + 1, dtype=np.int64)
-    for gram, n in docs.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n")).collect():
-        found[gram] = n
-    most, seeds, open_places = max(share * found[-1], 20), {}, None
-    for (n, grams), base in zip(items.grams.items(), begin, strict=False):
-        held = found[base + np.searchsorted(grams, grams)]
-        places = items.places[n]
-        waiting = np.ones(len(grams), dtype=bool) if open_places is None else np.isin(places, open_places)
-        seeds[n] = waiting & ((held <= most) | (n == LONGEST))
-        open_places = places[waiting & ~seeds[n]]
-    return seeds
-
-
 def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
-          item_text_col: str = "text", least: float = 0.5, common_share: float = 0.001, block_bytes: int = 32 << 20) -> DataFrame:
+          item_text_col: str = "text", least: float = 0.5, block_bytes: int = 32 << 20) -> DataFrame:
     """(id, item, similarity, last_word) for every document that holds a benchmark item.
 
     ``similarity`` is the alignment's score over the item's number of words, at
     least ``least``: 1 for a whole copy, less 2 for each replaced word's share.
-    ``last_word`` is where the copy ends in the document. An n-gram is common if
-    more than ``common_share`` of all documents hold it. Case and punctuation do
-    not count. Items of fewer than three words and null texts match nothing.
-    Repeated rows each give their rows; other columns are ignored. The benchmark
-    travels to the tasks in blocks of about ``block_bytes``.
+    ``last_word`` is where the copy ends in the document. A copy shares at least
+    three words in a row with its item; how many documents hold them does not
+    matter. Case and punctuation do not count. Items of fewer than three words and
+    null texts match nothing. Repeated rows each give their rows; other columns are
+    ignored. The benchmark travels to the tasks in blocks of about ``block_bytes``.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     asked = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).where("text is not null")
@@ -178,16 +179,16 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
     for k in range(blocks):
         rows = asked.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k).orderBy("item", "text").collect()
         items = Items([r["item"] for r in rows], [r["text"] for r in rows])
-        if not len(items.grams[SHORTEST]):
+        if not len(items.grams):
             continue
-        shared = docs.sparkSession.sparkContext.broadcast((items, _rare(docs, items, common_share)))
+        shared = docs.sparkSession.sparkContext.broadcast(items)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            items, seeds = shared.value
+            items = shared.value
             for batch in batches:
                 for part in by_bytes(batch, "text"):
                     words, first = hashed_words(part.column(1), ALPHANUMERIC)
-                    found = sorted(x for x in _align(items, seeds, words, first) if x[2] >= least)
+                    found = sorted(x for x in _align(items, words, first, least) if x[2] >= least)
                     yield pa.RecordBatch.from_arrays([
                         part.column(0).take(pa.array([x[0] for x in found], pa.int64())),
                         pa.array([items.ids[x[1]] for x in found]).cast(item_type),
