@@ -101,6 +101,16 @@ def test_edited_copies_and_short_items_are_found_however_many_documents_hold_the
     assert {(r["doc_id"], r["item_id"]) for r in found} == want
 
 
+def test_a_copy_after_many_repeats_of_its_own_phrase_is_found(spark):
+    """A made-up item whose opening words are repeated at short intervals before the copy."""
+    item = [f"w{i}" for i in range(60)]
+    lines = [w for i in range(40) for w in [*item[:3], *(f"x{i}y{k}" for k in range(5))]]
+    docs = spark.createDataFrame([(0, " ".join(lines + item)), (1, " ".join(lines))], "doc_id long, text string")
+    bench = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
+    found = contamination.leaks(docs, bench).collect()
+    assert [(r["doc_id"], r["similarity"], r["last_word"]) for r in found] == [(0, 1.0, len(lines) + 59)]
+
+
 def test_targets_stop_at_the_cap_and_share_the_excess():
     goal = mixing.targets({"a": 10, "b": 100, "c": 100, None: 0}, {"a": 3, "b": 1, "c": 2, None: 3}, 1.5, 2)
     assert goal == {"a": 20, "b": pytest.approx(295 / 3), "c": pytest.approx(590 / 3), None: 0}

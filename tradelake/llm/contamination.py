@@ -129,26 +129,26 @@ def _align(items: Items, words: np.ndarray, first: np.ndarray, least: float) ->
     found = [np.unique(np.stack(x, axis=1), axis=0) for x in items.seeds(words, first, least)]
     if not sum(map(len, found)):
         return
-    places = np.unique(np.concatenate(found), axis=0)
-    length = items.length
-    slack = length[places[:, 1]] // 3 + 1
-    # Hits of a text and item on nearby diagonals are one candidate.
-    new = np.ones(len(places), dtype=bool)
-    new[1:] = (places[1:, :2] != places[:-1, :2]).any(axis=1) | (places[1:, 2] - places[:-1, 2] > slack[1:] // 2)
-    places, slack = places[new], slack[new]
+    places, length = np.concatenate(found), items.length
+    # An alignment that reaches ``least`` adds or drops at most ``reach`` words. The
+    # seeds of a text and item whose beginnings lie in one stretch of ``reach`` words
+    # are one candidate, and its window holds every such alignment through them.
+    reach = 1 + (max(0.0, 1 - least) * length).astype(np.int64)
+    places[:, 2] //= reach[places[:, 1]]
+    places = np.unique(places, axis=0)
     order = np.argsort(length[places[:, 1]], kind="stable")
     best: dict[tuple[int, int], tuple[float, int]] = {}
     padded = np.concatenate([words, [_NO_WORD]])
     i = 0
     while i < len(order):
         longest = int(length[places[order[min(i + 2048, len(order)) - 1], 1]])
-        part = order[i:i + max(1, min(2048, 4_000_000 // (2 * longest + 4)))]
+        part = order[i:i + max(1, min(2048, 4_000_000 // (4 * longest + 3)))]
         i += len(part)
         t, k, d = places[part].T
         span = np.arange(longest)
         own = np.where(span < length[k][:, None], items.words[np.minimum(items.first[k][:, None] + span, len(items.words) - 1)], _NO_WORD)
-        span = np.arange(longest + 2 * (longest // 3 + 1))
-        at = (first[t] + d - slack[part])[:, None] + span
+        span = np.arange((length[k] + 3 * reach[k]).max())
+        at = (first[t] + (d - 1) * reach[k])[:, None] + span
         inside = (at >= first[t][:, None]) & (at < first[t + 1][:, None])
         score, end = smith_waterman(own, padded[np.where(inside, at, len(words))])
         for a, b, s, e in zip(t.tolist(), k.tolist(), (score / length[k]).tolist(), (at[np.arange(len(part)), end] - first[t]).tolist(), strict=True):
