@@ -64,6 +64,17 @@ def test_checksums_and_context_decide_the_other_kinds(spark):
     assert found == [["iban:0:27"], [], ["ssn:4:15"], [], ["iban:0:22"]]
 
 
+def test_bank_accounts_end_where_their_country_says(spark):
+    """Made-up lines around published example accounts."""
+    texts = ["IBAN: DE89 3704 0044 0532 0130 00 BIC: COBADEFFXXX", "DE89 3704 0044 0532 0130 00 EUR 500", "GB82WEST12345698765432 GBP 20",
+             "NO93 8601 1117 947 NO93 8601 1117 947", "ref BE12 DE89 3704 0044 0532 0130 00 500", "DE89 3704 0044 0532 0130 001"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = pd.with_spans(df).orderBy("doc_id").select(F.filter("spans", lambda s: s["kind"] == "iban").alias("s"), "text").collect()
+    assert [[r["text"][s["start"]:s["end"]] for s in r["s"]] for r in found] == [
+        ["DE89 3704 0044 0532 0130 00"], ["DE89 3704 0044 0532 0130 00"], ["GB82WEST12345698765432"],
+        ["NO93 8601 1117 947"] * 2, ["DE89 3704 0044 0532 0130 00"], []]
+
+
 def test_masking_replaces_spans_and_nothing_else(spark):
     texts = ["Write to joe@example.com or +49 30 901820.", "plain", None, "", "joe@10.0.0.1 end"]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")

@@ -52,7 +52,9 @@ def _small_parts(match: Column) -> Column:
 class Kind:
     """``worth`` is the score of a confirmed span, 1 for kinds that need no more;
     a context word adds 0.4 and 0.5 is enough. ``hint`` is a cheap test that
-    every text with a match passes."""
+    every text with a match passes. With ``steps`` the span is the pattern's first
+    group and the search goes on so many characters after its start, so a wrong
+    proposal hides no right one behind it."""
 
     name: str
     pattern: str
@@ -60,6 +62,18 @@ class Kind:
     confirms: Callable[[Column], Column]
     context: str
     worth: float
+    steps: int | None = None
+
+
+#: Countries by the length of their bank accounts (IBAN), country code included.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+_ACCOUNT = "|".join(rf"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}" for n, codes in ACCOUNT_LENGTHS.items())
 
 
 # Possessive loops and the look-behinds only spare the matcher useless starts
@@ -73,8 +87,8 @@ KINDS = (
          lambda m: F.length(_digits(m)).between(16, 19) & luhn(_digits(m)), r"card|visa|credit|karte|carte|tarjeta", 1.0),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+", lambda m: F.length(_digits(m)).between(8, 15),
          r"phone|call|\btel|fax|mobile", 1.0),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])",
-         r"[A-Z]{2}[0-9]{2}\x20?[A-Z0-9]{4}", lambda m: mod_97(F.regexp_replace(m, " ", "")), r"iban|account|konto|compte|cuenta|bank", 0.6),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?=((?:{_ACCOUNT})(?![A-Za-z0-9])))[A-Z]{{2}}",
+         r"[A-Z]{2}[0-9]{2}\x20?[A-Z0-9]", lambda m: mod_97(F.regexp_replace(m, " ", "")), r"iban|account|konto|compte|cuenta|bank", 0.6, steps=2),
     Kind("ssn", r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])",
          r"[0-9]{3}-[0-9]{2}-[0-9]{4}", lambda m: F.lit(True), r"\bssn\b|social security", 0.2),
 )
@@ -85,14 +99,15 @@ CERTAIN = tuple(k.name for k in KINDS if k.worth >= 1)
 def _spans(text: Column, kind: Kind) -> Column:
     """The confirmed spans of one kind, leftmost first: start and end in characters."""
     pattern = F.lit(kind.pattern)
-    between, matches = F.split(text, kind.pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0))
+    between, matches = F.split(text, kind.pattern, -1), F.regexp_extract_all(text, pattern, F.lit(1 if kind.steps else 0))
     none = F.expr("cast(array() as array<struct<start: bigint, end: bigint, match: string>>)")
 
     def add(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["between"])
         end = start + F.length(pair["match"])
         span = F.struct(start.cast("long").alias("start"), end.cast("long").alias("end"), pair["match"].alias("match"))
-        return F.struct(end.cast("long").alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+        at = start + kind.steps if kind.steps else end
+        return F.struct(at.cast("long").alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
     pairs = F.zip_with(F.slice(between, 1, F.size(matches)), matches, lambda b, m: F.struct(b.alias("between"), m.alias("match")))
     all_spans = F.aggregate(pairs, F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans")), add, lambda s: s["spans"])
@@ -114,7 +129,7 @@ def with_spans(docs: DataFrame, text_col: str = "text", spans_col: str = "spans"
     """``docs`` with an array of (kind, start, end, score), by kind and start.
 
     Positions count characters from 0 and ``end`` is exclusive. Spans of
-    different kinds may overlap. A null text has none. A column named like the
+    different kinds, and bank accounts, may overlap. A null text has none. A column named like the
     added one is replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
