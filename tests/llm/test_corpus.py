@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tradelake.llm import contamination, mixing, tokens, url_filter
+from tradelake.llm import contamination, jobs, mixing, tokens, url_filter
 
 
 def vocabulary(name: str) -> str:
@@ -160,6 +160,18 @@ def test_mined_rules_decide_other_addresses(spark):
     assert {r["rule"] for r in got if r["host"].endswith("net")} == {None}
 
 
+def test_documents_without_an_id_are_decided_one_by_one(spark, sf_tiny):
+    """Made-up documents, one of them around a benchmark item."""
+    item = spark.read.parquet(f"{sf_tiny}/benchmark.parquet").first()["text"]
+    rows = [(None, f"clean {i} text of its own", "a") for i in range(40)] + [(None, f"before {item} after", "a"), (7, "with an id", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    clean = jobs.drop_leaks(spark, docs, sf_tiny)
+    assert sorted(r["text"] for r in clean.collect()) == sorted(t for _, t, _ in rows if not t.startswith("before"))
+    mix = jobs.mix_sources(spark, clean, sf_tiny).collect()
+    words = sum(len(t.split()) for _, t, _ in rows if not t.startswith("before"))
+    assert len({r["text"] for r in mix}) == 41 and abs(sum(len(r["text"].split()) for r in mix) - 1.5 * words) <= 6
+
+
 def test_pipeline_keeps_clean_documents_and_applies_every_stage(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet")
     columns, count = docs.columns, docs.count()

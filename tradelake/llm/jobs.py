@@ -118,10 +118,18 @@ def keep_first_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return docs.join(later, "doc_id", "left_anti").select(docs.columns)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``_key``: the id or, for documents without one, a hash of
+    text and source, so that each of them is decided on its own."""
+    own = F.sha2(F.to_json(F.struct("text", "source")), 256)
+    return docs.withColumn("_key", F.coalesce(F.concat(F.lit("="), F.col("doc_id").cast("string")), own))
+
+
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    found = contamination.leaks(docs, _table(spark, tables_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(store.written(found, "leaks"), "doc_id", "left_anti").select(docs.columns)
+    keyed = _keyed(docs)
+    found = contamination.leaks(keyed, _table(spark, tables_dir, "benchmark"), "_key").select("_key").distinct()
+    return keyed.join(store.written(found, "leaks"), "_key", "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -133,4 +141,6 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The training mix: every document as often as its source's target needs."""
-    return mixing.repeated(docs, store.written(mixing.mixed(docs).select("doc_id", "copies"), "mix"))
+    keyed = _keyed(docs)
+    mix = mixing.mixed(keyed, id_col="_key").select("_key", "copies")
+    return mixing.repeated(keyed, store.written(mix, "mix"), "_key").drop("_key")
