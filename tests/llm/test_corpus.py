@@ -160,6 +160,16 @@ def test_mined_rules_decide_other_addresses(spark):
     assert {r["rule"] for r in got if r["host"].endswith("net")} == {None}
 
 
+def test_mined_rules_see_folders_behind_dates_and_all_host_labels(spark):
+    """Made-up addresses: a deep folder, or the first of many host labels, decides."""
+    rows = [(i, f"http://{'ads' if i % 4 == 1 else 'www'}.b.c{i % 5}.example.{'org' if i % 3 else 'net'}/2024/0{1 + i % 9}/x/"
+                f"{'casino' if i % 4 == 3 else 'news'}/{i}") for i in range(600)]
+    rules = [url_filter.Rule(f"{a}.b.c{k}.example.org", f"/2024/0{m}/x/{f}/", "block" if a == "ads" or f == "casino" else "allow")
+             for a in ("ads", "www") for f in ("casino", "news") for k in range(5) for m in range(1, 10)]
+    got = url_filter.filtered(spark.createDataFrame(rows, "page_id long, url string"), rules).collect()
+    assert all(r["verdict"] == ("block" if r["page_id"] % 2 else "allow") for r in got)
+
+
 def test_documents_without_an_id_are_decided_one_by_one(spark, sf_tiny):
     """Made-up documents, one of them around a benchmark item."""
     item = spark.read.parquet(f"{sf_tiny}/benchmark.parquet").first()["text"]

@@ -45,20 +45,19 @@ def fitting_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
 
 
 def tokens(url: Column, host: Column, path: Column) -> Column:
-    """Parts of an address that rules can combine: its last two host labels, the
-    one before them and its words, the first two folders of the path that are not
-    numbers, the file ending and whether there is a query."""
-    labels, folders = F.split(host, r"\."), F.split(path, "/")
-    own = F.try_element_at(labels, F.lit(-3))
+    """Parts of an address that rules can combine: its last two host labels, all
+    labels before them and their words, every folder of the path that is not a
+    number, the file ending and whether there is a query."""
+    labels = F.split(host, r"\.")
+    own = F.slice(labels, F.lit(1), F.greatest(F.size(labels) - 2, F.lit(0)))
+    words = F.flatten(F.transform(F.filter(own, lambda v: v.contains("-")), lambda v: F.split(v, "-")))
+    folders = F.filter(F.split(path, "/"), lambda v: ~v.rlike(r"^[0-9]*(\.[A-Za-z0-9]*)?$"))
     named = lambda kind, value: F.when(value != "", F.concat(F.lit(kind + ":"), value))
-    folder = lambda i: F.when(~F.try_element_at(folders, F.lit(i)).rlike(r"^[0-9]*(\.[A-Za-z0-9]*)?$"), F.try_element_at(folders, F.lit(i)))
-    words = F.slice(F.split(F.coalesce(own, F.lit("")), "-"), 1, 3)
+    each = lambda kind, values: F.transform(values, lambda v: named(kind, v))
     parts = F.array(named("end", F.element_at(labels, -1)), named("site", F.substring_index(host, ".", -2)),
-                    named("host", own), named("folder", folder(2)), named("folder", folder(3)),
                     named("file", F.regexp_extract(path, r"\.([A-Za-z0-9]{1,5})$", 1)),
                     F.when(url.contains("?"), F.lit("query")))
-    words = F.when(F.size(words) > 1, F.transform(words, lambda w: F.concat(F.lit("word:"), w))).otherwise(F.array().cast("array<string>"))
-    return F.array_sort(F.array_distinct(F.array_compact(F.concat(parts, words))))
+    return F.array_sort(F.array_distinct(F.array_compact(F.concat(parts, each("host", own), each("word", words), each("folder", folders)))))
 
 
 def mined_rules(labelled: DataFrame, support: float, confidence: float) -> DataFrame:
