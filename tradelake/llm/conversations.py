@@ -36,7 +36,7 @@ from pyspark.sql.window import Window
 
 REROLE, DROP, NEW, TRUNCATED = 1, 2, 5, 5
 #: Turns aligned at a time; longer conversations continue from state to state.
-BLOCK = 64
+BLOCK = 32
 ROWS = 4096
 WHITE = " \t\n\x0b\x0c\r"
 LEGAL = ("su", "ua", "au")
@@ -215,9 +215,10 @@ def audits(turns: DataFrame, conversations: DataFrame, id_col: str = "conv_id")
     found = repaired(turns, id_col).groupBy(F.col(id_col).alias("_id")).agg(
         F.coalesce(span, F.lit(0)).cast("long").alias("gaps"), count("blank"), count("duplicate"), count("truncated"),
         F.count_if("illegal").alias("illegal"), F.sum("cost").alias("cost"), steps.alias("steps"))
-    every = conversations.select(id_col).distinct().join(found, F.col(id_col).eqNullSafe(F.col("_id")), "left")
     numbers = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
-    return every.select(
-        id_col, *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in numbers),
-        F.coalesce(F.array_join("steps.edit", ""), F.lit("")).alias("audit"),
-        F.sha2(F.coalesce(F.array_join("steps.line", "\n"), F.lit("")), 256).alias("repaired_sha256"))
+    found = found.select("_id", *numbers, F.array_join("steps.edit", "").alias("audit"),
+                         F.sha2(F.array_join("steps.line", "\n"), 256).alias("repaired_sha256"))
+    every = conversations.select(id_col).distinct().join(found, F.col(id_col).eqNullSafe(F.col("_id")), "left")
+    return every.select(id_col, *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in numbers),
+                        F.coalesce("audit", F.lit("")).alias("audit"),
+                        F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
