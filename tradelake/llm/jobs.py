@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.llm import (contamination, language, mixing, near_duplicates, neighbours, personal_data, quality, store, tokens,
-                           url_filter, warc)
+from tradelake.llm import (contamination, language, mixing, near_duplicates, neighbours, personal_data, quality, store,
+                           token_files, tokens, url_filter, warc)
 
 #: Which sites a crawl takes, whatever the mined rules say.
 SITE_RULES = [
@@ -107,6 +107,14 @@ def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0")).select("query_id", "rank", "vec_id", "score")
 
 
+def document_token_ids(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the token ids of all documents as binary files and list what they hold."""
+    folder = store.new_path(spark, "token-ids")
+    tokenizer = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    token_files.write_token_files(_table(spark, tables_dir, "documents"), tokenizer, folder, end_id=2)
+    return token_files.read_token_files(spark, folder)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     return quality.scored(docs, _quality_model(spark, docs, tables_dir)).where("predicted = 1").select(docs.columns)

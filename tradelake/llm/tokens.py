@@ -27,7 +27,7 @@ _PROBE = "Ab  cd\t\n it's 12,5 x"
 
 
 @lru_cache(maxsize=2)
-def _loaded(definition: str) -> Any:
+def loaded(definition: str) -> Any:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_str(definition)
@@ -40,7 +40,7 @@ def pieces(definition: str, words: list[str]) -> np.ndarray:
     """The number of tokens of every word."""
     if not words:
         return np.zeros(0, dtype=np.int64)
-    owners = _loaded(definition).encode(words, is_pretokenized=True, add_special_tokens=False).word_ids
+    owners = loaded(definition).encode(words, is_pretokenized=True, add_special_tokens=False).word_ids
     return np.bincount(np.array(owners, dtype=np.int64), minlength=len(words))
 
 
@@ -95,7 +95,7 @@ def token_counts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
-    whole = len(_loaded(definition).encode(_PROBE, add_special_tokens=False).ids)
+    whole = len(loaded(definition).encode(_PROBE, add_special_tokens=False).ids)
     if whole != pieces(definition, _PROBE.split()).sum():
         raise ValueError(f"{tokenizer_file}: this tokenizer makes tokens of white space")
     shared = docs.sparkSession.sparkContext.broadcast(definition)
