@@ -40,10 +40,10 @@ def invented(rng: random.Random, size: int) -> Counter:
     return Counter(w for w in words for _ in range(rng.choice([1, 2, 4, 9])))
 
 
-@pytest.mark.parametrize("block", [40, 50_000])
-def test_variants_equal_a_comparison_of_all_pairs(spark, monkeypatch, block):
+@pytest.mark.parametrize("block, groups", [(40, 5), (50_000, 64)])
+def test_variants_equal_a_comparison_of_all_pairs(spark, monkeypatch, block, groups):
     monkeypatch.setattr(spelling, "BLOCK", block)
-    monkeypatch.setattr(spelling, "GROUPS", 5)
+    monkeypatch.setattr(spelling, "GROUPS", groups)
     counts = invented(random.Random(block), 500)
     counts |= Counter({"ab" * 3000: 3, "ab" * 3000 + "b": 7, "abcd": 50})
     rows = [(w, i) for w, n in counts.items() for i in range(n)] + [(None, 0)]

@@ -49,7 +49,7 @@ class Words:
 def suffix_order(symbols: np.ndarray) -> np.ndarray:
     """The starts of all suffixes in sorted order, by doubling the compared length."""
     width = max(1, int(symbols.max()).bit_length())
-    length = 62 // width
+    length = min(62 // width, len(symbols))
     rank = np.zeros(len(symbols), dtype=np.int64)
     for k in range(length):
         rank <<= width
