@@ -115,15 +115,21 @@ def document_token_ids(spark: SparkSession, tables_dir: str, tokenizer_dir: str
     return token_files.read_token_files(spark, folder)
 
 
-def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
-    return quality.scored(docs, _quality_model(spark, docs, tables_dir)).where("predicted = 1").select(docs.columns)
+def _plain(docs: DataFrame) -> DataFrame:
+    """``docs`` with numbers for names, but for the text, so that no column clashes
+    with one that a stage adds."""
+    return docs.toDF(*(c if c == "text" else f"_{i}" for i, c in enumerate(docs.columns)))
 
 
-def keep_first_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of every group of near copies: the one with the smallest id."""
-    later = near_duplicates.near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents that the quality classifier accepts.
+
+    A null text is judged like an empty one. Repeated rows are judged alike, and all
+    columns stay as they are, also those named like the classifier's.
+    """
+    plain = _plain(docs)
+    scored = quality.scored(plain, _quality_model(spark, docs, tables_dir))
+    return scored.where("predicted = 1").select(plain.columns).toDF(*docs.columns)
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -133,22 +139,53 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_key", F.coalesce(F.concat(F.lit("="), F.col("doc_id").cast("string")), own))
 
 
+def keep_first_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One document of every group of near copies: the first by id, compared as text.
+
+    Rows equal in id and text are copies too, with or without an id. A text without
+    words has no near copies. Other columns play no part and stay as they are. Only
+    documents that may be dropped are shuffled.
+    """
+    plain = _plain(docs)
+    doc_id = F.col(plain.columns[docs.columns.index("doc_id")]).cast("string")
+    keyed = plain.withColumn("_key", F.concat_ws("=", F.coalesce(doc_id, F.lit("")), F.md5(F.coalesce("text", F.lit("")))))
+    copies = near_duplicates.near_duplicates(keyed, "_key").groupBy("_key").agg(
+        F.first(F.col("_key") != F.col("component_id")).alias("later"), F.count("*").alias("rows"))
+    copies = store.written(copies.where("later or rows > 1").select("_key", "later"), "copies")
+    rows = near_duplicates.marked(keyed, copies.select("_key"), "_key")
+    moved = rows.where("maybe").join(copies.where("later"), "_key", "left_anti").dropDuplicates(["_key"])
+    return rows.where("not maybe").select(plain.columns).unionAll(moved.select(plain.columns)).toDF(*docs.columns)
+
+
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item.
+
+    Null and empty texts hold none. Rows that share an id go together; rows without an
+    id are decided one by one. All columns stay as they are.
+    """
     keyed = _keyed(docs)
     found = contamination.leaks(keyed, _table(spark, tables_dir, "benchmark"), "_key").select("_key").distinct()
     return keyed.join(store.written(found, "leaks"), "_key", "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, with personal data replaced by the name of its kind."""
+    """All documents, with personal data replaced by the name of its kind.
+
+    ``n_chars`` follows the new text. A null text stays null; repeated rows and all
+    other columns stay as they are.
+    """
     masked = personal_data.masked(F.col("text"), F.col("_spans"))
     return (personal_data.with_spans(docs, spans_col="_spans").withColumn("text", masked)
             .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The training mix: every document as often as its source's target needs."""
+    """The training mix: every document as often as its source's target needs.
+
+    Null and empty texts have no words to mix and are taken at most as often as others
+    of their source. Rows that share an id are taken equally often. All columns stay,
+    and ``copy`` counts the copies unless the documents have such a column.
+    """
     keyed = _keyed(docs)
     mix = mixing.mixed(keyed, id_col="_key").select("_key", "copies")
     return mixing.repeated(keyed, store.written(mix, "mix"), "_key").drop("_key")

@@ -123,8 +123,10 @@ def mixed(docs: DataFrame, weights: dict[str | None, float] | None = None, share
 
 
 def repeated(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The rows of ``docs``, each as often as ``mix`` takes it; ``copy`` counts from 1.
-    Rows that share an id, null included, all follow the one taken most often."""
-    copies = mix.where("copies > 0").groupBy(F.col(id_col).alias("_taken")).agg(F.max("copies").alias("copies"))
-    return (docs.drop("copy", "copies").join(copies, F.col(id_col).eqNullSafe(F.col("_taken")))
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).drop("copies", "_taken"))
+    """The rows of ``docs``, each as often as ``mix`` takes it; ``copy`` counts from 1,
+    unless ``docs`` has a column of that name, which stays as it is. Rows that share an
+    id, null included, all follow the one taken most often."""
+    taken = (mix.where("copies > 0").groupBy(F.col(id_col).alias("_taken"))
+             .agg(F.sequence(F.lit(1), F.max("copies")).alias("_copies")))
+    rows = docs.join(taken, F.col(id_col).eqNullSafe(F.col("_taken"))).select(*docs.columns, F.explode("_copies").alias("_copy"))
+    return rows.drop("_copy") if "copy" in docs.columns else rows.withColumnRenamed("_copy", "copy")

@@ -198,14 +198,19 @@ def _neighbours(postings: DataFrame, percent: int) -> DataFrame:
             .select("gram", "set_id", "n", "at").mapInArrow(run, "a long, b long, gram long, n long, at long"))
 
 
-def _maybe_wanted(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """All rows whose ``key`` is in ``keys`` (one column), and few others. The
-    broadcast table has at most ``ID_WORDS`` rows, whatever the number of keys."""
+def marked(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """``rows`` with the column ``maybe``: true where ``key`` is in ``keys`` (one
+    column) and in few other rows. The broadcast table has at most ``ID_WORDS`` rows,
+    whatever the number of keys."""
     word, bit = "pmod(xxhash64({0}), {1})", "cast(pmod(xxhash64({0}, 1), 64) as int)"
     table = (keys.toDF("key").groupBy(F.expr(word.format("key", ID_WORDS)).alias("word"))
              .agg(F.expr(f"bit_or(shiftleft(1L, {bit.format('key')}))").alias("mask")))
-    return (rows.withColumn("word", F.expr(word.format(key, ID_WORDS))).join(F.broadcast(table), "word")
-            .where(f"getbit(mask, {bit.format(key)}) = 1").select(rows.columns))
+    return (rows.withColumn("word", F.expr(word.format(key, ID_WORDS))).join(F.broadcast(table), "word", "left")
+            .select(*rows.columns, F.expr(f"coalesce(getbit(mask, {bit.format(key)}) = 1, false)").alias("maybe")))
+
+
+def _maybe_wanted(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    return marked(rows, keys, key).where("maybe").drop("maybe")
 
 
 def _with_both(pairs: DataFrame, sets: DataFrame, value: str) -> DataFrame:

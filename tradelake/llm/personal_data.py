@@ -4,7 +4,8 @@ A regular expression proposes spans of each kind. Checks then confirm them:
 number ranges, lengths, the Luhn digit of cards and the mod-97 remainder of bank
 accounts. Words shortly before a span raise its score. E-mail and IP addresses,
 cards and phone numbers that pass their check always count; the other kinds need
-enough score.
+enough score. Long random strings count as secrets, such as access tokens, where the
+words before them say so.
 """
 
 from __future__ import annotations
@@ -91,6 +92,8 @@ KINDS = (
          r"[A-Z]{2}[0-9]{2}\x20?[A-Z0-9]", lambda m: mod_97(F.regexp_replace(m, " ", "")), r"iban|account|konto|compte|cuenta|bank", 0.6, steps=2),
     Kind("ssn", r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])",
          r"[0-9]{3}-[0-9]{2}-[0-9]{4}", lambda m: F.lit(True), r"\bssn\b|social security", 0.2),
+    Kind("secret", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+", r"[A-Za-z0-9+/_-]{20}",
+         lambda m: m.rlike("[0-9]") & m.rlike("[A-Za-z]"), r"token|secret|passw|credential|\bapi|\bkey", 0.2),
 )
 #: Kinds whose confirmed spans always count.
 CERTAIN = tuple(k.name for k in KINDS if k.worth >= 1)
