@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tradelake.llm import jobs
+from tradelake.llm import jobs, mixing
 
 SCHEMA = ("doc_id long, text string, lang string, source string, n_chars long, score string, predicted string, copy string, "
           "copies string, size string, spans string, word string, maybe string")
@@ -55,3 +57,16 @@ def test_only_documents_that_may_be_dropped_are_shuffled(spark, sf_tiny):
     branches = [plan.children().apply(i) for i in range(plan.children().size())]
     joins = [[line for line in str(b).splitlines() if "Join" in line] for b in branches]
     assert len(joins[0]) == 1 and "BroadcastHashJoin" in joins[0][0] and len(joins[1]) == 2
+
+
+def test_the_mix_meets_its_targets_without_moving_texts(spark, sf_tiny):
+    rng = random.Random(8)
+    rows = [(i, "w " * rng.randrange(1, 60), rng.choice(["a", "a", "b", "c", None])) for i in range(4_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mix = jobs.mix_sources(spark, docs, sf_tiny)
+    targets = {r["source"]: r["target"] for r in mixing.mixed(docs).select("source", "target").distinct().collect()}
+    taken = mix.groupBy("source").agg(F.sum(F.size(F.split("text", " ")) - 1).alias("words"), F.max("copy").alias("copy")).collect()
+    assert all(abs(r["words"] - targets[r["source"]]) <= 120 and r["copy"] <= 2 for r in taken) and len(taken) == 4
+    assert "SortMergeJoin" not in mix._jdf.queryExecution().sparkPlan().toString()
+    again = jobs.mix_sources(spark, docs.repartition(5), sf_tiny)
+    assert mix.exceptAll(again).count() == again.exceptAll(mix).count() == 0

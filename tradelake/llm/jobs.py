@@ -183,9 +183,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     """The training mix: every document as often as its source's target needs.
 
     Null and empty texts have no words to mix and are taken at most as often as others
-    of their source. Rows that share an id are taken equally often. All columns stay,
+    of their source. Equal rows are taken equally often. All columns stay,
     and ``copy`` counts the copies unless the documents have such a column.
     """
-    keyed = _keyed(docs)
-    mix = mixing.mixed(keyed, id_col="_key").select("_key", "copies")
-    return mixing.repeated(keyed, store.written(mix, "mix"), "_key").drop("_key")
+    plain = _plain(docs)
+    named = dict(zip(docs.columns, plain.columns, strict=True))
+    doc_id, source = F.col(named["doc_id"]).cast("string"), named["source"]
+    keyed = plain.withColumn("_key", F.coalesce(doc_id, F.md5(F.coalesce("text", F.lit("")))))
+    mix = mixing.mixture(keyed, id_col="_key", source_col=source).select(*plain.columns, "_copy").toDF(*docs.columns, "_copy")
+    return mix.drop("_copy") if "copy" in docs.columns else mix.withColumnRenamed("_copy", "copy")

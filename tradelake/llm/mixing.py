@@ -18,6 +18,8 @@ from tradelake.llm.store import written
 
 #: Documents rounded together; their sizes are balanced within such a group.
 GROUP = 2_000
+#: Steps in which a source's rounding threshold is narrowed, and the parts of each.
+LOOKS, BINS = 4, 256
 
 
 def word_count(text: Column) -> Column:
@@ -77,16 +79,10 @@ def _tilts(counts: DataFrame, sources: list[str | None], sizes: np.ndarray, goal
     return tilt
 
 
-def mixed(docs: DataFrame, weights: dict[str | None, float] | None = None, share: float = 1.5, most: int = 2,
-          id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """(id, source, size, source_size, target, rate, copies, taken) for every row.
-
-    Sizes count words. ``taken`` is size times ``copies``, and the copies of a
-    source come to its ``target``. Without ``weights`` the sources weigh 3, 1, 2,
-    repeating. Null is a source of its own. The number of sources must fit the
-    driver; a mix has a weight for each. Reruns give the same copies. Repeated
-    rows each give a row; other columns are ignored.
-    """
+def _balanced(docs: DataFrame, weights: dict[str | None, float] | None, share: float, most: int, id_col: str, text_col: str,
+              source_col: str) -> tuple[DataFrame, DataFrame]:
+    """(id, source, size) of every row, and the plan of every source: its size and
+    number of documents, its target and its documents' exponent per word."""
     rows = written(docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
                                word_count(F.col(text_col)).alias("size")), "sizes")
     counts = written(rows.groupBy("source", "size").agg(F.count("*").alias("n")), "size-counts")
@@ -98,9 +94,27 @@ def mixed(docs: DataFrame, weights: dict[str | None, float] | None = None, share
     plan = docs.sparkSession.createDataFrame(
         [(r["source"], r["size"], float(goal[r["source"]]), float(t), 1 + r["n"] // GROUP) for r, t in zip(found, tilt, strict=True)],
         "s string, source_size long, target double, tilt double, groups long")
-    rate = (F.when(F.col("tilt") == float("inf"), float(most)).when(F.col("tilt") == float("-inf"), 0.0)
-            .otherwise(F.least(F.exp(F.least(F.col("tilt") * F.col("size"), F.lit(50.0))), F.lit(float(most)))))
-    rated = (rows.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("s"))).withColumn("rate", rate)
+    return rows, plan
+
+
+def _rate(size: Column, most: int) -> Column:
+    """How often the mix takes a document of ``size`` words, before rounding."""
+    return (F.when(F.col("tilt") == float("inf"), float(most)).when(F.col("tilt") == float("-inf"), 0.0)
+            .otherwise(F.least(F.exp(F.least(F.col("tilt") * size, F.lit(50.0))), F.lit(float(most)))))
+
+
+def mixed(docs: DataFrame, weights: dict[str | None, float] | None = None, share: float = 1.5, most: int = 2,
+          id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """(id, source, size, source_size, target, rate, copies, taken) for every row.
+
+    Sizes count words. ``taken`` is size times ``copies``, and the copies of a
+    source come to its ``target``. Without ``weights`` the sources weigh 3, 1, 2,
+    repeating. Null is a source of its own. The number of sources must fit the
+    driver; a mix has a weight for each. Reruns give the same copies. Repeated
+    rows each give a row; other columns are ignored.
+    """
+    rows, plan = _balanced(docs, weights, share, most, id_col, text_col, source_col)
+    rated = (rows.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("s"))).withColumn("rate", _rate(F.col("size"), most))
              .withColumn("part", F.pmod(F.xxhash64("id"), F.col("groups"))).drop("s", "tilt", "groups"))
 
     def rounded(group: pd.DataFrame) -> pd.DataFrame:
@@ -122,11 +136,55 @@ def mixed(docs: DataFrame, weights: dict[str | None, float] | None = None, share
     return out.withColumnRenamed("id", id_col).withColumnRenamed("source", source_col)
 
 
-def repeated(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The rows of ``docs``, each as often as ``mix`` takes it; ``copy`` counts from 1,
-    unless ``docs`` has a column of that name, which stays as it is. Rows that share an
-    id, null included, all follow the one taken most often."""
-    taken = (mix.where("copies > 0").groupBy(F.col(id_col).alias("_taken"))
-             .agg(F.sequence(F.lit(1), F.max("copies")).alias("_copies")))
-    rows = docs.join(taken, F.col(id_col).eqNullSafe(F.col("_taken"))).select(*docs.columns, F.explode("_copies").alias("_copy"))
-    return rows.drop("_copy") if "copy" in docs.columns else rows.withColumnRenamed("_copy", "copy")
+def _thresholds(rows: DataFrame, plan: DataFrame, most: int) -> DataFrame:
+    """``plan`` with ``below``: documents whose lot is below it are rounded up, so that
+    the copies of each source come to its target. Each step looks closer at where the
+    target is reached; the sums it collects are few, however many documents there are."""
+    size = F.col("size")
+    lots = (rows.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("s")))
+            .select("s", "size", "target", _rate(size, most).alias("rate"), _uniform(F.col("id")).alias("u")))
+    whole = {r["s"]: r["left"] for r in lots.groupBy("s").agg((F.max("target") - F.sum(F.floor("rate") * size)).alias("left")).collect()}
+    low, width = {s: -1.0 for s in whole}, 2.0
+    for _ in range(LOOKS):
+        at = rows.sparkSession.createDataFrame([(s, x) for s, x in low.items()], "t string, low double")
+        bins = (lots.where(F.col("rate") < most).join(F.broadcast(at), F.col("s").eqNullSafe(F.col("t")))
+                .withColumn("bin", F.floor((_lot(F.col("u"), F.col("rate")) - F.col("low")) * (BINS / width)))
+                .where(F.col("bin").between(0, BINS - 1)).groupBy("s", "bin").agg(F.sum("size").alias("size")).orderBy("bin").collect())
+        width /= BINS
+        reached = {s: False for s in low}
+        for s, k, words in bins:
+            if not reached[s] and whole[s] < words:
+                low[s], reached[s] = low[s] + k * width, True
+            elif not reached[s]:
+                whole[s] -= words
+        low = {s: x if reached[s] else x + BINS * width for s, x in low.items()}
+    found = rows.sparkSession.createDataFrame([(s, x) for s, x in low.items()], "t string, below double")
+    return plan.join(F.broadcast(found), F.col("s").eqNullSafe(F.col("t"))).drop("t")
+
+
+def _uniform(key: Column) -> Column:
+    """A number from 0 to 1 that only the key decides."""
+    return F.pmod(F.xxhash64(key), F.lit(1 << 52)) / float(1 << 52)
+
+
+def _lot(u: Column, rate: Column) -> Column:
+    """The smaller, the sooner a document is rounded up."""
+    return u - (rate - F.floor(rate))
+
+
+def mixture(docs: DataFrame, weights: dict[str | None, float] | None = None, share: float = 1.5, most: int = 2,
+            id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """The rows of ``docs``, each as often as a mix takes it, with ``_copy`` from 1.
+
+    Rates are those of ``mixed``. Each row is rounded where it is read, up or down by
+    lot, so no text is shuffled; a source misses its target by about one document. Rows
+    with equal id and size are taken equally often. Reruns give the same copies.
+    """
+    rows, plan = _balanced(docs, weights, share, most, id_col, text_col, source_col)
+    plan = written(_thresholds(rows, plan, most), "mix")
+    rate = _rate(word_count(F.col(text_col)), most)
+    up = (F.col("_rate") < most) & (_lot(_uniform(F.col(id_col)), F.col("_rate")) < F.col("below"))
+    return (docs.join(F.broadcast(plan), F.col(source_col).cast("string").eqNullSafe(F.col("s")))
+            .select(*docs.columns, "below", rate.alias("_rate"))
+            .withColumn("_copies", (F.floor("_rate") + up.cast("int")).cast("int")).where("_copies > 0")
+            .select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")))
