@@ -8,7 +8,7 @@ from __future__ import annotations
 from tradelake.operators import districts as D
 from tradelake.operators import fetches as FX
 from tradelake.sources.area_codes import read_code_table
-from tradelake.sources.fetch import fetch_responses
+from tradelake.sources.fetch import as_landed, calling, fetch_responses
 
 
 def page_body(n_items: int, total: int) -> str:
@@ -17,34 +17,32 @@ def page_body(n_items: int, total: int) -> str:
             f"{items}</items><totalCount>{total}</totalCount></body></response>")
 
 
-def test_fetch_pages_retries_and_completes(spark):
-    calls = {}
-
-    def transport(code, month, page, num_rows):
-        calls[(code, month, page)] = calls.get((code, month, page), 0) + 1
-        if code == "11110" and page == 2 and calls[(code, month, page)] == 1:
+def test_pages_are_requested_until_an_answer_is_usable(spark, tmp_path):
+    """11110 has three pages, the second failing at first; 11140 none; 11170 is down."""
+    def call(code, month, page, num_rows):
+        if code == "11170":
+            return None, None
+        if code == "11110" and page == 2 and not (tmp_path / "failed").exists():
+            (tmp_path / "failed").touch()
             return 503, None
         total = 25 if code == "11110" else 0
-        left = max(0, min(num_rows, total - (page - 1) * num_rows))
-        return 200, page_body(left, total)
-
-    requests = spark.createDataFrame([("11110", "202301"), ("11140", "202301")], "request_code string, deal_month string")
-    landed = fetch_responses(requests, transport, run_id="test-run", num_rows=10, tasks=2).cache()
-    rows = landed.collect()
-    # 11110: pages 1..3 plus one failed attempt of page 2; 11140: one empty page
-    assert sorted((r.request_code, r.page, r.status) for r in rows) == [
-        ("11110", 1, 200), ("11110", 2, 200), ("11110", 2, 503), ("11110", 3, 200), ("11140", 1, 200)]
-    assert len({r.response_id for r in rows}) == 5
+        return 200, page_body(max(0, min(num_rows, total - (page - 1) * num_rows)), total)
+
+    cells = spark.createDataFrame([(c, "202301") for c in ("11110", "11140", "11170")], "request_code string, deal_month string")
+    fetched = fetch_responses(cells, calling(call), str(tmp_path / "landed"), num_rows=10, retries=2)
+    rows = fetched.responses.collect()
+    assert sorted((r.request_code, r.page, r.attempt, r.status or 0, r.retry) for r in rows) == [
+        ("11110", 1, 1, 200, False), ("11110", 2, 1, 503, True), ("11110", 2, 2, 200, False), ("11110", 3, 1, 200, False),
+        ("11140", 1, 1, 200, False), ("11170", 1, 1, 0, True), ("11170", 1, 2, 0, True), ("11170", 1, 3, 0, True)]
+    assert len({r.response_id for r in rows}) == 8 and len({r.fetch_id for r in rows}) == 3
+    assert [tuple(r) for r in fetched.unanswered().collect()] == [("11170", "202301", 1, 3, None)]
+    landed = as_landed(fetched.responses)
     current = {r.request_code: r for r in FX.current_fetches(FX.response_meta(landed)).collect()}
-    assert current["11110"].pages == 3 and current["11140"].total_count == 0
+    assert current["11110"].pages == 3 and current["11140"].total_count == 0 and "11170" not in current
     assert FX.current_items(landed).count() == 25
-
-
-def test_requests_are_spread_over_tasks_by_default(spark):
-    requests = spark.range(40).selectExpr("cast(id as string) as request_code", "'202301' as deal_month").coalesce(1)
-    landed = fetch_responses(requests, lambda *request: (200, page_body(0, 0)), run_id="test-run")
-    assert landed.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert landed.count() == 40
+    again = fetch_responses(cells, calling(call), str(tmp_path / "landed"), num_rows=10, retries=0, not_before="2999-01-01 00:00:00")
+    later = again.responses.collect()
+    assert not {r.response_id for r in rows} & {r.response_id for r in later} and min(r.fetched_at for r in later).year == 2999
 
 
 def test_code_table_is_read_by_position(spark, tmp_path):

@@ -32,3 +32,9 @@ def month_label(deal_month: Column) -> Column:
 def day_stamp(d: dt.date | str) -> str:
     """The 'yyyy-MM-dd' stamp put in export names."""
     return _as_date(d).isoformat()
+
+
+def reporting_end(deal_month: Column, report_days: int) -> Column:
+    """The day from which all sales of a 'yyyyMM' month are reported: ``report_days``
+    after the month has ended."""
+    return F.date_add(F.add_months(F.try_to_date(deal_month, "yyyyMM"), 1), report_days)

@@ -15,6 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradelake.functions.dates import reporting_end
 from tradelake.operators import districts as D
 from tradelake.operators import fetches as FX
 from tradelake.operators import keyed as K
@@ -80,6 +81,12 @@ def approx_distinct_complexes(spark: SparkSession, tables_dir: str) -> DataFrame
     return ST.approx_distinct_complexes(read_table(spark, tables_dir, "ledger_trades"))
 
 
+def price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly price level of each district, the mix of complexes held constant."""
+    from tradelake.operators.price_index import price_index as levels
+    return levels(read_table(spark, tables_dir, "ledger_trades"))
+
+
 # ---------------------------------------------------------------- districts
 
 def district_dimension(spark: SparkSession, tables_dir: str, city: str = CITY) -> DataFrame:
@@ -196,7 +203,7 @@ def stale_cells(spark: SparkSession, tables_dir: str, city: str = CITY, start_ye
     grid = request_grid(spark, tables_dir, city, start_year, as_of)
     current = FX.current_fetches(FX.response_meta(_responses(spark, tables_dir)))
     as_of_date = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
-    window_end = F.date_add(F.add_months(F.try_to_date("deal_month", "yyyyMM"), 1), report_days)
+    window_end = reporting_end(F.col("deal_month"), report_days)
     return (grid.join(current.withColumnRenamed("request_code", "district_code"), ["district_code", "deal_month"])
             .withColumn("window_end", window_end)
             .where((F.col("fetched_at") < F.col("window_end").cast("timestamp_ntz"))
@@ -447,6 +454,54 @@ def full_refresh(spark: SparkSession, tables_dir: str, city: str = CITY, start_y
     return spark.read.parquet(result.table_path)
 
 
+def _api(spark, tables_dir, transport):
+    """The given transport, or one that replays the recorded answers of ``api_replies``."""
+    from tradelake.sources.fetch import recorded
+    return transport or recorded(read_table(spark, tables_dir, "api_replies"))
+
+
+def fetch_responses(spark: SparkSession, tables_dir: str, transport=None, city: str = CITY, start_year: int = START_YEAR,
+                    as_of=AS_OF, num_rows: int = 10, out_dir: str | None = None) -> DataFrame:
+    """Request every page of every district and month of a city, landing the responses
+    and a list of the pages that no attempt got a usable answer for."""
+    from tradelake.plans.workspace import new_dir
+    from tradelake.sources.fetch import fetch_responses as fetch
+    out = out_dir or new_dir(spark, "fetched")
+    cells = request_grid(spark, tables_dir, city, start_year, as_of).withColumnRenamed("district_code", "request_code")
+    fetched = fetch(cells, _api(spark, tables_dir, transport), f"{out}/landed", num_rows=num_rows)
+    fetched.unanswered().write.mode("overwrite").parquet(f"{out}/unanswered")
+    return fetched.responses
+
+
+def daily_update(spark: SparkSession, tables_dir: str, transport=None, city: str = CITY, start_year: int = START_YEAR,
+                 as_of=AS_OF, report_days: int = 30, num_rows: int = 10, allow_partial: bool = True,
+                 out_dir: str | None = None) -> DataFrame:
+    """Request a city's missing and still changing cells, then publish its trade table."""
+    from tradelake.plans.update import daily_update as run
+    from tradelake.plans.workspace import new_dir
+    result = run(spark, read_table(spark, tables_dir, "api_responses"), read_table(spark, tables_dir, "area_codes"),
+                 _api(spark, tables_dir, transport), out_dir=out_dir or new_dir(spark, "daily_update"), city=city,
+                 start_year=start_year, as_of=as_of, report_days=report_days, num_rows=num_rows, allow_partial=allow_partial,
+                 missing_tag="null_row", bad_value="null_row")
+    return spark.read.parquet(result.table_path)
+
+
+def month_starts(first: dt.date, last: dt.date) -> list[dt.date]:
+    months = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
+    return [dt.date(m // 12, m % 12 + 1, 1) for m in months]
+
+
+def snapshot_backfill(spark: SparkSession, tables_dir: str, days: list[dt.date] | None = None, city: str = CITY,
+                      start_year: int = START_YEAR, out_dir: str | None = None) -> DataFrame:
+    """Write the dated snapshots of past days (by default each month's first, since
+    February of the start year), as the trade table would have stood then."""
+    from tradelake.plans.backfill import backfill_snapshots
+    from tradelake.plans.workspace import new_dir
+    return backfill_snapshots(spark, _responses(spark, tables_dir), read_table(spark, tables_dir, "area_codes"),
+                              days or month_starts(dt.date(start_year, 2, 1), AS_OF), city=city, start_year=start_year,
+                              snapshot_root=f"{out_dir or new_dir(spark, 'backfill')}/snapshots")
+
+
 def _ingest(spark, tables_dir, city, start_year, as_of, root):
     from tradelake.plans.workspace import checkpoint_dir, is_folder
     from tradelake.sources.tables import table_path

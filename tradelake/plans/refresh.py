@@ -27,6 +27,7 @@ from tradelake.operators import fetches as FX
 from tradelake.operators import trades as TR
 from tradelake.plans.workspace import checkpoint_dir
 from tradelake.sinks.files import write_csv_snapshot
+from tradelake.sources.responses import cell_code
 from tradelake.sources.tables import TRADES
 
 POLICIES = ("null_row", "drop", "fail")
@@ -48,6 +49,13 @@ def grid_cells(codes: DataFrame, city: str, start_year: int, as_of) -> DataFrame
     return D.request_grid(D.district_dimension(codes, city), start_year, as_of)
 
 
+def responses_of(responses: DataFrame, grid: DataFrame) -> DataFrame:
+    """The responses to requests of the grid's districts and months. Both lists are
+    short, so others are left out where they are read, before any XML is parsed."""
+    codes, months = ([r[0] for r in grid.select(c).distinct().collect()] for c in ("district_code", "deal_month"))
+    return responses.where(F.col("deal_month").isin(months) & cell_code(F.col("request_code")).isin(codes))
+
+
 def current_grid_fetches(meta: DataFrame, grid: DataFrame) -> DataFrame:
     """Current fetches of the grid's cells, with the district name."""
     cells = grid.select(F.col("district_code").alias("request_code"), "deal_month", "district")
@@ -65,21 +73,22 @@ def parsed_items(responses: DataFrame, meta: DataFrame, current: DataFrame) -> D
                          "parse_status", "field", "item_xml", *TR.typed_columns(F.lit(True)))
 
 
-def apply_policies(items: DataFrame, missing_tag: str, bad_value: str) -> DataFrame:
-    """Trade rows from parsed items under the two defect policies."""
+def apply_policies(items: DataFrame, missing_tag: str, bad_value: str, keep: list[str] | None = None) -> DataFrame:
+    """Trade rows from parsed items under the two defect policies, with the columns
+    ``keep`` of the items."""
     for p in (missing_tag, bad_value):
         if p not in POLICIES:
             raise ValueError(f"unknown policy {p!r}; use one of {POLICIES}")
     status = F.col("parse_status")
-    keep = F.lit(True)
+    stays = F.lit(True)
     if missing_tag == "drop":
-        keep = keep & (status != "missing_tag")
+        stays = stays & (status != "missing_tag")
     if bad_value == "drop":
-        keep = keep & (status != "bad_value")
+        stays = stays & (status != "bad_value")
     ok = status == "ok"
     typed = [F.when(ok, F.col(c)).alias(c) for c in TR.TYPED_COLUMNS]
-    rows = items.where(keep).select(*typed, "district")
-    return rows.select(*[F.col(f.name).cast(f.dataType) for f in TRADES.fields])
+    rows = items.where(stays).select(*typed, "district", *(keep or []))
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in TRADES.fields], *(keep or []))
 
 
 def full_refresh(spark: SparkSession, responses: DataFrame, codes: DataFrame, *, out_dir: str,
@@ -95,6 +104,7 @@ def full_refresh(spark: SparkSession, responses: DataFrame, codes: DataFrame, *,
     """
     as_of = as_of or dt.date.today()
     grid = grid_cells(codes, city, start_year, as_of)
+    responses = responses_of(responses, grid)
     # per-response metadata (no bodies) feeds the fetch choice and the missing-cell
     # report; keeping it avoids parsing every envelope twice
     meta = FX.response_meta(responses).persist(StorageLevel.MEMORY_AND_DISK)
@@ -128,7 +138,9 @@ def _refresh(spark, responses, meta, grid, out_dir, as_of, allow_partial, missin
     if not allow_partial and not spark.read.parquet(result.missing_cells_path).isEmpty():
         raise RefreshRefused(f"grid cells without a complete fetch; see {result.missing_cells_path}")
 
-    trades = apply_policies(items, missing_tag, bad_value)
+    # Everything is computed before the published table is touched.
+    apply_policies(items, missing_tag, bad_value).write.parquet(f"{work}/trades")
+    trades = spark.read.schema(TRADES).parquet(f"{work}/trades")
     if trades.isEmpty():
         raise RefreshRefused("refusing to publish an empty trade table")
     trades.write.mode("overwrite").parquet(result.table_path)

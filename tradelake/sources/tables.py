@@ -22,6 +22,22 @@ API_RESPONSES = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+# Responses as a fetching run lands them: which attempt they answer, and whether the
+# page has to be requested again.
+LANDED_ANSWERS = T.StructType([
+    *API_RESPONSES.fields[:6],
+    T.StructField("attempt", T.IntegerType()),
+    *API_RESPONSES.fields[6:],
+    T.StructField("retry", T.BooleanType()),
+])
+
+# Answers of the API that were recorded, one row for each request.
+API_REPLIES = T.StructType([
+    *API_RESPONSES.fields[2:5],
+    T.StructField("attempt", T.IntegerType()),
+    *API_RESPONSES.fields[8:],
+])
+
 AREA_CODES = T.StructType([
     T.StructField("code", T.StringType()),
     T.StructField("name", T.StringType()),
@@ -78,6 +94,7 @@ RECORD_FILES = T.StructType([
 
 SCHEMAS = {
     "api_responses": API_RESPONSES,
+    "api_replies": API_REPLIES,
     "area_codes": AREA_CODES,
     "ledger_trades": LEDGER_TRADES,
     "incoming_trades": LEDGER_TRADES,
