@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tradelake.llm import jobs, language, quality
@@ -67,3 +68,43 @@ def test_scores_ignore_labels_of_the_scored_rows(spark, sf_tiny):
     plain = {r["doc_id"]: r["lang_pred"] for r in language.predicted(docs, model).collect()}
     turned = language.predicted(docs.withColumn("lang", F.lit("zz")), model)
     assert {r["doc_id"]: r["lang_pred"] for r in turned.collect()} == plain
+
+
+def test_the_parse_equals_a_plain_greedy_parse():
+    """Made-up texts; with few symbols, most letters are spelled."""
+    rng = random.Random(6)
+    say = lambda letters, n: "".join(rng.choice(letters) for _ in range(n))
+    samples = {"x": [say("abc de", 300)], "y": [say("bcdé f", 500), say("日本語文字", 200)]}
+    for own in (3, 120):
+        model = language.build(samples, own)
+        texts = [say("abcdéfg 日本語火.", rng.randrange(1, 1500)) for _ in range(20)]
+        names, _ = model.predict(texts)
+        for text, name in zip(texts, names):
+            bits = []
+            for lang, weight in zip(model.languages, model.weights):
+                known = [c for t in samples[lang] for c in [*model.codes(t).tolist(), 1]]
+                known = bytes(c for i, c in enumerate(known) if c and (c != 1 or i and known[i - 1] != 1))
+                codes, phrases = model.codes(text).tobytes(), 0
+                for i in range(0, len(codes), language.BLOCK):
+                    phrase = b""
+                    for c in codes[i:i + language.BLOCK]:
+                        phrase += bytes([c])
+                        if phrase not in known:
+                            phrases += 1
+                            phrase = phrase[-1:] if phrase[-1:] in known else b""
+                bits.append((1 + phrases) * weight)
+            assert name == model.languages[int(np.argmin(bits))]
+
+
+def test_scripts_of_many_letters_and_texts_without_letters(spark):
+    """Two made-up languages that share a script of 3,000 letters, one of them known from a
+    single long text only."""
+    rng = random.Random(9)
+    words = [["".join(chr(0x4E00 + rng.randrange(3_000)) for _ in range(2)) for _ in range(400)] for _ in range(2)]
+    say = lambda k, n: "".join(rng.choice(words[k]) for _ in range(n))
+    rows = [(i, say(0, 150), "aa") for i in range(30)] + [(99, say(1, 60_000), "bb")]
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    asked = [(i, say(i % 2, 60)) for i in range(40)] + [(100, "😀😀"), (101, "12 😀"), (102, "…"), (103, None)]
+    found = {r["doc_id"]: r["lang_pred"] for r in language.predicted(spark.createDataFrame(asked, "doc_id long, text string"), model).collect()}
+    assert [found[i] for i in range(40)] == ["aa", "bb"] * 20
+    assert {found[i] for i in range(100, 104)} == {"und"}

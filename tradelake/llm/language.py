@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,9 @@ from tradelake.llm.words import by_bytes
 #: Characters in a block; a phrase ends where its block ends.
 BLOCK = 512
 UNDETERMINED = "und"
-_OTHER, _GAP = 0, 1  # classes of letters that no sample has, and of anything but letters
+_OTHER, _GAP = 0, 1  # symbols of letters that no sample has, and of anything but letters
+#: Symbols that spell the letters which have no symbol of their own.
+DIGITS = 64
 
 
 def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
@@ -57,18 +60,29 @@ def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
 
 @dataclass(frozen=True)
 class Model:
-    """``classes`` maps code points to letter classes. ``tables`` has for every
-    language and state the next state's row, doubled, plus 1 where a phrase ends."""
+    """``classes`` maps code points to symbols. Values from ``width`` on stand for rarer
+    letters, each spelled by ``spelled`` digits, which are the symbols from ``digit`` on.
+    ``tables`` has for every language and state the next state's row, doubled, plus 1
+    where a phrase ends."""
 
     languages: list[str]
     classes: np.ndarray
     width: int
+    digit: int
+    spelled: int
     tables: list[np.ndarray]
     weights: np.ndarray
 
     def codes(self, text: str) -> np.ndarray:
         points = np.frombuffer(text.lower().encode("utf-32-le", "replace"), dtype=np.uint32)
-        return self.classes[np.minimum(points, len(self.classes) - 1)]
+        symbols = self.classes[points]
+        rare = symbols >= self.width
+        if rare.any():
+            sizes = np.where(rare, self.spelled, 1)
+            place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            symbols, rare = np.repeat(symbols, sizes), np.repeat(rare, sizes)
+            symbols = np.where(rare, self.digit + (symbols - self.width) // DIGITS ** place % DIGITS, symbols)
+        return symbols.astype(np.uint8)
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """The language of every text and how far ahead it is (0 to 1)."""
@@ -99,20 +113,30 @@ class Model:
         return names, scores
 
 
-def build(samples: dict[str, list[str]], most_classes: int = 120) -> Model:
-    """A model from texts of each language. Letters beyond the ``most_classes``
-    most frequent ones count as one that nothing matches."""
+@lru_cache(maxsize=1)
+def _kinds() -> np.ndarray:
+    """The symbol of every code point before any letter is known."""
+    return np.array([_OTHER if chr(c).isalpha() else _GAP for c in range(0x110000)], dtype=np.int32)
+
+
+def build(samples: dict[str, list[str]], own_symbols: int = 120) -> Model:
+    """A model from texts of each language. The ``own_symbols`` most frequent letters
+    have a symbol each; all others are spelled with a few, so scripts of thousands of
+    letters are told apart as well."""
     seen: dict[str, int] = {}
     for texts in samples.values():
         for ch in "".join(texts).lower():
-            if ch.isalpha() and ord(ch) < 0xFFFF:
+            if ch.isalpha():
                 seen[ch] = seen.get(ch, 0) + 1
-    letters = sorted(seen, key=lambda ch: (-seen[ch], ch))[:most_classes]
-    classes = np.array([_OTHER if chr(c).isalpha() else _GAP for c in range(0xFFFF)] + [_OTHER], dtype=np.uint8)
+    letters = sorted(seen, key=lambda ch: (-seen[ch], ch))
+    rare = letters[own_symbols:]
+    digit = min(len(letters), own_symbols) + 2
+    width = digit + (DIGITS if rare else 0) + 1
+    classes = _kinds().copy()
     for i, ch in enumerate(letters):
-        classes[ord(ch)] = i + 2
-    width = len(letters) + 3
-    model = Model(sorted(samples), classes, width, [], np.ones(len(samples)))
+        classes[ord(ch)] = i + 2 if i < own_symbols else width + i - own_symbols
+    spelled = next(n for n in range(1, 5) if DIGITS ** n >= len(rare))
+    model = Model(sorted(samples), classes, width, digit, spelled, [], np.ones(len(samples)))
     for k, name in enumerate(model.languages):
         codes = [c for t in samples[name] for c in [*model.codes(t).tolist(), _GAP]]
         step = suffix_automaton([c for i, c in enumerate(codes) if c != _OTHER and (c != _GAP or i and codes[i - 1] != _GAP)])
@@ -141,17 +165,18 @@ def consistent(samples: dict[str, list[str]]) -> dict[str, list[str]]:
 
 
 def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id",
-          most_rows: int = 40, bytes_each: tuple[int, int] = (200, 2_000)) -> Model:
+          most_rows: int = 40, bytes_each: tuple[int, int] = (200, 2_000), most_letters: int = 100_000) -> Model:
     """Learn from at most ``most_rows`` texts a language, those whose ids hash
     lowest, of a size within ``bytes_each`` (any size where a language has none
-    such) and leave out those that contradict the others. Rows with a null text
-    or language are not used."""
+    such, then up to ``most_letters`` of one text) and leave out those that contradict
+    the others. Rows with a null text or language are not used."""
     size = F.octet_length("text")
     rank = Window.partitionBy("lang").orderBy("unfit", "at", "text")
     rows = (docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("at"))
-            .where("text is not null and lang is not null").where(size <= 50 * bytes_each[1])
+            .where("text is not null and lang is not null")
             .withColumn("unfit", ~size.between(*bytes_each)).withColumn("rank", F.row_number().over(rank))
-            .where(F.col("rank") <= most_rows).orderBy("lang", "rank").collect())
+            .where(F.col("rank") <= most_rows).withColumn("text", F.left("text", F.lit(most_letters)))
+            .orderBy("lang", "rank").collect())
     samples: dict[str, list[str]] = {}
     for r in rows:
         if not r["unfit"] or r["rank"] == 1:

@@ -2,8 +2,8 @@
 
 Hand-written rules for hosts and paths decide the addresses they fit. They also
 label these addresses, and FP-growth mines which combinations of address parts
-go with each label. For the other addresses the most confident mined combination
-decides.
+go with each label. Of parts that nearly always come together only one is mined.
+For the other addresses the most confident mined combination decides.
 """
 
 from __future__ import annotations
@@ -14,6 +14,11 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradelake.llm.store import written
+
+#: Least hashes that two parts of addresses must share to count as companions.
+SAMPLES = 4
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -60,14 +65,36 @@ def tokens(url: Column, host: Column, path: Column) -> Column:
     return F.array_sort(F.array_distinct(F.array_compact(F.concat(parts, each("host", own), each("word", words), each("folder", folders)))))
 
 
+def without_companions(labelled: DataFrame) -> DataFrame:
+    """``labelled`` without the parts that nearly always come with a more frequent one.
+
+    The folders of a deep path are such parts. All their combinations would be mined,
+    and would say the same. Two parts are companions if their addresses agree in
+    ``SAMPLES`` least hashes, which is likely only if they have nearly all in common.
+    """
+    sets = written(labelled.groupBy("tokens", "verdict").agg(F.count("*").alias("n")), "labelled")
+    hashes = [F.min(F.xxhash64("tokens", F.lit(k))).alias(f"h{k}") for k in range(SAMPLES)]
+    parts = sets.select("tokens", "n", F.explode("tokens").alias("part")).groupBy("part").agg(F.sum("n").alias("n"), *hashes)
+    kept = parts.groupBy(*(f"h{k}" for k in range(SAMPLES))).agg(F.max(F.struct("n", "part"))["part"].alias("part"), F.lit(1).alias("kept"))
+    left = (sets.select("*", F.explode_outer("tokens").alias("part")).join(kept.select("part", "kept"), "part", "left")
+            .groupBy("tokens", "verdict", "n").agg(F.collect_list(F.when(F.col("kept") == 1, F.col("part"))).alias("kept")))
+    return left.select(F.col("kept").alias("tokens"), "verdict", F.explode(F.array_repeat(F.lit(0), F.col("n").cast("int")))).drop("col")
+
+
 def mined_rules(labelled: DataFrame, support: float, confidence: float) -> DataFrame:
     """(antecedent, verdict, confidence, support) from rows of ``tokens`` and
     ``verdict``. A rule is dropped if one with fewer parts is as confident."""
+    verdict = lambda v: v.startswith("verdict=")
     rows = labelled.select(F.concat("tokens", F.array(F.concat(F.lit("verdict="), "verdict"))).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(rows)
-    rules = (model.associationRules.where(F.col("consequent")[0].startswith("verdict="))
-             .select(F.array_sort("antecedent").alias("antecedent"),
-                     F.substring_index(F.col("consequent")[0], "=", -1).alias("verdict"), "confidence", "support"))
+    found = FPGrowth(itemsCol="items", minSupport=support).fit(rows).freqItemsets
+    # Only rules for a verdict are formed: each set with one, next to the same set without it.
+    alone = found.where(~F.exists("items", verdict)).select(F.array_sort("items").alias("antecedent"), F.col("freq").alias("all"))
+    rules = (found.where(F.exists("items", verdict) & (F.size("items") > 1))
+             .select(F.array_sort(F.filter("items", lambda v: ~verdict(v))).alias("antecedent"),
+                     F.substring_index(F.filter("items", verdict)[0], "=", -1).alias("verdict"), "freq")
+             .join(alone, "antecedent").withColumn("confidence", F.col("freq") / F.col("all")).where(F.col("confidence") >= confidence)
+             .select("antecedent", "verdict", "confidence", (F.col("freq") / F.lit(max(rows.count(), 1))).alias("support")))
+    rules = written(rules, "url-rules")
     part = F.posexplode("antecedent").alias("i", "left_out")
     shorter = (rules.select("*", part)
                .select("antecedent", "confidence", F.array_remove("antecedent", F.col("left_out")).alias("shorter"))
@@ -102,7 +129,7 @@ def filtered(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url_c
             .withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules))
             .withColumn("tokens", tokens(F.coalesce(url, F.lit("")), F.col("host"), F.col("path"))))
     labelled = rows.where("fit is not null").select("tokens", "fit.verdict")
-    mined = judged_by(mined_rules(labelled, support, confidence), rows.where("fit is null"))
+    mined = judged_by(mined_rules(without_companions(labelled), support, confidence), rows.where("fit is null"))
     return (rows.join(mined, "tokens", "left")
             .select(F.col("id").alias(id_col), "host", "path", F.col("fit.rule").alias("rule"),
                     F.coalesce("fit.verdict", "mined", F.lit(default)).alias("verdict")))
