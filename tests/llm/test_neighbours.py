@@ -62,3 +62,20 @@ def test_few_candidates_and_empty_tables(spark):
     assert result(neighbours.nearest(table, table.where("vec_id % 20 = 0"))) == brute_force(rows, [0, 20])
     assert neighbours.nearest(table.limit(0), table.limit(0)).count() == 0
     assert neighbours.nearest(table.limit(1), table.limit(1)).count() == 0
+
+
+def test_recall_on_random_vectors_of_varied_length(spark):
+    """Made-up vectors, enough to fill a shard, with lengths that differ up to a hundredfold."""
+    rng = np.random.default_rng(5)
+    vectors = (rng.normal(size=(8_192, 32)) * np.exp(rng.normal(size=(8_192, 1)))).astype(np.float32)
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = result(neighbours.nearest(table, table.where("vec_id % 50 = 0")))
+    assert recall(got, brute_force(rows, list(range(0, 8_192, 50)))) >= 0.9
+
+
+def test_ties_go_to_the_smaller_ids(spark):
+    """Made-up vectors with one and the same score for the query."""
+    rows = [(0, [1.0, 0.0])] + [(i, [0.5, i / 1000]) for i in range(100, 0, -1)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    assert [i for i, _ in result(neighbours.nearest(table, table.where("vec_id = 0")))[0]] == list(range(1, 21))

@@ -1,6 +1,6 @@
 """Approximate nearest neighbours by inner product.
 
-Distinct vectors are dealt over shards of bounded size. Each shard is a
+Distinct vectors are dealt over shards of bounded size and of about one vector length. Each shard is a
 hierarchical navigable small-world graph, kept as flat arrays of neighbour
 numbers. Queries go to every shard in blocks and walk its graph side by side; the
 shards' results are merged.
@@ -164,7 +164,7 @@ def _found(table: pa.Table, few: int, width: int) -> pa.Table:
         near = search(even, layers, unit[i:i + _BLOCK], width)
         exact = np.einsum("qkd,qd->qk", vectors[near].astype(np.float64), queries[i:i + _BLOCK].astype(np.float64))
         exact[near < 0] = -np.inf
-        best = np.argsort(-exact, axis=1, kind="stable")[:, :few]
+        best = np.lexsort((keys[near], -exact), axis=1)[:, :few]
         exact, near = np.take_along_axis(exact, best, axis=1), np.take_along_axis(near, best, axis=1)
         a, b = np.nonzero(near >= 0)
         out.append((np.array(row["ids"])[i + a], keys[near[a, b]], exact[a, b]))
@@ -193,10 +193,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, few: int = 20, id_col: str =
     rows = usable(vectors).distinct().withColumn("n", F.row_number().over(order)).where(F.col("n") <= few + 1)
     places = written(rows.groupBy("v").agg(F.min("id").alias("key"), F.array_sort(F.collect_list("id")).alias("ids"))
                      .withColumn("dim", F.size("v")), "distinct-vectors")
-    counts = places.groupBy("dim").agg(F.ceil(F.count("*") / shard_rows).cast("int").alias("shards"))
-    dealt = (places.join(F.broadcast(counts), "dim")
-             .select("dim", F.pmod(F.xxhash64("key"), F.col("shards")).cast("int").alias("shard"), "key", "v"))
-    kind = "dim int, shard int, vectors binary, keys binary, members array<binary>, links array<binary>"
+    # Vectors of about one length share a shard: its added coordinate is then small.
+    length = F.aggregate("v", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
+    sized = places.withColumn("size", F.floor(F.log2(length)).cast("long"))
+    counts = sized.groupBy("dim", "size").agg(F.ceil(F.count("*") / shard_rows).cast("long").alias("shards"))
+    first = F.col("size") * (1 << 32)
+    dealt = (sized.join(F.broadcast(counts), ["dim", "size"])
+             .select("dim", (first + F.pmod(F.xxhash64("key"), F.col("shards"))).alias("shard"), "key", "v"))
+    kind = "dim int, shard long, vectors binary, keys binary, members array<binary>, links array<binary>"
     index = written(dealt.groupBy("dim", "shard").applyInArrow(_index, kind), "vector-index")
 
     asked = usable(queries).dropDuplicates(["id"]).withColumn("dim", F.size("v"))
@@ -205,7 +209,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, few: int = 20, id_col: str =
              .agg(F.sort_array(F.collect_list(F.struct("id", "v"))).alias("q"))
              .select("dim", "block", F.col("q.id").alias("ids"), F.col("q.v").alias("queries")))
     asked = (asked.join(F.broadcast(counts), "dim")
-             .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1))).drop("shards"))
+             .withColumn("shard", F.explode(F.sequence(first, first + F.col("shards") - 1))).drop("shards", "size"))
     found = (asked.join(index, ["dim", "shard"]).groupBy("dim", "shard", "block")
              .applyInArrow(lambda t: _found(t, few + 1, max(width, few + 1)), "query long, key long, score double"))
     best = Window.partitionBy("query").orderBy(F.desc("score"), "id")
