@@ -101,7 +101,7 @@ def hashed_words(texts: pa.Array, kinds: np.ndarray = SOLID) -> tuple[np.ndarray
     return hash_spans(data, starts, ends), np.searchsorted(starts, bounds)
 
 
-def by_bytes(batch: pa.RecordBatch, column: str, most: int = 8 * CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+def by_bytes(batch: pa.RecordBatch, column: str, most: int = 3 * CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of a batch that hold about ``most`` bytes of text each."""
     texts = batch.column(batch.schema.get_field_index(column)).cast(pa.large_string())
     if not len(texts):
