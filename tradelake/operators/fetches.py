@@ -88,6 +88,20 @@ def current_fetches(meta: DataFrame, fetches: DataFrame | None = None) -> DataFr
                        "b.pages", "b.total_count")
 
 
+def fetch_ranks(meta: DataFrame) -> DataFrame:
+    """One row per fetch and cell it names: is it ``outranked`` by the cell's current fetch?
+
+    An outranked fetch is used by no current result, complete or not, unless a response
+    with a later fetch time joins it.
+    """
+    fetches = fetch_status(meta)
+    current = current_fetches(meta, fetches).select(F.col("request_code").alias("code"), "deal_month",
+                                                    _latest("fetched_at", "fetch_id").alias("top"))
+    below = F.coalesce(_latest("fetched_at", "fetch_id") < F.col("top"), F.lit(False))
+    return fetches.join(current, ["code", "deal_month"], "left").select("code", "deal_month", "fetch_id",
+                                                                        below.alias("outranked"))
+
+
 def page_responses(meta: DataFrame) -> DataFrame:
     """For each usable page of a fetch, the response that stands for it.
 

@@ -4,24 +4,26 @@ Landed responses are read as a file stream with a declared schema and
 processed in micro-batches (``foreachBatch``). Each batch
 
 1. records the envelope metadata of responses not seen before (landed copies
-   are skipped) in ``state/meta`` and their parsed items in ``state/items``,
-   both partitioned by deal month and batch id, so a replayed batch rewrites
-   exactly its own files and later reads touch only the batch's months;
+   are skipped) in ``state/meta``;
 2. works out again the current complete fetch of every cell the batch touched, from
    all metadata seen so far, so an older fetch landing after a newer one
    changes nothing;
-3. rewrites the touched cells in three tables partitioned by deal month:
-   ``trades``, ``quarantine`` and ``cell_totals``. A touched month is rebuilt
-   from its untouched cells' rows and the touched cells' new rows and swapped
-   in with a dynamic partition overwrite, so a batch writes one file per
-   touched month rather than one per cell. A cell whose current fetch has no
-   items gets a marker row, so a month can be emptied too.
-
-Progress is checkpointed by Structured Streaming; because every write of a
-batch is an overwrite of partitions derived from that batch's input and the
-state before it, a restart after any failure neither loses nor repeats rows.
-Every state read is a partition-pruned read of the batch's deal months, so a
-batch costs what it touches, not the whole history.
+3. keeps in ``state/items`` the parsed items of the touched cells' current fetches and of
+   those that may still become current, and lets go of the items of outranked fetches,
+   so polling a cell again and again does not make this table grow;
+4. replaces the touched cells' rows in ``trades``, ``quarantine`` and ``cell_totals``. A
+   cell whose current fetch has no items gets a marker row, so a month can be emptied too.
+
+A late page can lift an outranked fetch above the current one. Its earlier pages are then
+parsed again from the landing folder, which is the only case that reads it a second time.
+``state/meta`` keeps one short row for every response, by which copies and late pages are
+recognised.
+
+All tables are partitioned by deal month, and a batch reads and rewrites only its own
+months. A month is staged as a whole next to its table before its partition is replaced. A
+large month is written by several tasks. Every rewrite gives the same rows when a batch is
+replayed, and a stage that a stop left complete is used as it is, so a restart after any
+failure neither loses nor repeats rows.
 """
 
 from __future__ import annotations
@@ -36,6 +38,7 @@ from pyspark.sql import functions as F
 from tradelake.operators import fetches as FX
 from tradelake.operators import trades as TR
 from tradelake.plans.refresh import grid_cells
+from tradelake.plans.workspace import path_exists
 from tradelake.sources.responses import item_records, with_envelope
 from tradelake.sources.tables import API_RESPONSES, TRADES, spread
 
@@ -74,7 +77,6 @@ class IngestPaths:
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """A state table, or None before its first write. Partition values are
     read back as text ('202301' stays a month label, not a number)."""
-    from tradelake.plans.workspace import path_exists
     if not path_exists(spark, path):
         return None
     df = spark.read.parquet(path)
@@ -83,11 +85,11 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     return df
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace exactly the partitions present in ``df``; rows are first
-    clustered by partition so each partition gets one writer and one file."""
-    (df.repartition(*partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+def _overwrite_months(df: DataFrame, path: str) -> None:
+    """Replace exactly the months present in ``df``. Small months share a writer and
+    large ones get several, by the size of their rows."""
+    (df.hint("rebalance", "deal_month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("deal_month").parquet(path))
 
 
 def _delete(spark: SparkSession, path: str) -> None:
@@ -97,53 +99,50 @@ def _delete(spark: SparkSession, path: str) -> None:
 
 
 class IncrementalIngest:
-    """The per-batch logic of the incremental ingest for one city's grid."""
+    """The per-batch logic of the incremental ingest for one city's grid.
 
-    def __init__(self, spark: SparkSession, codes: DataFrame, root: str, *, city: str = "서울특별시",
+    ``landed`` reads all responses landed so far.
+    """
+
+    def __init__(self, spark: SparkSession, landed: DataFrame, codes: DataFrame, root: str, *, city: str = "서울특별시",
                  start_year: int = 2023, as_of: dt.date | str | None = None, missing_tag: str = "null_row",
                  bad_value: str = "null_row"):
         self.spark = spark
+        self.landed = landed
         self.paths = IngestPaths(root.rstrip("/"))
         self.grid = grid_cells(codes, city, start_year, as_of or dt.date.today()).select(
             F.col("district_code").alias("request_code"), "deal_month", "district")
         self.missing_tag, self.bad_value = missing_tag, bad_value
 
     # -- state ---------------------------------------------------------------
-    def _state(self, path: str, batch_id: int, before: bool, months: list[str]) -> DataFrame | None:
-        """State rows of the given months written by earlier batches (and by
-        this one unless ``before``); both are partition filters, so only those
-        folders are read."""
+    def _stored(self, path: str, months: list[str]) -> DataFrame | None:
+        """The rows of the given months; only their folders are read."""
         df = _read_or_none(self.spark, path)
-        if df is None:
-            return None
-        batches = F.col("batch_id") < batch_id if before else F.col("batch_id") <= batch_id
-        return df.where(F.col("deal_month").isin(months) & batches)
-
-    def _rewrite_cells(self, rows: DataFrame, path: str, touched: DataFrame, batch_id: int,
-                       months: list[str]) -> None:
-        """Replace the rows of the touched cells in a table partitioned by month.
-
-        Each touched month is rebuilt from its untouched cells' current rows
-        and the touched cells' new rows, staged next to the table (a table
-        cannot be overwritten while it is read), then swapped in with a
-        dynamic partition overwrite. A replay of the batch rebuilds the same
-        months from the same inputs.
-        """
-        spark = self.spark
-        old = _read_or_none(spark, path)
-        if old is None:
-            # nothing to carry over yet, so no staging is needed
-            _overwrite_partitions(rows, path, ["deal_month"])
+        return None if df is None else df.where(F.col("deal_month").isin(months))
+
+    def _replace_months(self, rows: DataFrame, path: str, batch_id: int) -> None:
+        """Make ``rows`` the only rows of their months. They may be derived from the
+        table itself, so they are staged first."""
+        if not path_exists(self.spark, path):
+            _overwrite_months(rows, path)
             return
-        keep = old.where(F.col("deal_month").isin(months)).join(touched, CELL, "left_anti")
-        merged = keep.unionByName(rows)
         stage = f"{self.paths.root}/_staging/{path.rsplit('/', 1)[-1]}/{batch_id}"
-        merged.repartition("deal_month").write.mode("overwrite").parquet(stage)
-        _overwrite_partitions(spark.read.parquet(stage), path, ["deal_month"])
-        _delete(spark, stage)
+        if path_exists(self.spark, f"{stage}/_SUCCESS"):
+            # An earlier run stopped while it replaced months; some may be missing now.
+            _overwrite_months(self.spark.read.schema(rows.schema).parquet(stage), path)
+            return
+        rows.write.mode("overwrite").parquet(stage)
+        _overwrite_months(self.spark.read.schema(rows.schema).parquet(stage), path)
+        _delete(self.spark, stage)
+
+    def _replace_cells(self, rows: DataFrame, path: str, touched: DataFrame, batch_id: int, months: list[str]) -> None:
+        """Replace the rows of the touched cells, keeping those of their months' other cells."""
+        old = self._stored(path, months)
+        if old is not None:
+            rows = old.join(touched, CELL, "left_anti").unionByName(rows)
+        self._replace_months(rows, path, batch_id)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
         batch = spread(batch, "response_id")
         meta = (with_envelope(batch).withColumn("code", FX.cell_code(F.col("request_code")))
                 .select(*FX.META_COLUMNS).dropDuplicates(["response_id"])
@@ -161,57 +160,63 @@ class IncrementalIngest:
             meta.unpersist()
 
     def _process(self, batch: DataFrame, meta: DataFrame, months: list[str], batch_id: int) -> None:
-        spark = self.spark
-        seen = self._state(self.paths.meta, batch_id, True, months)
+        seen = self._stored(self.paths.meta, months)
+        meta = meta.withColumn("batch_id", F.lit(batch_id).cast("long"))
         if seen is not None:
-            meta = meta.join(seen.select("response_id"), "response_id", "left_anti")
-        _overwrite_partitions(meta.withColumn("batch_id", F.lit(batch_id)), self.paths.meta,
-                              ["deal_month", "batch_id"])
-        written = self._state(self.paths.meta, batch_id, False, months)
-        if written is None:
-            return
-        new_meta = written.where(F.col("batch_id") == batch_id)
-
-        bodies = (batch.select("response_id", "body")
-                  .join(new_meta.where("usable").select("response_id", F.col("code").alias("request_code"),
-                                                        "deal_month"), "response_id")
-                  .dropDuplicates(["response_id"]))
-        items = TR.with_parse_status(item_records(bodies, keep=["response_id", *CELL], with_xml=True))
-        # the raw element text is kept only where the quarantine needs it
-        items = items.select("response_id", "item_no", *CELL, "parse_status", "field",
-                             F.when(F.col("parse_status") != "ok", F.col("item_xml")).alias("item_xml"),
-                             *TR.typed_columns(F.lit(True)))
-        _overwrite_partitions(items.withColumn("batch_id", F.lit(batch_id)), self.paths.items,
-                              ["deal_month", "batch_id"])
-
-        touched = new_meta.select(F.col("code").alias("request_code"), "deal_month").distinct()
-        all_meta = written
-        cell_meta = all_meta.join(touched.withColumnRenamed("request_code", "code"), ["code", "deal_month"],
-                                  "left_semi")
-        current = FX.current_fetches(cell_meta).join(self.grid, CELL)
-        pages = FX.fetch_pages(cell_meta, current).select("response_id", *CELL, "district")
-        stored = self._state(self.paths.items, batch_id, False, months)
+            # A replayed batch finds its own rows here, and writes them again.
+            seen = seen.where(F.col("batch_id") < batch_id)
+            meta = seen.unionByName(meta.join(seen.select("response_id"), "response_id", "left_anti"))
+        self._replace_months(meta, self.paths.meta, batch_id)
+
+        meta = self._stored(self.paths.meta, months)
+        touched = meta.where(F.col("batch_id") == batch_id).select(F.col("code").alias("request_code"), "deal_month").distinct()
+        meta = meta.join(touched.withColumnRenamed("request_code", "code"), ["code", "deal_month"], "left_semi")
+        self._replace_cells(self._items(batch, meta, months, batch_id), self.paths.items, touched, batch_id, months)
+
+        current = FX.current_fetches(meta).join(self.grid, CELL)
+        pages = FX.fetch_pages(meta, current).select("response_id", *CELL, "district")
+        # These items feed three outputs, so they are kept for the batch.
+        items = self._stored(self.paths.items, months).join(pages, ["response_id", *CELL]).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._publish(items, touched, batch_id, months)
+        finally:
+            items.unpersist()
+
+    def _items(self, batch: DataFrame, meta: DataFrame, months: list[str], batch_id: int) -> DataFrame:
+        """The items of the cells' fetches that are current or may become so."""
+        fetch = ["code", "deal_month", "fetch_id"]
+        useful = meta.where("usable").join(FX.fetch_ranks(meta).where("not outranked"), fetch, "left_semi")
+        new = useful.where(F.col("batch_id") == batch_id)
+        parsed = _parsed(batch, new)
+        stored = self._stored(self.paths.items, months)
         if stored is None:
-            stored = spark.createDataFrame([], items.schema)
-        # each response's items are stored once: seen responses are skipped above;
-        # the touched cells' items feed three outputs, so they are kept for the batch
-        cell_items = stored.join(pages, ["response_id", *CELL]).persist(StorageLevel.MEMORY_AND_DISK)
-
+            return parsed
+        earlier = F.col("batch_id") < batch_id
+        let_go = FX.fetch_ranks(meta.where(earlier)).where("outranked")
+        held = useful.where(earlier).join(let_go, fetch, "left_anti")
+        rows = stored.join(held.select("response_id"), "response_id", "left_semi").unionByName(parsed)
+        risen = useful.where(earlier).join(let_go, fetch, "left_semi")
+        if risen.isEmpty():
+            return rows
+        return rows.unionByName(_parsed(self.landed.where(F.col("deal_month").isin(months)), risen))
+
+    def _publish(self, items: DataFrame, touched: DataFrame, batch_id: int, months: list[str]) -> None:
+        """Replace the touched cells' rows in the three result tables."""
         markers = touched.join(self.grid, CELL)
-        rows = _with_cell(apply_policies_keyed(cell_items, self.missing_tag, self.bad_value))
+        rows = _with_cell(apply_policies_keyed(items, self.missing_tag, self.bad_value))
         marker_rows = markers.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in TRADES.fields
                                        if f.name != "district"], "district", *CELL)
         trades = (rows.withColumn("is_marker", F.lit(False))
                   .unionByName(marker_rows.withColumn("is_marker", F.lit(True))))
-        self._rewrite_cells(trades, self.paths.trades, touched, batch_id, months)
+        self._replace_cells(trades, self.paths.trades, touched, batch_id, months)
 
-        bad = cell_items.where(F.col("parse_status") != "ok").select(
+        bad = items.where(F.col("parse_status") != "ok").select(
             "response_id", "item_no", *CELL, "parse_status", "field", "item_xml", F.lit(False).alias("is_marker"))
         bad_markers = touched.select(F.lit(None).cast("long").alias("response_id"),
                                      F.lit(None).cast("int").alias("item_no"), *CELL,
                                      *[F.lit(None).cast("string").alias(c) for c in
                                        ("parse_status", "field", "item_xml")], F.lit(True).alias("is_marker"))
-        self._rewrite_cells(bad.unionByName(bad_markers), self.paths.quarantine, touched, batch_id, months)
+        self._replace_cells(bad.unionByName(bad_markers), self.paths.quarantine, touched, batch_id, months)
 
         totals = (rows.where(F.col("deal_date").isNotNull())
                   .groupBy(*CELL, "district", F.trunc("deal_date", "month").alias("month"))
@@ -220,8 +225,7 @@ class IncrementalIngest:
         total_markers = touched.select(*CELL, F.lit(None).cast("string").alias("district"),
                                        F.lit(None).cast("date").alias("month"), F.lit(None).cast("long").alias("n"),
                                        F.lit(None).cast("long").alias("total"), F.lit(True).alias("is_marker"))
-        self._rewrite_cells(totals.unionByName(total_markers), self.paths.cell_totals, touched, batch_id, months)
-        cell_items.unpersist()
+        self._replace_cells(totals.unionByName(total_markers), self.paths.cell_totals, touched, batch_id, months)
 
     # -- results -------------------------------------------------------------
     def trades(self) -> DataFrame:
@@ -248,6 +252,18 @@ class IncrementalIngest:
                 .agg(F.sum("n").cast("long").alias("n"), F.sum("total").cast("long").alias("total")))
 
 
+def _parsed(responses: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The typed items of the wanted responses, one copy of each."""
+    bodies = (responses.select("response_id", "body")
+              .join(wanted.select("response_id", F.col("code").alias("request_code"), "deal_month"), "response_id")
+              .dropDuplicates(["response_id"]))
+    items = TR.with_parse_status(item_records(bodies, keep=["response_id", *CELL], with_xml=True))
+    # the raw element text is kept only where the quarantine needs it
+    return items.select("response_id", "item_no", *CELL, "parse_status", "field",
+                        F.when(F.col("parse_status") != "ok", F.col("item_xml")).alias("item_xml"),
+                        *TR.typed_columns(F.lit(True)))
+
+
 def apply_policies_keyed(rows: DataFrame, missing_tag: str, bad_value: str) -> DataFrame:
     """Like ``refresh.apply_policies`` but keeping the cell keys."""
     status = F.col("parse_status")
@@ -275,12 +291,12 @@ def run_incremental_ingest(spark: SparkSession, landing_path: str, codes: DataFr
     Reuses the checkpoint under ``root`` (or ``checkpoint``), so a later call
     continues where the previous one stopped.
     """
-    ingest = IncrementalIngest(spark, codes, root, city=city, start_year=start_year, as_of=as_of)
-    reader = spark.readStream.schema(API_RESPONSES)
+    named = {"pathGlobFilter": file_glob} if file_glob else {}
+    ingest = IncrementalIngest(spark, spark.read.schema(API_RESPONSES).options(**named).parquet(landing_path), codes, root,
+                               city=city, start_year=start_year, as_of=as_of)
+    reader = spark.readStream.schema(API_RESPONSES).options(**named)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     stream = reader.parquet(landing_path)
     query = (stream.writeStream
              .foreachBatch(ingest.process)
