@@ -63,9 +63,12 @@ def test_small_payloads_can_stay_whole_and_empty_tables_give_nothing(spark, scra
     assert warc.read_archives(spark, f"{scratch}/warc-none").count() == 0
 
 
-def test_reading_stops_where_the_chain_breaks(spark, scratch):
-    """A made-up archive whose second record is cut short."""
+@pytest.mark.parametrize("length", [200, 20, 9_000])
+def test_a_torn_record_is_reported_without_what_follows_it(spark, scratch, length):
+    """A made-up archive whose second record is shorter than its header says."""
     one = "WARC/1.0\r\nWARC-Type: metadata\r\nWARC-Record-ID: <a>\r\nContent-Length: 2\r\n\r\nhi"
-    torn = one.replace("<a>", "<b>").replace("Length: 2", "Length: 200")
-    spark.createDataFrame([(one,), (torn,), (one,)], "value string").coalesce(1).write.option("lineSep", "\r\n\r\n").text(f"{scratch}/warc-torn")
-    assert [r["record_id"] for r in warc.read_archives(spark, f"{scratch}/warc-torn").collect()][:1] == ["<a>"]
+    torn = one.replace("<a>", "<b>").replace("Length: 2", f"Length: {length}")
+    path = f"{scratch}/warc-torn-{length}"
+    spark.createDataFrame([(x,) for x in (one, torn, one, one, one)], "value string").coalesce(1).write.option("lineSep", "\r\n\r\n").text(path)
+    got = warc.read_archives(spark, path).select("record_id", "torn", "payload").collect()
+    assert sorted((r[0], r[1], r[2] and bytes(r[2])) for r in got) == [("<a>", False, b"hi"), ("<b>", True, None)]

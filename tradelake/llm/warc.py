@@ -26,7 +26,7 @@ from tradelake.llm.store import written
 MAGIC = "WARC/1."
 _PLACE = "file string, split long, at long, next long, records long, size long"
 _RECORD = ("record_id string, record_type string, refers_to string, target_uri string, payload_digest string, "
-           "payload_bytes long, payload binary")
+           "payload_bytes long, payload binary, torn boolean")
 
 
 def base32_sha1(payload: Column) -> Column:
@@ -198,11 +198,13 @@ def _stitched(parts: pd.DataFrame) -> pd.DataFrame:
 
 
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Records, as (file, at, data) without the magic, to their fields."""
+    """Records, as (need, data) without the magic, to their fields. A whole record is
+    followed by line ends and then by the next record or the file's end."""
     for batch in batches:
         rows = []
-        for data in batch.column(2):
+        for need, data in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
             data = data.as_py()
+            torn = len(data) < need - 4 or bool(data[need - 4:].strip(b"\r\n"))
             head, _, rest = data.partition(b"\r\n\r\n")
             fields = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in head.decode("utf-8", "replace").split("\r\n")[1:])}
             block = rest[:int(fields["content-length"])]
@@ -213,9 +215,9 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             revisit = fields.get("warc-type") == "revisit"
             rows.append((fields.get("warc-record-id"), fields.get("warc-type"), fields.get("warc-refers-to"), fields.get("warc-target-uri"),
                          fields.get("warc-payload-digest", "").removeprefix("sha1:") or None,
-                         int(stated[1]) if revisit and stated else len(payload), None if revisit else payload))
+                         None if torn else int(stated[1]) if revisit and stated else len(payload), None if revisit or torn else payload, torn))
         if rows:
-            kinds = [*[pa.string()] * 5, pa.int64(), pa.binary()]
+            kinds = [*[pa.string()] * 5, pa.int64(), pa.binary(), pa.bool_()]
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)],
                                              names=[x.split()[0] for x in _RECORD.split(", ")])
 
@@ -224,7 +226,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The records of the WARC files under ``path``, with their payloads.
 
     A revisit has a null payload and the size of the page it refers to. Reading a
-    file ends where its chain of records breaks. The driver holds one row for each
+    file ends where its chain of records breaks. The record there, which was cut short or
+    states a wrong length, is ``torn``: it has its header's fields, but no payload or size. The driver holds one row for each
     file split, and no content.
     """
     cuts = _cuts(spark, path)
@@ -243,4 +246,4 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         lacking = "need is null or length(data) < need - 4"
         torn = records.where(lacking).groupBy("file").applyInPandas(_stitched, records.schema)
         records = records.where(f"not ({lacking})").unionByName(torn)
-    return records.select("file", "at", "data").mapInArrow(_parsed, _RECORD)
+    return records.select("need", "data").mapInArrow(_parsed, _RECORD)
