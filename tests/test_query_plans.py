@@ -44,3 +44,9 @@ def test_chart_filters_reach_the_scan(spark, sf_tiny):
 def test_no_python_in_job_plans(spark, sf_tiny, name):
     plan = plan_text(getattr(jobs, name)(spark, sf_tiny))
     assert not any(node in plan for node in PYTHON_NODES), plan
+
+
+@pytest.mark.parametrize("name", ["xml_items", "parse_trades"])
+def test_no_body_is_shuffled_to_drop_copies(spark, sf_tiny, name):
+    plan = plan_text(getattr(jobs, name)(spark, sf_tiny))
+    assert "HashAggregate" not in plan and "SortAggregate" not in plan, plan

@@ -10,6 +10,7 @@ write into the session's run folder (see ``plans.workspace``).
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from tradelake.operators import series as S
 from tradelake.operators import stats as ST
 from tradelake.operators import trades as TR
 from tradelake.sources.responses import CANCEL_TAGS
-from tradelake.sources.tables import read_responses, read_table
+from tradelake.sources.tables import read_responses, read_table, spread
 
 CITY = "서울특별시"  # Seoul, the city the ingest covers by default
 START_YEAR = 2023
@@ -106,6 +107,11 @@ def _responses(spark, tables_dir):
     return read_responses(spark, tables_dir)
 
 
+def _single_responses(spark, tables_dir):
+    """The landed responses without copies, spread over all cores for parsing."""
+    return spread(FX.without_copies(read_table(spark, tables_dir, "api_responses")), "response_id")
+
+
 def _kept(meta: DataFrame) -> DataFrame:
     """Per-response metadata (no bodies) read by more than one branch of a
     job: cached so that every envelope is parsed once."""
@@ -120,7 +126,7 @@ def current_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ok_responses(spark: SparkSession, tables_dir: str, failures_dir: str | None = None) -> DataFrame:
     """Responses with HTTP status 200; the others are written to a failure table."""
     from tradelake.plans.workspace import new_dir
-    ok, failed = FX.split_by_status(_responses(spark, tables_dir))
+    ok, failed = FX.split_by_status(_single_responses(spark, tables_dir))
     failed.write.mode("overwrite").parquet(failures_dir or new_dir(spark, "failed_responses"))
     return ok.select("response_id", "fetch_id", "request_code", "deal_month", "page", "fetched_at", "body")
 
@@ -132,12 +138,12 @@ def fetch_failure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def xml_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One record per item of every usable response, with the raw tag texts."""
-    return FX.usable_items(_responses(spark, tables_dir))
+    return FX.usable_items(_single_responses(spark, tables_dir))
 
 
 def parse_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every usable item typed into a trade record with its parse status."""
-    return TR.parse_trades(FX.usable_items(_responses(spark, tables_dir)))
+    return TR.parse_trades(FX.usable_items(_single_responses(spark, tables_dir)))
 
 
 def quarantine_items(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,7 +157,7 @@ def quarantine_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cancelled_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current sales flagged as cancelled, with the cancellation date."""
     items = FX.current_items(_responses(spark, tables_dir), extra_tags=CANCEL_TAGS)
-    flagged = items.where(F.regexp_replace(F.col("cancel_flag_txt"), r"^\s+|\s+$", "") == "O")
+    flagged = items.where(TR.is_cancelled(F.col("cancel_flag_txt")))
     typed = TR.parse_trades(flagged, keep=["response_id", "item_no", "request_code", "deal_month",
                                            "cancel_date_txt"])
     return typed.select("response_id", "item_no", "request_code", "deal_month", "deal_date", "amount",
@@ -211,6 +217,45 @@ def stale_cells(spark: SparkSession, tables_dir: str, city: str = CITY, start_ye
             .select("district_code", "deal_month", "district", "fetch_id", "fetched_at", "window_end"))
 
 
+def landing_retention(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
+    """Move responses that newer complete fetches supersede to an archive table; returns
+    those that stay. Both tables are in ``database``, or in a new one."""
+    from tradelake.plans.retention import shrink_landing
+    from tradelake.plans.workspace import ensure_database
+    database = database or f"landing_{uuid.uuid4().hex[:12]}"
+    ensure_database(spark, database)
+    responses = FX.without_copies(read_table(spark, tables_dir, "api_responses"))
+    return shrink_landing(spark, responses, f"{database}.api_responses", f"{database}.superseded_responses")
+
+
+# ---------------------------------------------------------------- apartment complexes
+
+def _current_sales(spark, tables_dir) -> DataFrame:
+    """Current items that parse, with whether and when each sale was cancelled."""
+    items = FX.current_items(_responses(spark, tables_dir), extra_tags=CANCEL_TAGS)
+    typed = TR.parse_trades(items, keep=["response_id", "item_no", "cancel_flag_txt", "cancel_date_txt"])
+    cancelled = F.coalesce(TR.is_cancelled(F.col("cancel_flag_txt")), F.lit(False))
+    return typed.where("parse_status = 'ok'").select(
+        "response_id", "item_no", *TR.TYPED_COLUMNS, cancelled.alias("cancelled"),
+        F.when(cancelled, TR.cancel_date(F.col("cancel_date_txt"))).alias("cancel_date"))
+
+
+def complex_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every spelling of every apartment complex, with the complex's most used one."""
+    from tradelake.operators.complexes import registry
+    return registry(_current_sales(spark, tables_dir))
+
+
+def record_high_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales above every earlier price of the same flat type, and whether they were
+    cancelled later, a known sign of talked-up prices."""
+    from tradelake.operators.complexes import record_highs
+    from tradelake.plans.workspace import materialized
+    return record_highs(materialized(_current_sales(spark, tables_dir), "current-sales")).select(
+        "response_id", "item_no", "district_code", "apartment", "area_m2", "deal_date", "amount", "previous_high",
+        "cancelled", "cancel_date")
+
+
 # ---------------------------------------------------------------- warehouse table
 
 def _ledger(spark, tables_dir):
@@ -506,7 +551,6 @@ def _ingest(spark, tables_dir, city, start_year, as_of, root):
     from tradelake.plans.workspace import checkpoint_dir, is_folder
     from tradelake.sources.tables import table_path
     from tradelake.streaming.ingest import run_incremental_ingest
-    import uuid
     landed = table_path(tables_dir, "api_responses")
     # A file stream reads folders, so a table held in one file is picked out of its folder.
     folder, only = (landed, None) if is_folder(spark, landed) else landed.rsplit("/", 1)

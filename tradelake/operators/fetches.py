@@ -18,10 +18,10 @@ does not skew it.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradelake.plans.workspace import materialized
 from tradelake.sources.responses import cell_code, item_records, item_texts, with_envelope
 
 META_COLUMNS = ["response_id", "fetch_id", "request_code", "code", "deal_month", "page", "num_rows",
@@ -102,6 +102,12 @@ def fetch_ranks(meta: DataFrame) -> DataFrame:
                                                                         below.alias("outranked"))
 
 
+def superseded_fetches(meta: DataFrame) -> DataFrame:
+    """Ids of the fetches that are outranked in every cell they name."""
+    return (fetch_ranks(meta).groupBy("fetch_id").agg(F.bool_and("outranked").alias("superseded"))
+            .where("superseded").select("fetch_id"))
+
+
 def page_responses(meta: DataFrame) -> DataFrame:
     """For each usable page of a fetch, the response that stands for it.
 
@@ -128,18 +134,32 @@ def fetch_pages(meta: DataFrame, fetches: DataFrame) -> DataFrame:
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def join_bounded(big: DataFrame, small: DataFrame, on: list[str] | str,
+def join_bounded(big: DataFrame, small: DataFrame, on: list[str] | str, how: str = "inner",
                  max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Inner join that broadcasts ``small`` only after counting it.
+    """A join that broadcasts ``small`` only after counting it.
 
-    ``small`` is persisted and counted; up to ``max_rows`` rows it is
+    ``small`` is written to shared storage and counted; up to ``max_rows`` rows it is
     broadcast, so ``big`` is filtered where it is read and never shuffled.
     Beyond that the join is a regular shuffle join.
     """
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    small = materialized(small, "joined-rows")
     if small.count() <= max_rows:
-        return big.join(F.broadcast(small), on)
-    return big.join(small, on)
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
+
+
+def without_copies(landed: DataFrame) -> DataFrame:
+    """Responses read from files, one of each ``response_id``.
+
+    Few responses land twice. Their ids are found from the id column alone, and of each
+    the first copy by file and row stays, so no body is shuffled.
+    """
+    placed = landed.withColumn("_at", F.struct("_metadata.file_path", "_metadata.row_index"))
+    ids = placed.select("response_id", "_at")
+    repeated = ids.groupBy("response_id").agg(F.count("*").alias("n")).where("n > 1").select("response_id")
+    first = join_bounded(ids, repeated, "response_id").groupBy("response_id").agg(F.min("_at").alias("_first"))
+    return (join_bounded(placed, first, "response_id", "left").where("_first is null or _at = _first")
+            .select(*landed.columns))
 
 
 def items_of_pages(responses: DataFrame, pages: DataFrame, *, keep: list[str],
@@ -173,11 +193,9 @@ def current_items(responses: DataFrame, *, meta: DataFrame | None = None, with_x
 
 
 def usable_items(responses: DataFrame) -> DataFrame:
-    """Items of every usable response (one copy per ``response_id``), current
-    or not, with the raw tag texts."""
-    usable = (with_envelope(responses).where("usable").select("response_id", "body")
-              .dropDuplicates(["response_id"]))
-    return item_records(usable)
+    """Items of every usable response, current or not, with the raw tag texts.
+    A response that is listed twice gives its items twice (see ``without_copies``)."""
+    return item_records(with_envelope(responses).where("usable").select("response_id", "body"))
 
 
 def failed_responses(meta: DataFrame) -> DataFrame:
@@ -189,11 +207,9 @@ def failed_responses(meta: DataFrame) -> DataFrame:
 
 
 def split_by_status(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split landed responses into HTTP 200 ones and the rest, one row per id."""
-    ok = responses.where(F.col("status") == 200)
-    failed = responses.where(F.col("status").isNull() | (F.col("status") != 200))
-    # Rows with one id are copies, so filtering first keeps the same rows.
-    return ok.dropDuplicates(["response_id"]), failed.dropDuplicates(["response_id"])
+    """Split responses into those with HTTP status 200 and the rest."""
+    ok = F.coalesce(F.col("status") == 200, F.lit(False))
+    return responses.where(ok), responses.where(~ok)
 
 
 def fetch_attempts(meta: DataFrame) -> DataFrame:

@@ -99,6 +99,11 @@ def parse_trades(items: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return staged.select(*keep, "parse_status", *typed_columns(ok))
 
 
+def is_cancelled(flag: Column) -> Column:
+    """Whether a sale's cancellation flag is set (NULL without one)."""
+    return F.regexp_replace(flag, r"^\s+|\s+$", "") == "O"
+
+
 def cancel_date(c: Column) -> Column:
     """A cancellation date written 'yy.MM.dd' (years 2000 to 2099), else NULL."""
     shaped = c.rlike(r"^[0-9]{2}\.[0-9]{2}\.[0-9]{2}$")
