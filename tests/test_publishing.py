@@ -32,7 +32,7 @@ def test_readers_always_find_old_or_new_rows(spark):
         stop.set()
         reader.join()
     assert set(seen) <= {(10 + v, v, v) for v in range(7)} and len(set(seen)) > 1
-    kept = [r["tableName"] for r in spark.sql("SHOW TABLES IN swaps").collect()]
+    kept = [r["tableName"] for r in spark.sql("SHOW TABLES IN swaps").collect() if not r["isTemporary"]]
     assert len(kept) == 2 and "live" in kept
 
 
