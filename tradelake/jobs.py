@@ -29,6 +29,7 @@ from tradelake.sources.tables import read_responses, read_table, spread
 CITY = "서울특별시"  # Seoul, the city the ingest covers by default
 START_YEAR = 2023
 AS_OF = dt.date(2027, 1, 8)
+ESTIMATES_FROM = "2026-01-01"
 CHART_APARTMENT = "두산"
 CHART_FROM = "2024-01-01"
 CHART_TO = "2024-12-31"
@@ -88,6 +89,19 @@ def price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return levels(read_table(spark, tables_dir, "ledger_trades"))
 
 
+def price_estimates(spark: SparkSession, tables_dir: str, split_date=ESTIMATES_FROM) -> DataFrame:
+    """An expected price for every sale from ``split_date`` on, learned from earlier sales."""
+    from tradelake.operators.estimates import price_estimates as estimates
+    return estimates(read_table(spark, tables_dir, "ledger_trades"), split_date).select(
+        "deal_id", "deal_date", "district_code", "dong", "apartment", "area_m2", "floor_no", "amount", "estimate")
+
+
+def area_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly median price per square metre of every city, district and neighbourhood."""
+    from tradelake.operators.areas import area_prices as prices
+    return prices(read_table(spark, tables_dir, "ledger_trades"), read_table(spark, tables_dir, "area_codes"))
+
+
 # ---------------------------------------------------------------- districts
 
 def district_dimension(spark: SparkSession, tables_dir: str, city: str = CITY) -> DataFrame:
@@ -374,6 +388,17 @@ def sheet_to_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return rows
 
 
+def sheets_to_warehouse(spark: SparkSession, tables_dir: str, table: str = "analytics.district_reports") -> DataFrame:
+    """Load the district reports among the exported sheets into a warehouse table.
+
+    Rows that cannot be read go to ``<table>_rejected`` with the reason.
+    """
+    from tradelake.plans.sheet_reports import load_reports
+    from tradelake.plans.workspace import ensure_database
+    ensure_database(spark, table.split(".")[0])
+    return load_reports(spark, read_table(spark, tables_dir, "sheet_grids"), table, f"{table}_rejected")
+
+
 DISTRICT_TOTALS_SQL = ("SELECT district, count(*) AS n, sum(amount) AS total FROM ledger_trades "
                        "GROUP BY district")
 

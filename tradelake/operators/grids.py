@@ -38,6 +38,15 @@ def with_header(grids: DataFrame, tab: str | None = None, header_line: int = 1)
             .withColumn("is_header", F.col("cells") == F.col("header")))
 
 
+def rows_below(grids: DataFrame, header: list[str]) -> DataFrame:
+    """The rows below the first row equal to ``header`` in every tab that has one,
+    without repeats of it."""
+    is_header = F.col("cells") == F.array(*map(F.lit, header))
+    first = grids.where(is_header).groupBy("sheet_id", "tab_no").agg(F.min("row_no").alias("_header_row"))
+    return (grids.where(~is_header | F.col("cells").isNull()).join(first, ["sheet_id", "tab_no"])
+            .where("row_no > _header_row").drop("_header_row"))
+
+
 def keyed_values(header: Column, cells: Column) -> Column:
     """Map from header text to the cell at the same position.
 

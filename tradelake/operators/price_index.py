@@ -20,16 +20,20 @@ from pyspark.sql import functions as F
 LEVELS = "district_code int, month date, n long, price_per_m2 double, index_value double"
 
 
+def priced_sales(trades: DataFrame) -> DataFrame:
+    """The rows with a date, a district, a positive price and a finite positive area."""
+    return trades.where("deal_date is not null and district_code is not null and amount > 0 and area_m2 > 0 "
+                        "and area_m2 < double('infinity')")
+
+
 def level_equations(trades: DataFrame) -> DataFrame:
     """(district_code, month, other, n, weight, total): the equations of the levels.
 
     A row with a null ``other`` has a month's number of sales and the right-hand side of
     its equation; the others have the coefficients.
     """
-    sales = (trades.where("deal_date is not null and district_code is not null and amount > 0 and area_m2 > 0 "
-                          "and area_m2 < double('infinity')")
-             .select("district_code", F.trunc("deal_date", "MM").alias("month"), "dong", "apartment",
-                     F.log(F.col("amount") / F.col("area_m2")).alias("y")))
+    sales = priced_sales(trades).select("district_code", F.trunc("deal_date", "MM").alias("month"), "dong", "apartment",
+                                        F.log(F.col("amount") / F.col("area_m2")).alias("y"))
     # A complex has one entry for each month at most, however many sales it has.
     months = (sales.groupBy("district_code", "dong", "apartment", "month").agg(F.count("*").alias("n"), F.sum("y").alias("y"))
               .groupBy("district_code", "dong", "apartment")

@@ -20,14 +20,16 @@ def district_totals(trades: DataFrame) -> DataFrame:
     return trades.groupBy("district").agg(F.count("*").alias("n"), F.sum("amount").alias("total"))
 
 
-def exact_median(df: DataFrame, group: list[str], value: str, name: str) -> DataFrame:
+def exact_median(df: DataFrame, group: list[str], value: str, name: str, count: str | None = None) -> DataFrame:
     """Exact median of ``value`` per group; the mean of the two middle values
-    for an even count. Rows with a NULL value are ignored."""
+    for an even count. Rows with a NULL value are ignored. With ``count``, a column
+    of that name holds the group's number of values."""
     rows = df.where(F.col(value).isNotNull()).select(*group, value)
     ranked = ranked_within(rows, group, [F.col(value).asc()], "_rank")
     n = F.col("_group_n")
     middle = (F.col("_rank") == F.floor((n + 1) / 2)) | (F.col("_rank") == F.floor(n / 2) + 1)
-    return ranked.where(middle).groupBy(*group).agg(F.avg(F.col(value).cast("double")).alias(name))
+    counts = [F.max("_group_n").alias(count)] if count else []
+    return ranked.where(middle).groupBy(*group).agg(F.avg(F.col(value).cast("double")).alias(name), *counts)
 
 
 def monthly_district_prices(trades: DataFrame) -> DataFrame:

@@ -480,6 +480,25 @@ SELECT 'report', 'district_totals', 1, 1 + row_number() OVER (ORDER BY district
 FROM r
 """
 
+AREA_PRICES = """
+WITH a AS (
+  SELECT code, regexp_replace(trim(name), '\\s+', ' ', 'g') AS name,
+         CASE WHEN code LIKE '%00000000' THEN 'city' WHEN code LIKE '%00000' THEN 'district' ELSE 'neighbourhood' END AS level
+  FROM area_codes WHERE is_exist = '존재' AND code LIKE '%00'),
+s AS (
+  SELECT CAST(district_code AS VARCHAR) AS district, trim(dong) AS dong, year(deal_date) AS year, amount / area_m2 AS per_m2
+  FROM ledger_trades
+  WHERE deal_date IS NOT NULL AND district_code IS NOT NULL AND amount > 0 AND area_m2 > 0 AND isfinite(area_m2)),
+placed AS (
+  SELECT max(code) AS code, year, per_m2 FROM (SELECT *, row_number() OVER () AS i FROM s) s JOIN a ON
+    (level = 'city' AND left(code, 2) = left(district, 2)) OR (level = 'district' AND left(code, 5) = district)
+    OR (level = 'neighbourhood' AND left(code, 5) = district AND split_part(name, ' ', -1) = dong)
+  GROUP BY i, level, year, per_m2),
+m AS (SELECT code, year, count(*) AS n, median(per_m2) AS median_per_m2 FROM placed GROUP BY ALL)
+SELECT m.code, m.year, name, level, m.n, m.median_per_m2, m.median_per_m2 / b.median_per_m2 AS ratio
+FROM m JOIN a ON a.code = m.code LEFT JOIN m b ON b.code = m.code AND b.year = m.year - 1
+"""
+
 # --------------------------------------------------------------------------
 # Spreadsheet grids.
 
@@ -535,6 +554,28 @@ FROM d WHERE sheet_id NOT IN (SELECT sheet_id FROM failed)
 # --------------------------------------------------------------------------
 # JSON Lines files and the CSV snapshot.
 
+_TRIM = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+_MONTH, _DEALS, _PRICE, _RATE = (_TRIM.format(c=f"c[{i}]") for i in (2, 3, 4, 5))
+
+SHEETS_TO_WAREHOUSE = f"""
+WITH h AS (
+  SELECT sheet_id, tab_no, min(row_no) AS first FROM sheet_grids
+  WHERE cells = ['district', 'month', 'deals', 'avg_price', 'change_rate', 'note'] GROUP BY ALL),
+d AS (
+  SELECT g.sheet_id, g.tab_no, g.row_no, list_transform(g.cells, lambda c: {_clean_cell("coalesce(c, '')")}) AS c
+  FROM sheet_grids g JOIN h USING (sheet_id, tab_no)
+  WHERE g.row_no > h.first AND len(g.cells) = 6
+    AND g.cells IS DISTINCT FROM ['district', 'month', 'deals', 'avg_price', 'change_rate', 'note'])
+SELECT sheet_id, tab_no, row_no, c[1] AS district, TRY_CAST(nullif({_MONTH}, '') || '-01' AS DATE) AS month,
+       TRY_CAST({_DEALS} AS BIGINT) AS deals, TRY_CAST({_PRICE} AS DOUBLE) AS avg_price,
+       TRY_CAST({_RATE} AS DOUBLE) AS change_rate, c[6] AS note
+FROM d
+WHERE regexp_matches({_MONTH}, '^([0-9]{{4}}-(0[1-9]|1[0-2]))?$')
+  AND regexp_matches({_DEALS}, '^([+-]?[0-9]+)?$')
+  AND ({_PRICE} = '' OR regexp_matches({_PRICE}, {_DEC}))
+  AND ({_RATE} = '' OR regexp_matches({_RATE}, {_DEC}))
+"""
+
 RECORD_FILES_TO_TABLE = """
 WITH lines AS (
   SELECT file_path, CAST(generate_subscripts(parts, 1) AS INTEGER) AS line_no,
