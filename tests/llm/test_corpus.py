@@ -101,6 +101,35 @@ def test_edited_copies_and_short_items_are_found_however_many_documents_hold_the
     assert {(r["doc_id"], r["item_id"]) for r in found} == want
 
 
+def test_leaks_equal_an_alignment_with_whole_texts(spark):
+    """Made-up items and edited copies from so few words that pairs also meet by chance."""
+    rng = random.Random(8)
+    say = lambda n: [f"w{rng.randrange(60)}" for _ in range(n)]
+    items = [say(n) for n in (1, 2, 3, 4, 5, 6, 9, 16, 25, 40)]
+    texts = [say(rng.randrange(0, 80)) for _ in range(100)]
+    for i in range(300):
+        copy = list(items[i % 10])
+        for _ in range(rng.randrange(0, 2 + len(copy) // 3)):
+            at = rng.randrange(len(copy) + 1)
+            copy[at:at + rng.randrange(2)] = say(rng.randrange(2))
+        texts.append(say(rng.randrange(30)) + copy + say(rng.randrange(30)))
+    # A word added after every second one leaves no three words in a row.
+    texts.append([w for i, word in enumerate(items[9]) for w in ([word, f"new{i}"] if i % 2 and i < 39 else [word])])
+    number = {w: i + 1 for i, w in enumerate(sorted({w for t in texts + items for w in t}))}
+    want = {}
+    for k, item in enumerate(items):
+        windows = np.zeros((len(texts), max(map(len, texts))), dtype=np.uint64)
+        for i, text in enumerate(texts):
+            windows[i, :len(text)] = [number[w] for w in text]
+        rows = np.tile(np.array([number[w] for w in item], dtype=np.uint64), (len(texts), 1))
+        score, _ = contamination.smith_waterman(rows, windows)
+        want |= {(i, k): s / len(item) for i, s in enumerate(score.tolist()) if s >= max(3, len(item) / 2)}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(3)
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): r["similarity"] for r in contamination.leaks(docs, bench).collect()}
+    assert found == want and want[400, 9] == 21 / 40
+
+
 def test_a_copy_after_many_repeats_of_its_own_phrase_is_found(spark):
     """A made-up item whose opening words are repeated at short intervals before the copy."""
     item = [f"w{i}" for i in range(60)]

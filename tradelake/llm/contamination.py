@@ -1,10 +1,11 @@
 """Benchmark items that leaked into training documents, edited copies included.
 
-Every run of three words that a document shares with an item is a seed, however
-common it is. A count of shared word pairs then rules out the documents that
-cannot hold enough of the item. In the others the item is aligned with the words
-around its seeds by the Smith-Waterman method, which tolerates replaced, added
-and dropped words.
+The seeds of an item are those of its word pairs that are rarest in the documents.
+A copy that is similar enough keeps so many pairs that it cannot miss all of them,
+so no copy is lost, however often the item leaked. A count of shared word pairs then
+rules out the documents that cannot hold enough of the item. In the others the item
+is aligned with the words around its seeds by the Smith-Waterman method, which
+tolerates replaced, added and dropped words.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from tradelake.llm.words import ALPHANUMERIC, by_bytes, hashed_words, mix, shingles
 
-#: Words in a seed.
-SEED = 3
+#: What the alignment of a copy must score at least, so that two words in a row,
+#: which any text may share with a short item, are not taken for one.
+LEAST_SCORE = 3
 _NO_WORD = np.uint64(0)
 
 
@@ -44,56 +46,71 @@ def _slices(counts: np.ndarray, most: int = 1 << 20) -> Iterator[slice]:
 
 
 class Items:
-    """Benchmark items as word hashes, with the places of their seeds."""
+    """Benchmark items as word hashes, with the places of their seeds.
 
-    def __init__(self, ids: list, texts: list[str]) -> None:
+    Matched words fall into at most one run more than there are edits, and a run has one
+    pair less than words. A copy therefore keeps at least ``need - 1`` of its item's word
+    pairs, where ``need`` is the score that it must reach.
+    """
+
+    def __init__(self, ids: list, texts: list[str], least: float) -> None:
         words, first = hashed_words(pa.array(texts, pa.large_string()), ALPHANUMERIC)
         self.ids, self.words, self.first, self.length = ids, words, first, np.diff(first)
+        self.need = np.maximum(np.ceil(least * self.length - 1e-9).astype(np.int64), LEAST_SCORE)
         self.pairs = shingles(words, 2)
-        places, grams = runs(words, first, SEED)
-        order = np.argsort(grams, kind="stable")
-        self.grams, self.places = grams[order], places[order]
+        self.places, self.grams = runs(words, first, 2)
         self.owners = np.searchsorted(first, self.places, side="right") - 1
+        self._keep(self.length[self.owners] >= self.need[self.owners])
+
+    def _keep(self, which: np.ndarray) -> None:
+        self.places, self.grams, self.owners = self.places[which], self.grams[which], self.owners[which]
 
-    def seeds(self, words: np.ndarray, first: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def keep_rarest(self, pairs: np.ndarray, frequency: np.ndarray) -> None:
+        """Keep as seeds one pair more than a copy of the item can lack, the rarest first.
+        ``pairs`` are all seeds so far, in order and once each."""
+        order = np.lexsort((self.places, frequency[np.searchsorted(pairs, self.grams)], self.owners))
+        self._keep(order)
+        rank = np.arange(len(order)) - np.searchsorted(self.owners, self.owners)
+        self._keep(rank <= (self.length - self.need)[self.owners])
+        self._keep(np.argsort(self.grams, kind="stable"))
+
+    def seeds(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """(text, item, where the item would begin in the text) of the seeds that the
-        texts share with items which may reach the similarity ``least`` there."""
-        at, grams = runs(words, first, SEED)
+        texts share with items of which they may hold a copy."""
+        at, grams = runs(words, first, 2)
+        text = np.searchsorted(first, at, side="right") - 1
         low = np.searchsorted(self.grams, grams)
         found = self.grams[np.minimum(low, len(self.grams) - 1)] == grams
-        at, low, grams = at[found], low[found], grams[found]
-        if not len(at):
+        if not found.any():
             return
-        counts, text = np.searchsorted(self.grams, grams, side="right") - low, np.searchsorted(first, at, side="right") - 1
-        held = _PairsOfTexts(words, first)
+        held = _PairsOfTexts(text, grams)
+        at, low, grams, text = at[found], low[found], grams[found], text[found]
+        counts = np.searchsorted(self.grams, grams, side="right") - low
         for part in _slices(counts):
             which = _ranges(low[part], counts[part])
             t, begin, k = np.repeat(text[part], counts[part]), np.repeat(at[part], counts[part]), self.owners[which]
             begin = begin - first[t] - (self.places[which] - self.first[k])
             both, back = np.unique(t * len(self.ids) + k, return_inverse=True)
-            fit = self._may_reach(*np.divmod(both, len(self.ids)), held, least)[back]
+            fit = self._may_reach(*np.divmod(both, len(self.ids)), held)[back]
             yield t[fit], k[fit], begin[fit]
 
-    def _may_reach(self, text: np.ndarray, item: np.ndarray, held: _PairsOfTexts, least: float) -> np.ndarray:
-        """Whether each text holds enough word pairs of its item. Matched words fall
-        into at most one run more than there are edits, and a run has one pair less
-        than words, so an alignment has no more than one pair less than its score."""
+    def _may_reach(self, text: np.ndarray, item: np.ndarray, held: _PairsOfTexts) -> np.ndarray:
+        """Whether each text holds enough word pairs of its item."""
         shared, counts = np.zeros(len(text), dtype=np.int64), self.length[item] - 1
         for part in _slices(counts):
             n = counts[part]
             if len(n):
                 known = held.has(np.repeat(text[part], n), self.pairs[_ranges(self.first[item[part]], n)])
                 shared[part] = np.add.reduceat(known, np.cumsum(n) - n, dtype=np.int64)
-        return (shared + 1) / self.length[item] >= least
+        return shared + 1 >= self.need[item]
 
 
 class _PairsOfTexts:
     """The word pairs of each text, as a table of bits that may also say yes to a few others."""
 
-    def __init__(self, words: np.ndarray, first: np.ndarray) -> None:
-        at, pairs = runs(words, first, 2)
+    def __init__(self, text: np.ndarray, pairs: np.ndarray) -> None:
         self.bits = np.zeros(1 << max(10, (8 * len(pairs)).bit_length()), dtype=bool)
-        self.bits[self._slot(np.searchsorted(first, at, side="right") - 1, pairs)] = True
+        self.bits[self._slot(text, pairs)] = True
 
     def _slot(self, text: np.ndarray, pairs: np.ndarray) -> np.ndarray:
         return (pairs ^ mix(text.astype(np.uint64))) & np.uint64(len(self.bits) - 1)
@@ -125,8 +142,8 @@ def smith_waterman(items: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray,
 
 
 def _align(items: Items, words: np.ndarray, first: np.ndarray, least: float) -> Iterator[tuple[int, int, float, int]]:
-    """(text, item, similarity, last word) for the texts and items that may reach ``least``."""
-    found = [np.unique(np.stack(x, axis=1), axis=0) for x in items.seeds(words, first, least)]
+    """(text, item, similarity, last word) for every text that holds a copy of an item."""
+    found = [np.unique(np.stack(x, axis=1), axis=0) for x in items.seeds(words, first)]
     if not sum(map(len, found)):
         return
     places, length = np.concatenate(found), items.length
@@ -137,7 +154,7 @@ def _align(items: Items, words: np.ndarray, first: np.ndarray, least: float) ->
     places[:, 2] //= reach[places[:, 1]]
     places = np.unique(places, axis=0)
     order = np.argsort(length[places[:, 1]], kind="stable")
-    best: dict[tuple[int, int], tuple[float, int]] = {}
+    best: dict[tuple[int, int], tuple[int, int]] = {}
     padded = np.concatenate([words, [_NO_WORD]])
     i = 0
     while i < len(order):
@@ -151,10 +168,33 @@ def _align(items: Items, words: np.ndarray, first: np.ndarray, least: float) ->
         at = (first[t] + (d - 1) * reach[k])[:, None] + span
         inside = (at >= first[t][:, None]) & (at < first[t + 1][:, None])
         score, end = smith_waterman(own, padded[np.where(inside, at, len(words))])
-        for a, b, s, e in zip(t.tolist(), k.tolist(), (score / length[k]).tolist(), (at[np.arange(len(part)), end] - first[t]).tolist(), strict=True):
-            best[a, b] = max(best.get((a, b), (0.0, 0)), (s, e))
+        for a, b, s, e in zip(t.tolist(), k.tolist(), score.tolist(), (at[np.arange(len(part)), end] - first[t]).tolist(), strict=True):
+            best[a, b] = max(best.get((a, b), (0, 0)), (s, e))
     for (a, b), (s, e) in best.items():
-        yield a, b, s, e
+        if s >= items.need[b]:
+            yield a, b, s / int(length[b]), e
+
+
+def _frequencies(docs: DataFrame, pairs: np.ndarray) -> np.ndarray:
+    """How often each of the sorted word ``pairs`` occurs in the documents."""
+    shared = docs.sparkSession.sparkContext.broadcast(pairs)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = shared.value
+        counts = np.zeros(len(pairs), dtype=np.int64)
+        for batch in batches:
+            for part in by_bytes(batch, "text"):
+                grams = runs(*hashed_words(part.column(0), ALPHANUMERIC), 2)[1]
+                at = np.minimum(np.searchsorted(pairs, grams), len(pairs) - 1)
+                which, n = np.unique(at[pairs[at] == grams], return_counts=True)
+                counts[which] += n
+        seen = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], names=["pair", "n"])
+
+    found = docs.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(len(pairs), dtype=np.int64)
+    out[found["pair"].to_numpy()] = found["n"].to_numpy()
+    return out
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
@@ -163,11 +203,13 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
 
     ``similarity`` is the alignment's score over the item's number of words, at
     least ``least``: 1 for a whole copy, less 2 for each replaced word's share.
-    ``last_word`` is where the copy ends in the document. A copy shares at least
-    three words in a row with its item; how many documents hold them does not
-    matter. Case and punctuation do not count. Items of fewer than three words and
+    ``last_word`` is where the copy ends in the document. The matched words of a copy
+    outnumber its edits by at least three. Every such copy is found, however many
+    documents hold the item. Case and punctuation do not count. Items of fewer than three words and
     null texts match nothing. Repeated rows each give their rows; other columns are
-    ignored. The benchmark travels to the tasks in blocks of about ``block_bytes``.
+    ignored. The benchmark travels to the tasks in blocks of about ``block_bytes``, and
+    the documents are read twice for each: for the frequency of its word pairs, then for
+    the copies.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     asked = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).where("text is not null")
@@ -178,9 +220,11 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
     out = docs.sparkSession.createDataFrame([], kind)
     for k in range(blocks):
         rows = asked.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k).orderBy("item", "text").collect()
-        items = Items([r["item"] for r in rows], [r["text"] for r in rows])
+        items = Items([r["item"] for r in rows], [r["text"] for r in rows], least)
         if not len(items.grams):
             continue
+        pairs = np.unique(items.grams)
+        items.keep_rarest(pairs, _frequencies(docs, pairs))
         shared = docs.sparkSession.sparkContext.broadcast(items)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -188,7 +232,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
             for batch in batches:
                 for part in by_bytes(batch, "text"):
                     words, first = hashed_words(part.column(1), ALPHANUMERIC)
-                    found = sorted(x for x in _align(items, words, first, least) if x[2] >= least)
+                    found = sorted(_align(items, words, first, least))
                     yield pa.RecordBatch.from_arrays([
                         part.column(0).take(pa.array([x[0] for x in found], pa.int64())),
                         pa.array([items.ids[x[1]] for x in found]).cast(item_type),
