@@ -45,6 +45,7 @@ CASES = {
     "checked_publish": (jobs.checked_publish, R.CHECKED_PUBLISH),
     "summary_chain": (jobs.summary_chain, R.SUMMARY_CHAIN),
     "query_to_sheet": (jobs.query_to_sheet, R.QUERY_TO_SHEET),
+    "totals_after_load": (jobs.totals_after_load, R.TOTALS_AFTER_LOAD),
     "area_prices": (jobs.area_prices, R.AREA_PRICES),
     "sheets_to_warehouse": (jobs.sheets_to_warehouse, R.SHEETS_TO_WAREHOUSE),
     "clean_grid": (jobs.clean_grid, R.CLEAN_GRID),

@@ -486,6 +486,17 @@ def checked_publish(spark: SparkSession, tables_dir: str, spec=None) -> DataFram
     return _live_or_empty(spark, spec.live, "district string, n bigint, total bigint")
 
 
+def totals_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sale count and total price per district after the incoming batch is merged in,
+    worked out from the totals before it and the rows that the batch changes."""
+    from tradelake.operators.running_totals import after_upsert, totals
+    from tradelake.plans.workspace import materialized
+    stored = materialized(latest_per_key(spark, tables_dir), "stored-trades")
+    after = after_upsert(totals(stored, ["district"], "amount"), stored, read_table(spark, tables_dir, "incoming_trades"),
+                         ["deal_id"], "revision", ["district"], "amount")
+    return after.select("district", "n", F.when(F.col("known") > 0, F.col("total")).alias("total"))
+
+
 def summary_chain_specs():
     from tradelake.plans.summaries import SummarySpec
     return [

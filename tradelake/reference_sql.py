@@ -402,6 +402,8 @@ ranked AS ({_RANKED_POOL})
 SELECT {_COLUMNS} FROM ranked WHERE rk = 1
 """
 
+TOTALS_AFTER_LOAD = f"SELECT district, count(*) AS n, sum(amount) AS total FROM ({LOAD_UPSERT}) GROUP BY district"
+
 LOAD_APPEND = "SELECT * FROM ledger_trades UNION ALL SELECT * FROM incoming_trades"
 
 LOAD_TRUNCATE = "SELECT * FROM incoming_trades"
