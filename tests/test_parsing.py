@@ -169,6 +169,17 @@ def test_fetch_changes_counts_multiset_differences(spark):
     assert got == {(1, 2, "removed", b, 1), (1, 2, "added", c, 1)}
 
 
+def test_responses_that_landed_twice_change_nothing(spark):
+    a, b, c = item(층="1"), item(층="2"), item(층="3")
+    rows = [
+        (1, 1, "11110", "202301", 1, 0, 200, body(a, b, b)),
+        (2, 2, "11110", "202301", 1, 3, 200, body(a, b, c, c)),
+        (3, 3, "11110", "202301", 1, 6, 200, body(a, b, b)),
+    ]
+    changes = lambda rows: sorted(map(tuple, FX.fetch_changes(responses(spark, rows)).collect()))
+    assert changes([*rows, *rows[1:]]) == changes(rows) and len(changes(rows)) == 4
+
+
 # ----------------------------------------------------------------- full refresh
 
 def refresh_inputs(spark, first_item: str):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tradelake import jobs
@@ -50,3 +52,8 @@ def test_no_python_in_job_plans(spark, sf_tiny, name):
 def test_no_body_is_shuffled_to_drop_copies(spark, sf_tiny, name):
     plan = plan_text(getattr(jobs, name)(spark, sf_tiny))
     assert "HashAggregate" not in plan and "SortAggregate" not in plan, plan
+
+
+def test_changes_are_not_grouped_by_item_text(spark, sf_tiny):
+    plan = plan_text(jobs.fetch_changes(spark, sf_tiny))
+    assert not re.search(r"keys=\[[^]]*item_xml", plan), plan
