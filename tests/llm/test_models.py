@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tradelake.llm import jobs, language, quality
@@ -108,3 +110,12 @@ def test_scripts_of_many_letters_and_texts_without_letters(spark):
     found = {r["doc_id"]: r["lang_pred"] for r in language.predicted(spark.createDataFrame(asked, "doc_id long, text string"), model).collect()}
     assert [found[i] for i in range(40)] == ["aa", "bb"] * 20
     assert {found[i] for i in range(100, 104)} == {"und"}
+
+
+def test_quality_training_holds_little_more_than_its_texts():
+    texts = pa.array([f"word{i} of a long text. " * 20_000 for i in range(50)])
+    tracemalloc.start()
+    quality.fit(texts, np.arange(50) % 2, passes=1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 5 * texts.nbytes

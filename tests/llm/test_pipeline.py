@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tradelake.llm import jobs, mixing
+from tradelake.llm import contamination, jobs, mixing
 
 SCHEMA = ("doc_id long, text string, lang string, source string, n_chars long, score string, predicted string, copy string, "
           "copies string, size string, spans string, word string, maybe string")
@@ -70,3 +70,9 @@ def test_the_mix_meets_its_targets_without_moving_texts(spark, sf_tiny):
     assert "SortMergeJoin" not in mix._jdf.queryExecution().sparkPlan().toString()
     again = jobs.mix_sources(spark, docs.repartition(5), sf_tiny)
     assert mix.exceptAll(again).count() == again.exceptAll(mix).count() == 0
+
+
+def test_small_tables_start_no_python_workers(spark, sf_tiny):
+    docs, items = (spark.read.parquet(f"{sf_tiny}/{name}.parquet") for name in ("documents", "benchmark"))
+    for df in (mixing.mixed(docs), contamination.leaks(docs, items)):
+        assert "ExistingRDD" not in df._jdf.queryExecution().toString()

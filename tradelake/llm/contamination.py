@@ -11,6 +11,7 @@ tolerates replaced, added and dropped words.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -217,7 +218,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
     id_kind, item_kind = (d.schema[c].dataType.simpleString() for d, c in ((docs, "id"), (asked, "item")))
     kind = f"`{id_col}` {id_kind}, `{item_col}` {item_kind}, similarity double, last_word long"
     item_type = to_arrow_type(asked.schema["item"].dataType)
-    out = docs.sparkSession.createDataFrame([], kind)
+    out = []
     for k in range(blocks):
         rows = asked.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k).orderBy("item", "text").collect()
         items = Items([r["item"] for r in rows], [r["text"] for r in rows], least)
@@ -239,5 +240,5 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
                         pa.array([x[2] for x in found], pa.float64()), pa.array([x[3] for x in found], pa.int64()),
                     ], names=[id_col, item_col, "similarity", "last_word"])
 
-        out = out.unionByName(docs.mapInArrow(run, kind))
-    return out
+        out.append(docs.mapInArrow(run, kind))
+    return reduce(DataFrame.unionByName, out) if out else docs.sparkSession.createDataFrame([], kind)

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.llm.store import written
+from tradelake.llm.store import small_table, written
 
 #: Documents rounded together; their sizes are balanced within such a group.
 GROUP = 2_000
@@ -60,7 +61,7 @@ def _tilts(counts: DataFrame, sources: list[str | None], sizes: np.ndarray, goal
         if not live.any():
             break
         at = np.flatnonzero(live)
-        now = spark.createDataFrame([(sources[i], int(i), float(tilt[i])) for i in at], "s string, i int, tilt double")
+        now = small_table(spark, s=([sources[i] for i in at], pa.string()), i=(at, pa.int32()), tilt=(tilt[at], pa.float64()))
         rate = F.least(F.exp(F.least(F.col("tilt") * F.col("size"), F.lit(50.0))), F.lit(most))
         sums = (counts.join(F.broadcast(now), F.col("source").eqNullSafe(F.col("s"))).groupBy("i")
                 .agg(F.sum(F.col("n") * F.col("size") * rate).alias("words"),
@@ -91,9 +92,10 @@ def _balanced(docs: DataFrame, weights: dict[str | None, float] | None, share: f
     sources = list(sizes)
     goal = targets(sizes, weights or cycled_weights(sources), share, most)
     tilt = _tilts(counts, sources, np.array(list(sizes.values()), dtype=float), np.array([goal[s] for s in sources]), most)
-    plan = docs.sparkSession.createDataFrame(
-        [(r["source"], r["size"], float(goal[r["source"]]), float(t), 1 + r["n"] // GROUP) for r, t in zip(found, tilt, strict=True)],
-        "s string, source_size long, target double, tilt double, groups long")
+    plan = small_table(
+        docs.sparkSession, s=(sources, pa.string()), source_size=([r["size"] for r in found], pa.int64()),
+        target=([goal[s] for s in sources], pa.float64()), tilt=(tilt, pa.float64()),
+        groups=([1 + r["n"] // GROUP for r in found], pa.int64()))
     return rows, plan
 
 
@@ -146,7 +148,7 @@ def _thresholds(rows: DataFrame, plan: DataFrame, most: int) -> DataFrame:
     whole = {r["s"]: r["left"] for r in lots.groupBy("s").agg((F.max("target") - F.sum(F.floor("rate") * size)).alias("left")).collect()}
     low, width = {s: -1.0 for s in whole}, 2.0
     for _ in range(LOOKS):
-        at = rows.sparkSession.createDataFrame([(s, x) for s, x in low.items()], "t string, low double")
+        at = small_table(rows.sparkSession, t=(list(low), pa.string()), low=(list(low.values()), pa.float64()))
         bins = (lots.where(F.col("rate") < most).join(F.broadcast(at), F.col("s").eqNullSafe(F.col("t")))
                 .withColumn("bin", F.floor((_lot(F.col("u"), F.col("rate")) - F.col("low")) * (BINS / width)))
                 .where(F.col("bin").between(0, BINS - 1)).groupBy("s", "bin").agg(F.sum("size").alias("size")).orderBy("bin").collect())
@@ -158,7 +160,7 @@ def _thresholds(rows: DataFrame, plan: DataFrame, most: int) -> DataFrame:
             elif not reached[s]:
                 whole[s] -= words
         low = {s: x if reached[s] else x + BINS * width for s, x in low.items()}
-    found = rows.sparkSession.createDataFrame([(s, x) for s, x in low.items()], "t string, below double")
+    found = small_table(rows.sparkSession, t=(list(low), pa.string()), below=(list(low.values()), pa.float64()))
     return plan.join(F.broadcast(found), F.col("s").eqNullSafe(F.col("t"))).drop("t")
 
 

@@ -52,14 +52,17 @@ def features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def fit(texts: pa.Array, labels: np.ndarray, passes: int = 4, alpha: float = 2.0,
         beta: float = 1.0, l1: float = 0.005, l2: float = 0.01) -> Model:
-    """FTRL-proximal over the rows in the order given."""
+    """FTRL-proximal over the rows in the order given. Texts are read in pieces, so that
+    little more than their features is held at once."""
     z, n = np.zeros(BUCKETS), np.zeros(BUCKETS)
 
     def weights(i: np.ndarray | slice) -> np.ndarray:
         shrunk = np.sign(z[i]) * np.maximum(np.abs(z[i]) - l1, 0)
         return -shrunk / ((beta + np.sqrt(n[i])) / alpha + l2)
 
-    rows = list(zip(features(texts), labels.tolist(), strict=True))
+    pieces = by_bytes(pa.RecordBatch.from_arrays([texts], names=["text"]), "text")
+    found = ((i.astype(np.int32), x) for piece in pieces for i, x in features(piece.column(0)))
+    rows = list(zip(found, labels.tolist(), strict=True))
     for _ in range(passes):
         for (i, x), y in rows:
             w = weights(i)
