@@ -80,3 +80,23 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     assert got == [(1, 1, 1), (2, 1, 1), (2, 1, 1)]
     assert nd.near_duplicates(rows).where("doc_id is null").first()["component_id"] is None
     assert nd.near_duplicates(spark.createDataFrame([], kind)).count() == 0
+
+
+def test_a_large_group_of_near_copies_takes_few_stages(spark):
+    """Made-up texts: a chain of 200 edits. Every stage costs a task for each shuffle partition."""
+    rng = random.Random(3)
+    words, rows = [f"w{i}" for i in range(60)], []
+    for i in range(200):
+        words[rng.randrange(60)] = f"edit{i}"
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    context = spark.sparkContext
+    context.setJobGroup("near-copies", "near copies")
+    try:
+        got = result(nd.near_duplicates(docs))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup("near-copies")]
+    assert got == brute_force(rows)
+    assert len({stage for job in jobs for stage in job.stageIds}) < 270

@@ -12,9 +12,9 @@ shingles reaches a threshold. The join runs in these steps:
    the number of differing shingles, so it only drops pairs that cannot link.
 4. Remaining pairs are verified on the full sets, once each. Pairs whose sets are
    already connected need no check, so a large group of near copies costs a few
-   checks per member and not one per pair. Shingles that many sets share are
-   tried in order: adjacent sets, then one central set, then every pair that is
-   still in different components.
+   checks per member and not one per pair. Of a shingle that many sets share,
+   adjacent sets and those with one central set are tried first, then every pair
+   that is still in different components.
 """
 
 from __future__ import annotations
@@ -214,13 +214,12 @@ def _maybe_wanted(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
 
 
 def _with_both(pairs: DataFrame, sets: DataFrame, value: str) -> DataFrame:
-    """``pairs`` with ``value`` of both sets, as left and right. Only values that
-    a pair may need are shuffled."""
-    pairs = written(pairs.select("a", "b"), "tried")
-
-    def side(key: str, name: str) -> DataFrame:
-        return _maybe_wanted(sets.select(F.col("set_id").alias(key), F.col(value).alias(name)), pairs.select(key), key)
-    return pairs.join(side("a", "left"), "a").join(side("b", "right"), "b").select("a", "b", "left", "right")
+    """``pairs``, which are read twice, with ``value`` of both sets, as left and
+    right. Only values that a pair may need are shuffled."""
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id"))
+    needed = _maybe_wanted(sets.select("set_id", value), ends, "set_id")
+    return (pairs.join(needed.toDF("a", "left"), "a").join(needed.toDF("b", "right"), "b")
+            .select("a", "b", "left", "right"))
 
 
 def _pack(text: pa.Buffer) -> bytes:
@@ -286,16 +285,19 @@ def _crossing(pairs: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
     """The components after adding ``links``."""
+    links = written(links, "links")
+    if links.isEmpty():
+        return groups
     return connected_components(links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
 
 def _with_centres(runs: DataFrame) -> DataFrame:
-    """Every set of a long run, paired with the run's set that is in most long
+    """The set of every posting of a long run, paired with the run's set that is in most long
     runs: the least edited copy of a group links with most others."""
-    weights = runs.groupBy("set_id").agg(F.count_distinct("gram").alias("weight"))
+    weights = runs.groupBy("set_id").agg(F.count("*").alias("weight"))
     centres = runs.join(weights, "set_id").groupBy("gram").agg(F.max(F.struct("weight", "set_id"))["set_id"].alias("centre"))
     return (runs.join(centres, "gram").where("set_id <> centre")
-            .select(F.least("set_id", "centre").alias("a"), F.greatest("set_id", "centre").alias("b")).distinct())
+            .select(F.least("set_id", "centre").alias("a"), F.greatest("set_id", "centre").alias("b")))
 
 
 def _rest_of_runs(runs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
@@ -331,22 +333,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = written(rows.where("set_id is not null").groupBy("set_id").agg(
         F.min("id").alias("id"), F.max("bits").alias("bits")), "distinct-sets")
     found = written(_neighbours(_prefixes(docs, size, percent, common), percent).distinct(), "candidates")
-    pairs = written(_may_link(found.where("b is not null"), sets, percent), "pairs")
     runs = found.where("b is null").select(F.col("a").alias("set_id"), "gram", "n", "at")
+    tried = found.where("b is not null").select("a", "b")
+    long_runs = not runs.isEmpty()
+    if long_runs:
+        tried = written(tried.union(_with_centres(runs)).distinct(), "tried")
+    pairs = written(_may_link(tried, sets, percent), "pairs")
 
     # Only texts of sets that may link are shuffled.
     ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).union(runs.select("set_id")).distinct()
     wanted = written(sets.join(ends, "set_id", "left_semi").select("set_id", "id"), "wanted")
     texts = written(_packed_texts(docs, wanted, size), "texts")
     # Each set first tries its outermost partners; that connects most of a group.
-    outer = (pairs.groupBy("a").agg(F.max("b").alias("b"))
-             .unionByName(pairs.groupBy("b").agg(F.min("a").alias("a"))).distinct())
+    outer = written(pairs.groupBy("a").agg(F.max("b").alias("b"))
+                    .unionByName(pairs.groupBy("b").agg(F.min("a").alias("a"))).distinct(), "outer")
     groups = connected_components(_linked(outer, texts, size, percent))
-    groups = _joined(groups, _linked(_crossing(pairs.subtract(outer), groups), texts, size, percent))
-    if not runs.isEmpty():
-        central = _may_link(_crossing(_with_centres(runs), groups), sets, percent)
-        groups = _joined(groups, _linked(central, texts, size, percent))
-        more = _may_link(_rest_of_runs(runs, groups, percent), sets, percent)
+    rest = written(_crossing(pairs.join(outer, ["a", "b"], "left_anti"), groups), "rest")
+    groups = _joined(groups, _linked(rest, texts, size, percent))
+    if long_runs:
+        more = written(_rest_of_runs(runs, groups, percent), "rest")
+        more = written(_may_link(more, sets, percent), "rest")
         groups = _joined(groups, _linked(more, texts, size, percent))
     named = (sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
              .select("set_id", "id", F.coalesce("component", "set_id").alias("component")))
