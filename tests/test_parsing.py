@@ -95,6 +95,24 @@ def test_entities_and_character_references_are_decoded(spark):
     assert r.apartment_txt == "A & B 한" and r.road_txt == "<가>"
 
 
+@pytest.mark.parametrize("name", ["두산", "두산 &amp; 가나", "<![CDATA[두산]]>"])
+def test_odd_items_read_the_same_with_and_without_the_parser(spark, name):
+    # Made-up items; names with a reference or CDATA go through the XML parser.
+    odd = [item(아파트=name, 층=["/", "9"]), item(아파트=name, 도로명=None, 월="  "), "<item/>", "<item></item>"]
+    df = responses(spark, [(rid, 1, "11110", "202301", 1, 0, 200, b) for rid, b in
+                           [(None, body(*odd)), (2, body(*odd)), (2, body(*odd)), (3, None), (4, "")]])
+    rows = item_records(df, keep=["response_id"]).collect()
+    assert sorted((r.response_id or 0, r.item_no) for r in rows) == sorted(
+        (rid, no) for rid in (0, 2, 2) for no in (1, 2, 3, 4))
+    texts = {r.item_no: (r.floor_txt, r.road_txt, r.month_txt) for r in rows}
+    assert texts == {1: ("", "가나로", "1"), 2: ("7", None, "  "), 3: (None, None, None), 4: (None, None, None)}
+
+
+def test_plain_items_find_tags_inside_other_elements(spark):
+    r = parse_one(spark, item(도로명=None, 층="<b>3</b>").replace("</item>", "<x><도로명>가나로</도로명></x></item>"))
+    assert r.road_txt == "가나로" and r.floor_txt is None
+
+
 def test_items_keep_document_order_and_repeats(spark):
     df = responses(spark, [(1, 1, "11110", "202301", 1, 0, 200, body(item(층="1"), item(층="2"), item(층="1")))])
     rows = item_records(df, with_xml=True).orderBy("item_no").collect()

@@ -54,6 +54,19 @@ def test_no_body_is_shuffled_to_drop_copies(spark, sf_tiny, name):
     assert "HashAggregate" not in plan and "SortAggregate" not in plan, plan
 
 
+@pytest.mark.parametrize("name", ["xml_items", "parse_trades"])
+def test_code_for_item_rows_is_short_enough_to_be_compiled(spark, sf_tiny, name):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan shows its code only after a run
+    try:
+        execution = getattr(jobs, name)(spark, sf_tiny)._jdf.queryExecution()
+        code = spark._jvm.PythonSQLUtils.explainString(execution, "codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) <= 8000, sizes
+
+
 def test_changes_are_not_grouped_by_item_text(spark, sf_tiny):
     plan = plan_text(jobs.fetch_changes(spark, sf_tiny))
     assert not re.search(r"keys=\[[^]]*item_xml", plan), plan

xml_items: look up item tags where the items are split

Symptom: xml_items spends most of its CPU time on the rows that come out of the item split, not on splitting.
Evidence: the lookups of twelve tags make one generated method of 8,665 bytes. The JVM compiles none above 8,000, so it interprets this one for every item.
Fix: read the tag texts before the explode; the code after it only picks fields (935 bytes). The raw item is carried along only when it is asked for.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1215 -> 607 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 101 -> 48 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 7186 -> 4349 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 2.60 -> 2.60 GB, longest task 228 -> 139 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 1092 -> 742 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 91 -> 59 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -156,24 +156,26 @@ def item_records(responses: DataFrame, *, keep: list[str] | None = None,
     keep = keep or ["response_id"]
     tags = ITEM_TAGS + (extra_tags or [])
     schema = _item_schema(tags)
-    # Every per-item array is built before the explode, so the items come out
-    # of the generator with them as plain columns: a later filter on the
-    # parse outcome is then pushed down to the generator's output and cannot
-    # inline (and repeat) the regular expressions.
+    # The tag texts are read before the explode, so the items come out of the
+    # generator with them as plain columns: a later filter on the parse
+    # outcome is then pushed down to the generator's output and cannot inline
+    # (and repeat) the regular expressions. It also keeps the code that Spark
+    # generates for the item rows short: a method of more than 8,000 bytes is
+    # never compiled by the JVM, and the lookups of twelve tags exceed that.
+    raw = lambda e: [e["xml"].alias("xml")] if with_xml else []
     flagged = F.transform(item_elements(F.col("body")),
                           lambda x: F.struct(x.alias("xml"), x.rlike(NEEDS_PARSER).alias("needs")))
-    rich = F.transform(flagged, lambda e: F.struct(
-        e["xml"].alias("xml"),
-        e["needs"].alias("needs"),
+    split = F.transform(flagged, lambda e: F.struct(
+        *raw(e),
         F.when(e["needs"], F.from_xml(e["xml"], schema, XML_OPTIONS)).alias("parsed"),
         F.when(~e["needs"], F.regexp_extract_all(e["xml"], F.lit(CHILD_ELEMENT), 1)).alias("names"),
         F.when(~e["needs"], F.regexp_extract_all(e["xml"], F.lit(CHILD_ELEMENT), 2)).alias("texts")))
-    exploded = responses.select(*keep, F.posexplode(rich).alias("_pos", "_it"))
-    out = [F.col(c) for c in keep] + [(F.col("_pos") + 1).cast("int").alias("item_no")]
-    for tag, name in tags:
-        at = F.array_position(F.col("_it.names"), F.lit(tag))
-        fast = F.when(at > 0, F.get(F.col("_it.texts"), (at - 1).cast("int")))
-        out.append(F.when(F.col("_it.needs"), F.get(F.col("_it.parsed")[tag], 0)).otherwise(fast).alias(name))
+    # An item has either ``parsed`` or ``names`` and ``texts``; a missing tag is at position 0.
+    text = lambda e, tag: F.coalesce(F.get(e["parsed"][tag], F.lit(0)),
+                                     F.get(e["texts"], (F.array_position(e["names"], tag) - 1).cast("int")))
+    read = F.transform(split, lambda e: F.struct(*raw(e), *[text(e, tag).alias(name) for tag, name in tags]))
+    exploded = responses.select(*keep, F.posexplode(read).alias("_pos", "_it"))
+    out = [*keep, (F.col("_pos") + 1).cast("int").alias("item_no"), *[F.col(f"_it.{name}") for _, name in tags]]
     if with_xml:
         out.append(F.col("_it.xml").alias("item_xml"))
     return exploded.select(*out)
