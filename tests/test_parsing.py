@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tradelake.operators import fetches as FX
 from tradelake.operators import trades as TR
-from tradelake.sources.responses import item_records, with_envelope
+from tradelake.sources.responses import item_records, needs_parser, with_envelope
 from tradelake.sources.tables import API_RESPONSES
 
 BASE_TAGS = [("거래금액", "    82,500"), ("건축년도", "1999"), ("년", "2023"), ("월", "1"), ("일", "2"),
@@ -108,6 +108,16 @@ def test_odd_items_read_the_same_with_and_without_the_parser(spark, name):
     assert texts == {1: ("", "가나로", "1"), 2: ("7", None, "  "), 3: (None, None, None), 4: (None, None, None)}
 
 
+def test_only_items_with_special_markup_need_the_parser(spark):
+    # Made-up items, some of them deliberately not well-formed.
+    plain = [item(), "<item/>", "", "<a>b c > d !</a>", "<a> <b> </b>\n</a>", "a b", "<a", "<a<b>c d</b>"]
+    special = ["<a>&lt;</a>", "<a>b\r</a>", "<a><!-- b --></a>", "<![CDATA[a]]>", '<a b="c"/>', "<a\n>b</a>", "<a>b</a >",
+               "< a>", "<a ", "<a<b c>"]
+    rows = spark.createDataFrame([(x,) for x in [*plain, *special, None]], "x string")
+    got = {r.x: r.needs for r in rows.select("x", needs_parser(F.col("x")).alias("needs")).collect()}
+    assert got == dict.fromkeys(plain, False) | dict.fromkeys(special, True) | {None: None}
+
+
 def test_plain_items_find_tags_inside_other_elements(spark):
     r = parse_one(spark, item(도로명=None, 층="<b>3</b>").replace("</item>", "<x><도로명>가나로</도로명></x></item>"))
     assert r.road_txt == "가나로" and r.floor_txt is None

parse_trades: find items with special markup in less time

Symptom: with the tag lookups compiled, parse_trades still spends most of its CPU time on regular expressions over the raw items.
Evidence: a CPU profile shows the test for references, comments and spaces in tags among the largest parts. Its expression tries four alternatives at every character and steps back through each tag.
Fix: search for the single characters as plain text, and let the expression start at tags only and never step back.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1399 -> 854 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 120 -> 68 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 8072 -> 4786 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 2.60 -> 2.60 GB, longest task 258 -> 150 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 1351 -> 843 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 114 -> 68 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -119,8 +119,8 @@ def with_envelope(responses: DataFrame) -> DataFrame:
 # Items the regular-expression reader cannot take exactly: entity or
 # character references, CDATA or comments, carriage returns (which XML
 # normalises) and tags with attributes or inner spaces. These go through the
-# XML parser, which decodes and normalises them.
-NEEDS_PARSER = r"&|<!|\r|<[^<>]*\s"
+# XML parser, which decodes and normalises them (see :func:`needs_parser`).
+SPECIAL_TAG = r"<(?:!|[^<>\s]*+\s)"
 
 # One child element of a plain item: its name, then either '/>' or its text
 # (no markup inside) and the matching end tag.
@@ -131,6 +131,15 @@ def _item_schema(tags: list[tuple[str, str]]) -> T.StructType:
     return T.StructType([T.StructField(tag, T.ArrayType(T.StringType())) for tag, _ in tags])
 
 
+def needs_parser(item: Column) -> Column:
+    """Whether a raw item has to be read by the XML parser.
+
+    Single characters are searched for as text: as alternatives of the regular
+    expression they would be tried at every character of the item.
+    """
+    return item.contains("&") | item.contains("\r") | item.rlike(SPECIAL_TAG)
+
+
 def item_elements(body: Column) -> Column:
     """The raw ``<item>`` elements inside ``<items>`` of a body, in order."""
     body = F.when(body.contains("<!--"), F.regexp_replace(body, COMMENT, "$1")).otherwise(body)
@@ -150,7 +159,7 @@ def item_records(responses: DataFrame, *, keep: list[str] | None = None,
 
     Items are split out of the body with a regular expression and plain
     items are read with built-in string expressions; an item using XML
-    features those cannot read exactly (see ``NEEDS_PARSER``) is parsed with
+    features those cannot read exactly (see :func:`needs_parser`) is parsed with
     ``from_xml`` instead. Both give the same values.
     """
     keep = keep or ["response_id"]
@@ -164,7 +173,7 @@ def item_records(responses: DataFrame, *, keep: list[str] | None = None,
     # never compiled by the JVM, and the lookups of twelve tags exceed that.
     raw = lambda e: [e["xml"].alias("xml")] if with_xml else []
     flagged = F.transform(item_elements(F.col("body")),
-                          lambda x: F.struct(x.alias("xml"), x.rlike(NEEDS_PARSER).alias("needs")))
+                          lambda x: F.struct(x.alias("xml"), needs_parser(x).alias("needs")))
     split = F.transform(flagged, lambda e: F.struct(
         *raw(e),
         F.when(e["needs"], F.from_xml(e["xml"], schema, XML_OPTIONS)).alias("parsed"),
